@@ -47,7 +47,7 @@ def fold_whitespace_lower(c: Column | str) -> Column:
 
 def normalise_name(c: Column | str) -> Column:
     """Lower-case (Unicode), non letters/digits to spaces, collapse, trim."""
-    spaced = F.regexp_replace(F.lower(_col(c)), r"[^\p{L}\p{N}]+", " ")
+    spaced = F.regexp_replace(F.lower(_col(c)), r"[^\p{L}\p{Nd}]+", " ")
     return F.trim(spaced)
 
 

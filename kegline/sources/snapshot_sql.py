@@ -37,6 +37,6 @@ PLAIN_DECIMAL_SQL = "regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?')"
 VALID_PAIR_SQL = (
     "coalesce(regexp_full_match(longitude, '[+-]?[0-9]+(\\.[0-9]+)?') "
     "AND regexp_full_match(latitude, '[+-]?[0-9]+(\\.[0-9]+)?') "
-    "AND CAST(longitude AS DOUBLE) BETWEEN -180 AND 180 "
-    "AND CAST(latitude AS DOUBLE) BETWEEN -90 AND 90, false)"
+    "AND TRY_CAST(longitude AS DOUBLE) BETWEEN -180 AND 180 "
+    "AND TRY_CAST(latitude AS DOUBLE) BETWEEN -90 AND 90, false)"
 )
