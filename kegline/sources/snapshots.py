@@ -24,25 +24,39 @@ from kegline.functions.time import HOUR_MICROS
 RUN_GAP_MICROS = HOUR_MICROS
 
 
-def fetch_run_bounds(records: DataFrame) -> DataFrame:
-    """Per ``ingest_date``: ``run_start_us`` (first fetched_at of the last run,
-    in epoch microseconds) and ``fetch_runs`` (number of runs)."""
+def hourly_stamps(records: DataFrame) -> DataFrame:
+    """(ingest_date, hour, lo, hi): min and max fetched_at (epoch micros) of
+    every occupied hour bucket of every day."""
     us = F.unix_micros("fetched_at")
-    hourly = (
+    return (
         records.select("ingest_date", us.alias("us"))
         .groupBy("ingest_date", F.floor(F.col("us") / HOUR_MICROS).alias("hour"))
         .agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
     )
+
+
+def runs_from_hourly(hourly: DataFrame) -> DataFrame:
+    """Per ``ingest_date`` from hour buckets (ingest_date, hour, lo, hi; hours
+    may repeat): ``run_start_us`` and ``run_start_hour`` of the last run and
+    ``fetch_runs``."""
+    merged = hourly.groupBy("ingest_date", "hour").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     prev_hi = F.lag("hi").over(Window.partitionBy("ingest_date").orderBy("hour"))
-    starts = hourly.withColumn(
+    starts = merged.withColumn(
         "starts_run", prev_hi.isNull() | ((F.col("lo") - prev_hi) > RUN_GAP_MICROS)
     )
     return starts.groupBy("ingest_date").agg(
         F.max(F.when(F.col("starts_run"), F.col("lo"))).alias("run_start_us"),
+        F.max(F.when(F.col("starts_run"), F.col("hour"))).alias("run_start_hour"),
         F.count_if(F.col("starts_run")).alias("fetch_runs"),
     )
 
 
+def fetch_run_bounds(records: DataFrame) -> DataFrame:
+    """Per ``ingest_date``: ``run_start_us`` (first fetched_at of the last run,
+    in epoch microseconds), ``run_start_hour`` and ``fetch_runs``."""
+    return runs_from_hourly(hourly_stamps(records))
+
+
 def day_snapshots(records: DataFrame) -> DataFrame:
     """Rows of every day's last fetch run, repeats kept, columns unchanged."""
     bounds = fetch_run_bounds(records).select("ingest_date", "run_start_us")
