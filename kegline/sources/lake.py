@@ -37,6 +37,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/kegline/{job}/{uuid.uuid4().hex}"
 
 
+# Smallest shuffle partition adaptive execution may coalesce to while a
+# partitioned table is written. Partitioned writes pay a fixed cost per file,
+# so small inputs should still spread their partition folders over several
+# tasks; large inputs are sized by the advisory partition size as usual.
+WRITE_MIN_PARTITION_SIZE = "256KB"
+_MIN_PARTITION_CONF = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
 def write_parquet(
     df: DataFrame,
     uri: str,
@@ -48,13 +56,24 @@ def write_parquet(
     ``overwrite='static'`` replaces the whole table, so partitions that
     vanished are removed; ``'dynamic'`` replaces only the partitions present
     in ``df`` (a per-day rewrite that leaves other days alone). Rows are
-    rebalanced on the partition keys first so each partition gets few files;
-    adaptive execution splits a hot partition key across several tasks."""
+    rebalanced on the partition keys first so each partition folder gets few,
+    well-sized files; adaptive execution splits a hot partition key (such as
+    one state holding a large share of rows) across several tasks."""
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     w = writer_df.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(uri)
+    if not partition_by:
+        w.parquet(uri)
+        return
+    spark = df.sparkSession
+    previous = spark.conf.get(_MIN_PARTITION_CONF, None)
+    spark.conf.set(_MIN_PARTITION_CONF, WRITE_MIN_PARTITION_SIZE)
+    try:
+        w.partitionBy(*partition_by).parquet(uri)
+    finally:
+        if previous is None:
+            spark.conf.unset(_MIN_PARTITION_CONF)
+        else:
+            spark.conf.set(_MIN_PARTITION_CONF, previous)
 
 
 def read_parquet(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:

@@ -43,30 +43,32 @@ def read_json_lines(spark: SparkSession, uri: str, schema: StructType = RAW_SNAP
     return spark.read.schema(schema).option("mode", "FAILFAST").json(uri).select(*schema.fieldNames())
 
 
-def _arrays_per_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join one task's JSON objects into one pretty-printed array per day."""
-    parts: dict = {}
-    for b in batches:
-        for day, objs in b.groupby(DAY_COLUMN, sort=False)["obj"]:
-            parts.setdefault(day, []).extend(objs.tolist())
-    if parts:
-        yield pd.DataFrame(
-            {
-                DAY_COLUMN: list(parts.keys()),
-                "value": ["[\n  " + ",\n  ".join(v) + "\n]" for v in parts.values()],
-            }
-        )
-
-
 def write_json_arrays(df: DataFrame, uri: str, fields: Sequence[str] = SOURCE_FIELDS) -> None:
     """Store each day's rows as pretty-printed JSON arrays of objects under
     ``uri/ingest_date=<day>/``. Objects are serialised on the JVM; each task
     then writes one array file per day it holds, so a large day is spread
     over several files and never gathered into one task. Replaces only the
     days present in ``df``."""
+    day_column = DAY_COLUMN
+
+    def arrays_per_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Join one task's JSON objects into one pretty-printed array per day
+        (a closure, so executors need nothing but pandas to run it)."""
+        parts: dict = {}
+        for b in batches:
+            for day, objs in b.groupby(day_column, sort=False)["obj"]:
+                parts.setdefault(day, []).extend(objs.tolist())
+        if parts:
+            yield pd.DataFrame(
+                {
+                    day_column: list(parts.keys()),
+                    "value": ["[\n  " + ",\n  ".join(v) + "\n]" for v in parts.values()],
+                }
+            )
+
     obj = F.to_json(F.struct(*[F.col(f) for f in fields]), _NULLS_KEPT)
     objs = df.select(F.col(DAY_COLUMN), obj.alias("obj"))
-    arrays = objs.mapInPandas(_arrays_per_day, StructType([StructField(DAY_COLUMN, DateType()),
+    arrays = objs.mapInPandas(arrays_per_day, StructType([StructField(DAY_COLUMN, DateType()),
                                                             StructField("value", StringType())]))
     arrays.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).text(uri)
 
