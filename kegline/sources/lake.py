@@ -84,3 +84,20 @@ def read_parquet(spark: SparkSession, uri: str, schema: StructType | None = None
         reader = reader.schema(schema)
     df = reader.parquet(uri)
     return df.select(*schema.fieldNames()) if schema is not None else df
+
+
+def list_layer_files(spark: SparkSession, layer_uri: str) -> DataFrame:
+    """Data files stored under one layer folder (recursively), with their
+    size: (path, relative_dir, length). Only file metadata is read. Hidden
+    ('.') and marker ('_') files are skipped, and since the folder itself is
+    listed, a sibling such as 'bronze_old' is never mistaken for 'bronze'."""
+    from pyspark.sql import functions as F
+
+    base = layer_uri.rstrip("/")
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base).select("path", "length")
+    )
+    rel = F.regexp_replace("path", r"^.*?" + base.split("://")[-1].replace(".", r"\.") + "/", "")
+    return files.select(
+        "path", F.regexp_replace(rel, r"/?[^/]*$", "").alias("relative_dir"), "length"
+    )

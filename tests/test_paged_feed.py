@@ -56,3 +56,39 @@ def test_feed_failures(spark, pages, bad):
     with pytest.raises(FeedScanError) as err:
         scan_paginated(spark, url, wave_pages=2, parallelism=2, store=folder + "/store")
     assert err.value.page == bad
+
+
+def test_refresh_from_feed_end_to_end(spark):
+    from collections import Counter
+
+    from kegline.plans.refresh import refresh_from_feed
+
+    folder = new_run_dir(spark, "refresh_feed")
+    os.makedirs(folder, exist_ok=True)
+    # made-up directory records with dirty keys, a wrongly cased key and an extra field
+    recs = []
+    for i in range(450):
+        r = {"id": f"b{i}", "name": f"B {i}", "brewery_type": ["micro", "brewpub", None][i % 3],
+             "country": [" Peru ", "Peru", "United States"][i % 3], "state": ["São Paulo", "Utah", "東京"][i % 3],
+             "longitude": "1.5" if i % 2 else 2.5, "latitude": None}
+        if i % 50 == 0:
+            r["Country"] = r.pop("country")
+        if i % 7 == 0:
+            r["tags"] = ["x"]
+        recs.append(r)
+    for p, chunk in enumerate([recs[0:200], recs[200:400], recs[400:450], []], start=1):
+        with open(os.path.join(folder, f"page_{p}.json"), "w") as fh:
+            fh.write(json.dumps(chunk))
+    roots = [folder + "/primary", folder + "/mirror"]
+    gold = refresh_from_feed(spark, "file://" + folder + "/page_{page}.json", roots, "2026-07-01")
+    got = Counter({(r[0], r[1], r[2]): r[3] for r in gold.collect()})
+    exp = Counter()
+    for r in recs:
+        c = (r.get("country") or "").strip(" ") or None
+        s = "".join(ch for ch in (r.get("state") or "") if ch.isascii() and (ch.isalnum() or ch == " ")) or None
+        exp[(c, s, r.get("brewery_type") or "")] += 1
+    assert got == exp
+    assert sum(got.values()) == 450
+    mirror = spark.read.parquet(roots[1] + "/gold/breweries_per_type_location")
+    assert Counter(tuple(r) for r in mirror.select("country", "state", "brewery_type", "brewery_count").collect()) == \
+        Counter(tuple(r) for r in gold.collect())
