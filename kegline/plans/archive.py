@@ -98,18 +98,16 @@ def coordinate_reason(lon: str = "longitude", lat: str = "latitude"):
 
 def split_coordinates(records: DataFrame, out_dir: str) -> DataFrame:
     """Write usable rows (coordinates as doubles) to ``out_dir/usable`` and the
-    rest with their reason to ``out_dir/quarantine``; return the rows with
-    their reason (read back from both tables)."""
+    rest with their reason to ``out_dir/quarantine``; return (ingest_date,
+    reason) read back from both. Each table is its own filtered pass over the
+    input, so nothing is held in memory between the writes."""
     spark = records.sparkSession
-    classified = records.withColumn("reason", coordinate_reason()).persist()
-    try:
-        ok = classified.where(F.col("reason") == "ok").withColumns(
-            {"longitude": plain_decimal_to_double("longitude"), "latitude": plain_decimal_to_double("latitude")}
-        )
-        write_parquet(ok.drop("reason"), f"{out_dir}/usable")
-        write_parquet(classified.where(F.col("reason") != "ok"), f"{out_dir}/quarantine")
-    finally:
-        classified.unpersist()
+    classified = records.withColumn("reason", coordinate_reason())
+    ok = classified.where(F.col("reason") == "ok").withColumns(
+        {"longitude": plain_decimal_to_double("longitude"), "latitude": plain_decimal_to_double("latitude")}
+    )
+    write_parquet(ok.drop("reason"), f"{out_dir}/usable")
+    write_parquet(classified.where(F.col("reason") != "ok"), f"{out_dir}/quarantine")
     usable = spark.read.parquet(f"{out_dir}/usable").select("ingest_date", F.lit("ok").alias("reason"))
     quarantined = spark.read.parquet(f"{out_dir}/quarantine").select("ingest_date", "reason")
     return usable.unionByName(quarantined)
@@ -457,19 +455,18 @@ def broken_rules():
 
 
 def validate_records(records: DataFrame, out_dir: str) -> DataFrame:
-    """Write rows breaking any rule, with the list of broken rules, to
-    ``out_dir/quarantine`` and the other rows to ``out_dir/valid``; return
-    (ingest_date, rules) read back from both."""
+    """Check every row once and write it in one pass to ``out_dir``,
+    partitioned by outcome: ``status=quarantine`` holds rows breaking any
+    rule with the list of broken rules, ``status=valid`` the rows that go
+    onward. Returns (ingest_date, rules) read back, with ['valid'] for valid
+    rows."""
     spark = records.sparkSession
-    checked = records.withColumn("broken_rules", broken_rules()).persist()
-    try:
-        write_parquet(checked.where(F.size("broken_rules") == 0).drop("broken_rules"), f"{out_dir}/valid")
-        write_parquet(checked.where(F.size("broken_rules") > 0), f"{out_dir}/quarantine")
-    finally:
-        checked.unpersist()
-    valid = spark.read.parquet(f"{out_dir}/valid").select("ingest_date", F.array(F.lit("valid")).alias("rules"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select("ingest_date", F.col("broken_rules").alias("rules"))
-    return valid.unionByName(bad)
+    checked = records.withColumn("broken_rules", broken_rules())
+    checked = checked.withColumn("status", F.when(F.size("broken_rules") == 0, "valid").otherwise("quarantine"))
+    write_parquet(checked, out_dir, partition_by=("status",))
+    back = spark.read.parquet(out_dir)
+    rules = F.when(F.col("status") == "valid", F.array(F.lit("valid"))).otherwise(F.col("broken_rules"))
+    return back.select("ingest_date", rules.alias("rules"))
 
 
 def validate_and_quarantine_records(spark: SparkSession, root: str) -> DataFrame:
