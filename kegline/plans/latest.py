@@ -9,6 +9,7 @@ from kegline.functions.geo import plain_decimal_to_double, valid_coordinate_pair
 from kegline.functions.text import clean_country, clean_state, empty_to_null, normalise_name, url_host
 from kegline.operators.joins import join_small
 from kegline.operators.sample import stratified_sample
+from kegline.operators.stats import exact_median
 from kegline.sources import tables
 from kegline.sources.snapshot_sql import CLEAN_COUNTRY_SQL, CLEAN_STATE_SQL, SNAPSHOT_CTES, VALID_PAIR_SQL
 from kegline.sources.snapshots import latest_snapshot
@@ -267,16 +268,17 @@ FROM k WHERE name_key <> '' GROUP BY ALL HAVING count(*) > 1
 def impute_missing_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Replace invalid coordinate pairs by the median valid longitude and
     latitude of the same raw (country, state, city); 'none' where the place
-    has no valid pair. Medians are computed per place and joined back."""
+    has no valid pair. Exact medians are computed per place (two passes that
+    never buffer a whole place) and joined back."""
     snap = _latest(spark, root).withColumn("_ok", valid_coordinate_pair())
     place = ["country", "state", "city"]
-    medians = (
-        snap.where("_ok")
-        .groupBy(*place)
-        .agg(
-            F.median(plain_decimal_to_double("longitude")).alias("m_lon"),
-            F.median(plain_decimal_to_double("latitude")).alias("m_lat"),
-        )
+    valid = snap.where("_ok").select(
+        *place, plain_decimal_to_double("longitude").alias("lon"), plain_decimal_to_double("latitude").alias("lat")
+    )
+    m_lon = exact_median(valid, place, "lon", "m_lon")
+    m_lat = exact_median(valid, place, "lat", "m_lat")
+    medians = m_lon.join(m_lat, [m_lon[c].eqNullSafe(m_lat[c]) for c in place]).select(
+        *[m_lon[c] for c in place], "m_lon", "m_lat"
     )
     cond = [snap[c].eqNullSafe(medians[c]) for c in place]
     joined = snap.join(medians, cond, "left")
