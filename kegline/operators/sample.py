@@ -11,7 +11,6 @@ cell (about n / 2**20 of a stratum) are ranked with a window.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -89,7 +88,3 @@ def stratified_sample(
     edge = k2.where(cell).withColumn("_r", rank).where(F.col("_r") <= F.col("_b2_need")).drop("_r")
     out = taken.unionByName(edge)
     return out.select(*[F.col(c) for c in cols], F.col("_n").alias(size_column))
-
-
-def ceil_fraction(n: int, fraction: float) -> int:
-    return int(math.ceil(fraction * n))

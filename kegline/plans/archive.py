@@ -18,9 +18,9 @@ from kegline.functions.text import (
 )
 from kegline.functions.time import UTC_DAY_MICROS, utc_date
 from kegline.operators.conform import clean_location_keys, conform
-from kegline.schema import DIRECTORY_FIELDS, RECORDS_SCHEMA, SOURCE_FIELDS
+from kegline.schema import DIRECTORY_FIELDS, RECORDS_SCHEMA
 from kegline.sources import tables
-from kegline.sources.lake import new_run_dir, read_parquet, write_parquet
+from kegline.sources.lake import new_run_dir, write_parquet
 from kegline.sources.snapshot_sql import CLEAN_COUNTRY_SQL, SNAPSHOT_CTES
 from kegline.sources.snapshots import day_snapshots, fetch_run_bounds, latest_day, snapshot_of_day
 

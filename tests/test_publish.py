@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from kegline.plans import quality, raw, silver
-from kegline.schema import SOURCE_FIELDS
 from kegline.sources import tables
 from kegline.sources.lake import new_run_dir
 from kegline.sources.raw_json import read_json_lines, write_json_arrays

@@ -1,5 +1,4 @@
 import os
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +7,8 @@ from kegline.plans import feed, history, silver
 from kegline.schema import RECORDS_SCHEMA
 from kegline.sources.lake import new_run_dir, read_parquet
 from kegline.streaming import jobs
-from kegline.streaming.sinks import stream_table
 
-from tests.conftest import assert_same_rows, data_root, duck, rows_of
+from tests.conftest import assert_same_rows, data_root
 
 CASES = [
     ("stream_snapshot_to_gold", silver.GOLD_BACKFILL_ALL_DAYS_SQL, None),
