@@ -37,13 +37,20 @@ def publish_curated(snapshot: DataFrame, uri: str, report_uri: str | None = None
     checks run first and a failing check stops the write."""
     spark = snapshot.sparkSession
     raw_obs, cur_obs = Observation("raw"), Observation("curated")
-    raw = snapshot.observe(
-        raw_obs, F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(k).isNull()).alias(f"null_{k}") for k in REQUIRED_KEYS],
-    )
+    # Columns are addressed by position: raw input may hold names that differ
+    # only in case ('Country'), which name resolution would find ambiguous.
+    names = snapshot.columns
+    positional = snapshot.toDF(*[f"_c{i}" for i in range(len(names))])
+
+    def is_null(key: str):
+        return F.col(f"_c{names.index(key)}").isNull() if key in names else F.lit(True)
+
+    raw = positional.observe(
+        raw_obs, F.count(F.lit(1)).alias("rows"), *[F.count_if(is_null(k)).alias(f"null_{k}") for k in REQUIRED_KEYS]
+    ).toDF(*names)
     curated = curate(raw).observe(cur_obs, F.count(F.lit(1)).alias("rows"))
     if block_on_failure:
-        nulls = snapshot.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in REQUIRED_KEYS]).first()
+        nulls = positional.agg(*[F.count_if(is_null(k)).alias(k) for k in REQUIRED_KEYS]).first()
         if any(nulls[k] for k in REQUIRED_KEYS):
             raise ValueError(f"not-null check failed: {nulls.asDict()}")
     write_parquet(curated, uri, partition_by=LOCATION_KEYS, overwrite="static")
