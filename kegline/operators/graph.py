@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kegline.sources.lake import work_root
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``edges`` (id, key): ids sharing a key are linked. Returns (id, label)
     where label is the smallest id of the id's component (binary order)."""
+    work_root(edges.sparkSession)
     edges = edges.select("id", "key").distinct().checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id"))
     for _ in range(max_rounds):

@@ -166,7 +166,5 @@ def upsert_current(current: DataFrame | None, versions: DataFrame) -> DataFrame:
 
 def with_presence(current: DataFrame) -> DataFrame:
     """Adds present_in_latest: last_seen equals the latest day in the table."""
-    top = current.agg(F.max("last_seen").alias("_top"))
-    return current.crossJoin(F.broadcast(top)).withColumn(
-        "present_in_latest", F.col("last_seen") == F.col("_top")
-    ).drop("_top")
+    top = current.agg(F.max("last_seen")).first()[0]
+    return current.withColumn("present_in_latest", F.coalesce(F.col("last_seen") == F.lit(top), F.lit(False)))

@@ -36,7 +36,6 @@ def predict_by_group_majority(df: DataFrame, label: str, levels: Sequence[Sequen
             *[model[k] for k in keys]
         )
         picks.append(F.col(name))
-    overall = _majority(labelled.withColumn("_all", F.lit(1)), ["_all"], label, "_pg").drop("_all")
-    result = result.crossJoin(F.broadcast(overall))
-    picks.append(F.col("_pg"))
-    return result.withColumn(out, F.coalesce(*picks)).drop(*[f"_p{i}" for i in range(len(levels))], "_pg")
+    overall = _majority(labelled.withColumn("_all", F.lit(1)), ["_all"], label, "_pg").first()
+    picks.append(F.lit(overall["_pg"] if overall else None))
+    return result.withColumn(out, F.coalesce(*picks)).drop(*[f"_p{i}" for i in range(len(levels))])

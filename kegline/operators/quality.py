@@ -40,9 +40,12 @@ def check_min_rows(df: DataFrame, threshold: int = 200, by: Sequence[str] = (),
 
 def check_row_count_preserved(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """observed = rows after - rows before (per ``by``); passed when 0."""
-    b = before.groupBy(*by).agg(F.count(F.lit(1)).alias("_b"))
-    a = after.groupBy(*by).agg(F.count(F.lit(1)).alias("_a"))
-    j = b.join(a, list(by), "full") if by else b.crossJoin(a)
+    key = list(by) if by else ["_all"]
+    if not by:
+        before, after = before.withColumn("_all", F.lit(1)), after.withColumn("_all", F.lit(1))
+    b = before.groupBy(*key).agg(F.count(F.lit(1)).alias("_b"))
+    a = after.groupBy(*key).agg(F.count(F.lit(1)).alias("_a"))
+    j = b.join(a, key, "full")
     observed = F.coalesce(F.col("_a"), F.lit(0)) - F.coalesce(F.col("_b"), F.lit(0))
     return j.select(
         *by, F.lit("row_count_preserved").alias("check"), F.lit("rows").alias("subject"),

@@ -18,18 +18,26 @@ def work_root(spark: SparkSession) -> str:
     a cluster session without it is an error, since a machine-local folder
     is not visible to executors."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="kegline-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="kegline-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
+    _ensure_context_checkpoint_dir(spark, root)
+    return root
+
+
+def _ensure_context_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    """``DataFrame.checkpoint()`` writes to the SparkContext's checkpoint
+    folder; point it at the session's setting when it is not set yet."""
     try:
-        spark.sparkContext.setCheckpointDir(root)
+        sc = spark.sparkContext
     except Exception:
-        pass
-    return root
+        return
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

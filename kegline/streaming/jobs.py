@@ -252,8 +252,8 @@ def daily_counts_with_lateness_stream(records: DataFrame, lake: str) -> None:
         if not touched:
             return
         allc = read_parquet(spark, f"{lake}/counts", LATE_COUNT_SCHEMA)
-        seen = allc.agg(F.max("max_fetch_us").alias("_wm"))
-        closed = allc.crossJoin(F.broadcast(seen)).where(_close_us() <= F.col("_wm")).drop("_wm")
+        watermark = allc.agg(F.max("max_fetch_us")).first()[0]
+        closed = allc.where(_close_us() <= F.lit(watermark))
         write_parquet(closed.checkpoint(), f"{lake}/closed", partition_by=("ingest_date",), overwrite="dynamic")
 
     run_until_caught_up(counts, process, f"{lake}/_checkpoint")

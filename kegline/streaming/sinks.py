@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kegline.sources.lake import read_parquet, write_parquet
+from kegline.sources.lake import read_parquet, work_root, write_parquet
 from kegline.sources.tables import table_path
 
 
@@ -72,6 +72,7 @@ def upsert_partitions(updates: DataFrame, uri: str, keys: Sequence[str], partiti
     Replaying the same updates gives the same table. Returns the touched
     partition values."""
     spark = updates.sparkSession
+    work_root(spark)
     updates = updates.select(*schema.fieldNames())
     touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
     if not touched:
