@@ -57,3 +57,9 @@ def check_required_columns(df: DataFrame, required: Sequence[str]) -> list[tuple
     """For a typed DataFrame: whether each required column exists (exact name)."""
     present = set(df.columns)
     return [(c, c in present) for c in required]
+
+
+def filter_null_keys(df: DataFrame, key: str = "id") -> DataFrame:
+    """Rows whose ``key`` is NULL ('' and blanks are values), before any
+    filling hides them."""
+    return df.where(F.col(key).isNull())

@@ -79,3 +79,12 @@ def read_json_arrays(spark: SparkSession, uri: str, schema: StructType = RAW_SNA
         spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(uri)
         .select(*schema.fieldNames())
     )
+
+
+def scan_snapshot(spark: SparkSession, uri: str, run_date, schema: StructType = RAW_SNAPSHOT_SCHEMA) -> DataFrame:
+    """One day's raw snapshot from a JSON Lines raw layer; the day filter
+    prunes to that day's folder."""
+    import datetime as _dt
+
+    day = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
+    return read_json_lines(spark, uri, schema).where(F.col(DAY_COLUMN) == F.lit(day))
