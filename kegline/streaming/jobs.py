@@ -158,6 +158,10 @@ VERSION_STATE_SCHEMA = StructType(
     + [StructField(f, StringType()) for f in H.VALUE_FIELDS]
     + [StructField("lo", LongType()), StructField("hi", LongType()), StructField("ingest_date", DateType())]
 )
+HOURS_SCHEMA = StructType(
+    [StructField("hour", LongType()), StructField("lo", LongType()), StructField("hi", LongType()),
+     StructField("ingest_date", DateType())]
+)
 CURRENT_SCHEMA = StructType(
     [StructField("id", StringType())] + [StructField(f, StringType()) for f in H.VALUE_FIELDS]
     + [StructField("first_seen", DateType()), StructField("last_seen", DateType())]
@@ -176,7 +180,8 @@ def versions_from_state(state: DataFrame, all_hours: DataFrame) -> DataFrame:
 def directory_upsert_stream(records: DataFrame, lake: str) -> None:
     """Keep the current directory up to date from the raw record stream.
     The state store keeps each id's latest row per (day, hour bucket); every
-    micro-batch merges the changed groups, finds the ids of the touched days
+    micro-batch merges the changed groups, refreshes the hour bounds of the
+    touched days (a small per-day table), finds the ids of the touched days
     and replaces exactly those ids in the current table (a keyed merge)."""
     spark = records.sparkSession
     rows = records.where(F.col("id").isNotNull()).select(
@@ -193,8 +198,11 @@ def directory_upsert_stream(records: DataFrame, lake: str) -> None:
         if not touched:
             return
         full = read_parquet(spark, f"{lake}/state", VERSION_STATE_SCHEMA)
-        hours = full.select("ingest_date", "hour", "lo", "hi")
-        affected = full.where(partition_filter(touched, ["ingest_date"])).select("id").distinct()
+        touched_state = full.where(partition_filter(touched, ["ingest_date"]))
+        day_hours = touched_state.groupBy("ingest_date", "hour").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        write_parquet(day_hours.checkpoint(), f"{lake}/hours", partition_by=("ingest_date",), overwrite="dynamic")
+        hours = read_parquet(spark, f"{lake}/hours", HOURS_SCHEMA)
+        affected = touched_state.select("id").distinct()
         versions = versions_from_state(full.join(affected, "id", "left_semi"), hours)
         fresh = H.upsert_current(None, versions)
         current = try_read(spark, f"{lake}/current", CURRENT_SCHEMA)

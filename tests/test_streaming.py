@@ -63,3 +63,21 @@ def test_directory_stream_restart(spark, root01):
 
     got = with_presence(read_parquet(spark, f"{lake}/current", jobs.CURRENT_SCHEMA))
     assert_same_rows(got, history.CURRENT_DIRECTORY_UPSERT_SQL, root01)
+
+
+def test_feed_stream_restart_with_refetches(spark, root01):
+    from tests.test_feed import compare
+
+    pages = spark.read.parquet(os.path.join(root01, "feed_pages.parquet"))
+    cut = pages.approxQuantile("fetch_id", [0.5], 0.0)[0]
+    src = new_run_dir(spark, "stream_src")
+    lake = new_run_dir(spark, "stream_lake")
+    # fetches arrive in two deliveries; throttled pages get their retry in the second
+    for i, part in enumerate([pages.where(F.col("fetch_id") <= cut), pages.where(F.col("fetch_id") > cut)]):
+        part.write.mode("overwrite").parquet(f"{src}/feed_pages.parquet/part={i}")
+        stream = spark.readStream.schema(jobs.FEED_PAGES_SCHEMA).parquet(f"{src}/feed_pages.parquet/*")
+        jobs.feed_ingest_stream(stream, lake)
+    got = read_parquet(spark, f"{lake}/bronze", jobs.RAW_FEED_SCHEMA).select(
+        "feed", "feed_day", "page", "pos", "id", "record"
+    )
+    compare(got, feed.BRONZE_INGEST_FEED_SQL, root01, "record")
