@@ -31,6 +31,7 @@ def day_versions(snapshots: DataFrame) -> DataFrame:
 
 def day_links(days: DataFrame) -> DataFrame:
     """(ingest_date, previous_date, next_date) over the distinct snapshot days."""
+    # A single-partition window over at most one row per calendar day.
     w = Window.orderBy("ingest_date")
     d = days.select("ingest_date").distinct()
     return d.select("ingest_date", F.lag("ingest_date").over(w).alias("previous_date"),

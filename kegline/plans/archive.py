@@ -162,6 +162,7 @@ def _daily_country_counts(records: DataFrame) -> DataFrame:
 def _previous_days(counts: DataFrame) -> DataFrame:
     """Each snapshot day with the latest earlier snapshot day (one row per day)."""
     days = counts.select("ingest_date").distinct()
+    # A single-partition window over at most one row per calendar day.
     prev = F.lag("ingest_date").over(Window.orderBy("ingest_date"))
     return days.withColumn("previous_date", prev)
 

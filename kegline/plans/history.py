@@ -64,6 +64,8 @@ def brewery_lifecycle(spark: SparkSession, root: str) -> DataFrame:
         F.max(~F.col("brewery_type").eqNullSafe(F.lit("closed"))).alias("other"),
     )
     days = snaps.select("ingest_date").distinct()
+    # Numbering the distinct snapshot days is a single-partition window over
+    # at most one row per calendar day.
     index = F.broadcast(days.select("ingest_date", F.row_number().over(Window.orderBy("ingest_date")).alias("_i")))
     per_day = per_day.join(index, "ingest_date")
     first_other = F.min(F.when(F.col("other"), F.col("ingest_date"))).over(Window.partitionBy("id"))
@@ -150,3 +152,20 @@ SELECT {', '.join(DIRECTORY_FIELDS)}, first_seen, ingest_date AS last_seen,
        ingest_date = (SELECT max(ingest_date) FROM snapshots) AS present_in_latest
 FROM l WHERE rn = 1
 """
+
+
+def field_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot day and directory field: how many ids changed that field
+    since the previous snapshot day. Shows which attributes churn (phones,
+    websites, names) and spots days where a feed change rewrote a field."""
+    diff = H.diff_days(_versions(spark, root)).where(F.col("change") == "changed")
+    per_field = diff.select("ingest_date", "previous_date", F.explode("changed_fields").alias("field"))
+    return per_field.groupBy("ingest_date", "previous_date", "field").agg(F.count(F.lit(1)).alias("changed_ids"))
+
+
+FIELD_CHANGE_COUNTS_SQL = f"""
+WITH d AS ({SNAPSHOT_DAY_DIFF_SQL})
+SELECT ingest_date, previous_date, field, count(*) AS changed_ids
+FROM (SELECT ingest_date, previous_date, unnest(changed_fields) AS field FROM d WHERE change = 'changed')
+GROUP BY ALL
+"""

@@ -303,3 +303,38 @@ SELECT s.id,
 FROM s LEFT JOIN m ON s.country IS NOT DISTINCT FROM m.country AND s.state IS NOT DISTINCT FROM m.state
                    AND s.city IS NOT DISTINCT FROM m.city
 """
+
+
+def type_label_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-snapshot breweries per type code of the lookup (code = type
+    lower-cased and trimmed of spaces), with its label and active flag, the
+    number of distinct raw spellings mapped to it and the share of all rows.
+    Codes missing from the lookup form one row with NULL code ('unknown')."""
+    snap = _latest(spark, root).select(
+        F.col("brewery_type").alias("raw_type"), F.lower(F.trim("brewery_type")).alias("_code")
+    )
+    per_raw = snap.groupBy("raw_type", "_code").agg(F.count(F.lit(1)).alias("n"))
+    types = tables.brewery_types(spark, root).select(
+        F.col("type_code").alias("_code"), "label", "is_active", "sort_order"
+    )
+    joined = join_small(per_raw, types, "_code", "left")
+    grouped = joined.groupBy(
+        F.when(F.col("label").isNotNull(), F.col("_code")).alias("type_code"), "label", "is_active", "sort_order"
+    ).agg(F.sum("n").cast("long").alias("breweries"), F.count(F.lit(1)).alias("raw_spellings"))
+    # A global window over at most one row per known type code plus one.
+    total = F.sum("breweries").over(Window.partitionBy())
+    return grouped.select(
+        "type_code", "label", "is_active", "breweries", "raw_spellings",
+        (F.col("breweries") / total).alias("share"),
+    )
+
+
+TYPE_LABEL_SUMMARY_SQL = f"""
+WITH {SNAPSHOT_CTES},
+r AS (SELECT brewery_type AS raw_type, lower(trim(brewery_type, ' ')) AS code, count(*) AS n FROM latest GROUP BY ALL),
+j AS (SELECT CASE WHEN t.label IS NOT NULL THEN r.code END AS type_code, t.label, t.is_active, r.n
+      FROM r LEFT JOIN brewery_types t ON r.code = t.type_code),
+g AS (SELECT type_code, label, is_active, CAST(sum(n) AS BIGINT) AS breweries, count(*) AS raw_spellings
+      FROM j GROUP BY ALL)
+SELECT *, breweries / sum(breweries) OVER () AS share FROM g
+"""

@@ -82,3 +82,9 @@ def test_upsert_any_order_then_replay(spark, root01):
     cur = H.upsert_current(cur, versions.where(F.col("ingest_date") == F.lit(days[-1])))
     assert Counter(rows_of(cur)) == Counter(rows_of(in_order))
     assert cur.groupBy("id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_field_change_counts(spark, sf):
+    root = data_root(sf)
+    assert_same_rows(history.field_change_counts(spark, root), history.FIELD_CHANGE_COUNTS_SQL, root)

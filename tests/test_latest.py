@@ -94,3 +94,11 @@ def test_stratified_sample_large_fraction(spark):
     got = stratified_sample(df, ["country"], 0.3, seed=1).collect()
     per = Counter(r["country"] for r in got)
     assert per == {"a": 150, None: 3, "b": 1}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_type_label_summary(spark, sf):
+    from tests.conftest import data_root
+
+    root = data_root(sf)
+    assert_same_rows(latest.type_label_summary(spark, root), latest.TYPE_LABEL_SUMMARY_SQL, root)
