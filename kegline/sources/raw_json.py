@@ -43,34 +43,48 @@ def read_json_lines(spark: SparkSession, uri: str, schema: StructType = RAW_SNAP
     return spark.read.schema(schema).option("mode", "FAILFAST").json(uri).select(*schema.fieldNames())
 
 
-def write_json_arrays(df: DataFrame, uri: str, fields: Sequence[str] = SOURCE_FIELDS) -> None:
+def write_json_arrays(
+    df: DataFrame, uri: str, fields: Sequence[str] = SOURCE_FIELDS, objects_per_file: int = 50_000
+) -> None:
     """Store each day's rows as pretty-printed JSON arrays of objects under
-    ``uri/ingest_date=<day>/``. Objects are serialised on the JVM; each task
-    then writes one array file per day it holds, so a large day is spread
-    over several files and never gathered into one task. Replaces only the
-    days present in ``df``."""
+    ``uri/ingest_date=<day>/``, one array per file. Objects are serialised on
+    the JVM; each task then joins its objects of a day into arrays of at most
+    ``objects_per_file`` objects, so a large day is spread over several files,
+    never gathered into one task, and no single value grows with the input.
+    Replaces only the days present in ``df``."""
     day_column = DAY_COLUMN
+    limit = max(1, int(objects_per_file))
 
     def arrays_per_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Join one task's JSON objects into one pretty-printed array per day
+        """Join one task's JSON objects into pretty-printed arrays per day
         (a closure, so executors need nothing but pandas to run it)."""
         parts: dict = {}
+
+        def emit(day, objs):
+            return pd.DataFrame({day_column: [day], "value": ["[\n  " + ",\n  ".join(objs) + "\n]"]})
+
         for b in batches:
             for day, objs in b.groupby(day_column, sort=False)["obj"]:
-                parts.setdefault(day, []).extend(objs.tolist())
-        if parts:
-            yield pd.DataFrame(
-                {
-                    day_column: list(parts.keys()),
-                    "value": ["[\n  " + ",\n  ".join(v) + "\n]" for v in parts.values()],
-                }
-            )
+                pending = parts.setdefault(day, [])
+                pending.extend(objs.tolist())
+                while len(pending) >= limit:
+                    yield emit(day, pending[:limit])
+                    del pending[:limit]
+        for day, pending in parts.items():
+            if pending:
+                yield emit(day, pending)
 
     obj = F.to_json(F.struct(*[F.col(f) for f in fields]), _NULLS_KEPT)
     objs = df.select(F.col(DAY_COLUMN), obj.alias("obj"))
     arrays = objs.mapInPandas(arrays_per_day, StructType([StructField(DAY_COLUMN, DateType()),
                                                             StructField("value", StringType())]))
-    arrays.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).text(uri)
+    (
+        arrays.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", 1)
+        .partitionBy(DAY_COLUMN)
+        .text(uri)
+    )
 
 
 def read_json_arrays(spark: SparkSession, uri: str, schema: StructType = RAW_SNAPSHOT_SCHEMA) -> DataFrame:

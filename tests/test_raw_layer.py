@@ -39,3 +39,19 @@ def test_filter_and_fill(spark):
     assert filter_null_keys(df).count() == 1
     got = fill_null_strings(df).collect()
     assert [tuple(r) for r in got] == [("", "", 1.0), ("", "", None)]
+
+
+def test_json_arrays_split_into_bounded_files(spark, root001):
+    import glob
+    import json as _json
+
+    from kegline.sources.raw_json import read_json_arrays, write_json_arrays
+
+    records = tables.brewery_records(spark, root001)
+    uri = new_run_dir(spark, "raw_arrays") + "/bronze"
+    write_json_arrays(records, uri, objects_per_file=7)
+    files = [f for f in glob.glob(uri + "/ingest_date=*/part-*")]
+    sizes = [len(_json.load(open(f))) for f in files]
+    assert max(sizes) <= 7 and sum(sizes) == records.count()
+    back = read_json_arrays(spark, uri)
+    assert Counter(rows_of(back)) == Counter(rows_of(records.drop("fetched_at").select(*back.columns)))
