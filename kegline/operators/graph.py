@@ -4,7 +4,8 @@ Ids and attribute values form a bipartite graph (id - value). Labels start
 as the id itself and repeatedly take the smallest label reachable through a
 shared value: per value the minimum label of its ids (a partial aggregate,
 so a value shared by a third of all ids is pre-reduced on every task), then
-per id the minimum over its values. The loop ends when no label changes;
+per id the minimum over its values, then the label of that label (pointer
+jumping). The loop ends when no label changes;
 each round's labels are checkpointed to the session's checkpoint folder,
 which cuts the lineage and keeps recomputation after an executor loss short.
 """
@@ -26,12 +27,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         per_key = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         proposed = edges.join(per_key, "key").groupBy("id").agg(F.min("kl").alias("nl"))
+        stepped = labels.join(proposed, "id", "left").select(
+            "id", "label", F.least("label", F.coalesce("nl", "label")).alias("new")
+        )
+        # Shortcut: also take the label of the new label (pointer jumping),
+        # so a long chain of links converges in far fewer rounds.
+        hop = stepped.select(F.col("id").alias("_hid"), F.col("new").alias("_hl"))
         updated = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_ch"))
+            stepped.join(hop, stepped["new"] == hop["_hid"], "left")
+            .select("id", F.least("new", F.coalesce("_hl", "new")).alias("new"), "label")
+            .select("id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_ch"))
             .checkpoint()
         )
-        changed = updated.where(F.coalesce("_ch", F.lit(False))).limit(1).count()
+        changed = updated.where(F.col("_ch")).limit(1).count()
         labels = updated.drop("_ch")
         if changed == 0:
             return labels

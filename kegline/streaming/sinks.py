@@ -56,6 +56,8 @@ def try_read(spark: SparkSession, uri: str, schema: StructType) -> DataFrame | N
 
 def partition_filter(values: Sequence[tuple], columns: Sequence[str]):
     """OR of per-partition equality conjunctions (a pruning filter)."""
+    if len(columns) == 1 and all(row[0] is not None for row in values):
+        return F.col(columns[0]).isin([row[0] for row in values])
     terms = [
         reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, row)])
         for row in values

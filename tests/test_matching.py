@@ -102,3 +102,12 @@ def test_fuzzy_pairs_have_small_distance(spark, root01):
     rows = matching.fuzzy_name_matches(spark, root01).collect()
     assert all(r["distance"] <= 2 and r["name_a"] < r["name_b"] for r in rows)
     assert len({(r["country"], r["state"], r["city"], r["name_a"], r["name_b"]) for r in rows}) == len(rows)
+
+
+def test_components_long_chain(spark):
+    # made-up chain of 40 ids linked pairwise through consecutive keys
+    ids = [f"n{i:03d}" for i in range(40)]
+    edges = [(ids[i], f"k{i}") for i in range(40)] + [(ids[i + 1], f"k{i}") for i in range(39)]
+    df = spark.createDataFrame(edges, "id string, key string")
+    got = {r[0]: r[1] for r in connected_components(df).collect()}
+    assert set(got.values()) == {"n000"} and len(got) == 40
