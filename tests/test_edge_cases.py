@@ -77,3 +77,27 @@ def test_count_by_keys_skips_null_counted_column(spark):
     df = spark.createDataFrame([("a", None), ("a", "1"), ("a", "1")], "k string, id string")
     assert count_by_keys(df, ["k"], counted="id").first()["brewery_count"] == 2
     assert count_by_keys(df, ["k"]).first()["brewery_count"] == 3
+
+
+def test_quality_gate_blocks_curated_write(spark):
+    import os
+
+    import pytest
+
+    uri = new_run_dir(spark, "edge") + "/silver"
+    with pytest.raises(ValueError):
+        publish_curated(_raw(spark), uri, block_on_failure=True)
+    assert not os.path.exists(uri)
+    # made-up clean rows pass the gate and are written
+    clean = spark.createDataFrame([("1", "Peru", "Lima")], "id string, country string, state string")
+    assert publish_curated(clean, uri, block_on_failure=True).count() == 1
+
+
+def test_curated_checks_report(spark):
+    run = new_run_dir(spark, "edge")
+    publish_curated(_raw(spark), run + "/silver", run + "/checks")
+    got = {(r["check"], r["subject"]): (r["observed"], r["passed"]) for r in spark.read.parquet(run + "/checks").collect()}
+    assert got[("not_null", "id")] == (1, False)
+    assert got[("not_null", "country")] == (1, False)
+    assert got[("not_null", "state")] == (0, True)
+    assert got[("row_count_preserved", "silver")] == (0, True)
