@@ -26,17 +26,17 @@ def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Slowly changing history of every brewery. The history table is built
     from all days but the latest, stored, and the latest day is then merged
     into it as a daily run would (rerunning a merged day changes nothing)."""
-    spark_root = new_run_dir(spark, "brewery_history")
+    run = new_run_dir(spark, "brewery_history")
     versions = _versions(spark, root)
     last = latest_day(tables.brewery_records(spark, root))
     if last is None:
         return H.build_history(versions)
     base = H.build_history(versions.where(F.col("ingest_date") < F.lit(last)))
-    write_parquet(base, f"{spark_root}/base")
-    stored = spark.read.parquet(f"{spark_root}/base")
+    write_parquet(base, f"{run}/base")
+    stored = spark.read.parquet(f"{run}/base")
     merged = H.merge_history_day(stored, versions, last)
-    write_parquet(merged, f"{spark_root}/current")
-    return spark.read.parquet(f"{spark_root}/current")
+    write_parquet(merged, f"{run}/current")
+    return spark.read.parquet(f"{run}/current")
 
 
 def current_directory_upsert(spark: SparkSession, root: str) -> DataFrame:
