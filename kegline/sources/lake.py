@@ -67,6 +67,10 @@ def write_parquet(
     rebalanced on the partition keys first so each partition folder gets few,
     well-sized files; adaptive execution splits a hot partition key (such as
     one state holding a large share of rows) across several tasks."""
+    if overwrite == "dynamic" and partition_by and not _exists(df.sparkSession, uri):
+        # Nothing to preserve yet: a static commit gives the same table and
+        # skips moving every partition folder one by one.
+        overwrite = "static"
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     w = writer_df.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
     if not partition_by:
@@ -84,6 +88,16 @@ def write_parquet(
             spark.conf.set(_MIN_PARTITION_CONF, previous)
 
 
+def _exists(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` exists (True when it cannot be checked)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(uri)
+        return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+    except Exception:
+        return True
+
+
 def read_parquet(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
     """Read a written table, with an explicit schema when given so partition
     values keep their text ('01' stays '01') and column order is fixed."""
