@@ -35,7 +35,11 @@ def test_matches_sql_odd(spark, odd_root, name, sql):
     assert_same_rows(getattr(archive, name)(spark, odd_root), sql, odd_root)
 
 
-def test_approx_distinct_within_error(spark, root01):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_distinct_within_error(spark, sf):
+    from tests.conftest import data_root
+
+    root01 = data_root(sf)
     got = {(r[0], r[1]): (r[2], r[3]) for r in archive.approx_distinct_ids_per_day(spark, root01).collect()}
     _, exp = duck(
         root01,
@@ -50,7 +54,11 @@ def test_approx_distinct_within_error(spark, root01):
         assert abs(g_ids - ids) <= (2 if ids < 40 else 0.05 * ids)
 
 
-def test_approx_top_cities(spark, root01):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_top_cities(spark, sf):
+    from tests.conftest import data_root
+
+    root01 = data_root(sf)
     got = archive.approx_top_cities(spark, root01).collect()
     _, exp = duck(root01, "SELECT country, city, count(*) AS n FROM brewery_records GROUP BY ALL ORDER BY n DESC")
     n_total = sum(r[2] for r in exp)

@@ -40,7 +40,11 @@ def test_rollup_levels_sum_to_total(spark, root01):
     assert len(set(sums.values())) == 1 and set(sums) == {"type", "state", "country", "total"}
 
 
-def test_quantiles_within_rank_error(spark, root01):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, sf):
+    from tests.conftest import data_root
+
+    root01 = data_root(sf)
     got = {r["country"]: r for r in latest.approx_coordinate_quantiles(spark, root01).collect()}
     _, pts = duck(
         root01,
@@ -67,7 +71,11 @@ def test_quantiles_within_rank_error(spark, root01):
                 assert ranks and min(abs(r - exact) for r in ranks) <= max(0.01 * n, 0), (c, prefix, q)
 
 
-def test_stratified_sample_exact_sizes(spark, root01):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_stratified_sample_exact_sizes(spark, sf):
+    from tests.conftest import data_root
+
+    root01 = data_root(sf)
     snap = latest_snapshot(tables.brewery_records(spark, root01))
     sizes = {r[0]: r[1] for r in snap.groupBy("country").count().collect()}
     sample = latest.stratified_sample_per_country(spark, root01, fraction=0.01, seed=7)

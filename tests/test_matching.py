@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from kegline.operators.geo import pairs_within
@@ -52,7 +53,11 @@ def _brute_components(edges):
     return {i: (min(g), len(g)) for g in groups.values() for i in g if len(g) > 1}
 
 
-def test_linked_groups_brute_force(spark, root01):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_linked_groups_brute_force(spark, sf):
+    from tests.conftest import data_root
+
+    root01 = data_root(sf)
     snap = latest_snapshot(tables.brewery_records(spark, root01))
     edges = [tuple(r) for r in matching.link_keys(snap).collect()]
     expected = _brute_components(edges)
@@ -70,7 +75,11 @@ def test_components_chain(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
-def test_impute_type_quality(spark, root01):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_impute_type_quality(spark, sf):
+    from tests.conftest import data_root
+
+    root01 = data_root(sf)
     rows = matching.impute_brewery_type(spark, root01).collect()
     codes = {r[0] for r in tables.brewery_types(spark, root01).select("type_code").collect()}
     snap_n = latest_snapshot(tables.brewery_records(spark, root01)).count()
