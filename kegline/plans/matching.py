@@ -116,17 +116,18 @@ def _match_key(name_col):
     return F.array_join(words, " ")
 
 
-def fuzzy_name_matches(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+def fuzzy_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different names within the same area (cleaned country and
-    state, lower-cased city) that match after folding accents and dropping
-    generic words, or differ by at most ``max_distance`` edits.
+    state, lower-cased city) whose match keys (accents folded, generic words
+    dropped) are equal or one edit apart (an insertion, deletion or
+    substitution).
 
     Identical name keys are first collapsed into one entity per area (with
     its ids), so repeated names never multiply into pairs. Candidates share
-    a deletion key (the name or the name with one character removed), a
-    blocking that finds every pair within one edit on each side without
-    comparing all names of an area. Output: area, the two raw name keys, their
-    ids and the edit distance between their match keys."""
+    a deletion key (the match key or the match key with one character
+    removed); two keys within one edit always share one, so this blocking
+    finds every such pair without comparing all names of an area. Output:
+    area, the two normalised names, their ids and the edit distance."""
     snap = _latest(spark, root).where(F.col("id").isNotNull() & F.col("name").isNotNull())
     ent = snap.select(
         clean_country("country").alias("country"), clean_state("state").alias("state"),
@@ -149,5 +150,5 @@ def fuzzy_name_matches(spark: SparkSession, root: str, max_distance: int = 2) ->
     cand = cand.dropDuplicates([*area, "name_a", "name_b"])
     dist = F.levenshtein("mk_a", "mk_b")
     return cand.select(*area, "name_a", "name_b", "ids_a", "ids_b", dist.alias("distance")).where(
-        F.col("distance") <= max_distance
+        F.col("distance") <= 1
     )

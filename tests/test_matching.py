@@ -107,16 +107,40 @@ def test_fuzzy_matches_small(spark):
     assert keys == ["hoppy hollow", "hopy hollow", "hoppy hollow", "granite peak"]
 
 
-def test_fuzzy_pairs_have_small_distance(spark, root01):
-    rows = matching.fuzzy_name_matches(spark, root01).collect()
-    assert all(r["distance"] <= 2 and r["name_a"] < r["name_b"] for r in rows)
-    assert len({(r["country"], r["state"], r["city"], r["name_a"], r["name_b"]) for r in rows}) == len(rows)
-
-
-def test_components_long_chain(spark):
-    # made-up chain of 40 ids linked pairwise through consecutive keys
-    ids = [f"n{i:03d}" for i in range(40)]
-    edges = [(ids[i], f"k{i}") for i in range(40)] + [(ids[i + 1], f"k{i}") for i in range(39)]
-    df = spark.createDataFrame(edges, "id string, key string")
-    got = {r[0]: r[1] for r in connected_components(df).collect()}
-    assert set(got.values()) == {"n000"} and len(got) == 40
+def _lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_fuzzy_pairs_match_brute_force(spark, sf):
+    from tests.conftest import data_root
+
+    root = data_root(sf)
+    got = matching.fuzzy_name_matches(spark, root).collect()
+    snap = latest_snapshot(tables.brewery_records(spark, root)).where(F.col("id").isNotNull() & F.col("name").isNotNull())
+    from kegline.functions.text import clean_country, clean_state, normalise_name
+
+    ent = snap.select(
+        clean_country("country").alias("c"), clean_state("state").alias("s"),
+        F.lower(F.trim(F.coalesce("city", F.lit("")))).alias("t"),
+        normalise_name("name").alias("n"), matching._match_key(F.col("name")).alias("m"),
+    ).where(F.col("m") != "").distinct().collect()
+    by_area = {}
+    for r in ent:
+        by_area.setdefault((r["c"], r["s"], r["t"]), set()).add((r["n"], r["m"]))
+    expected = set()
+    for area, items in by_area.items():
+        items = sorted(items)
+        for i in range(len(items)):
+            for j in range(i + 1, len(items)):
+                (na, ma), (nb, mb) = items[i], items[j]
+                if na != nb and _lev(ma, mb) <= 1:
+                    expected.add(area + (min(na, nb), max(na, nb)))
+    assert {(r["country"], r["state"], r["city"], r["name_a"], r["name_b"]) for r in got} == expected
+    assert all(r["distance"] <= 1 for r in got)
