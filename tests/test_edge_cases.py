@@ -101,3 +101,25 @@ def test_curated_checks_report(spark):
     assert got[("not_null", "country")] == (1, False)
     assert got[("not_null", "state")] == (0, True)
     assert got[("row_count_preserved", "silver")] == (0, True)
+
+
+def test_empty_extract_gives_empty_typed_gold(spark):
+    from kegline.schema import GOLD_SCHEMA
+    from kegline.sources.lake import read_parquet, write_parquet
+
+    run = new_run_dir(spark, "edge")
+    empty = _raw(spark).where(F.lit(False))
+    silver = publish_curated(empty, run + "/silver")
+    assert silver.count() == 0
+    write_parquet(aggregate_curated(silver), run + "/gold")
+    gold = read_parquet(spark, run + "/gold", GOLD_SCHEMA)
+    assert gold.count() == 0 and gold.columns == ["country", "state", "brewery_type", "brewery_count"]
+
+
+def test_stamp_run_date_is_explicit(spark):
+    import datetime as dt
+
+    from kegline.operators.conform import stamp_run_date
+
+    got = stamp_run_date(_raw(spark), "2026-06-30").select("ingest_date").distinct().collect()
+    assert [r[0] for r in got] == [dt.date(2026, 6, 30)]
