@@ -145,10 +145,19 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Records of complete feed scans, ingested from the page stream."""
     lake = new_run_dir(spark, "stream_feed")
     feed_ingest_stream(stream_table(spark, root, "feed_pages", FEED_PAGES_SCHEMA), lake)
+    return complete_feed_records(spark, lake)
+
+
+def complete_feed_records(spark: SparkSession, lake: str) -> DataFrame:
+    """Stored records of the scans whose latest status is complete. A scan
+    that a later refetch made incomplete keeps its folder from earlier runs
+    but is no longer part of the result."""
     out = try_read(spark, f"{lake}/bronze", RAW_FEED_SCHEMA)
-    if out is None:
+    status = try_read(spark, f"{lake}/scan_status", SCAN_STATUS_SCHEMA)
+    if out is None or status is None:
         return spark.createDataFrame([], RAW_FEED_SCHEMA).select("feed", "feed_day", "page", "pos", "id", "record")
-    return out.select("feed", "feed_day", "page", "pos", "id", "record")
+    complete = status.where("complete").select(*SCAN_KEYS)
+    return out.join(complete, list(SCAN_KEYS), "left_semi").select("feed", "feed_day", "page", "pos", "id", "record")
 
 
 # --- current directory --------------------------------------------------------
