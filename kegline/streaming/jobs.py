@@ -77,7 +77,7 @@ def snapshot_to_gold_stream(records: DataFrame, lake: str) -> None:
         if not touched:
             return
         state = read_parquet(spark, f"{lake}/state", GOLD_STATE_SCHEMA).where(partition_filter(touched, ["ingest_date"]))
-        gold = gold_from_state(state).checkpoint()
+        gold = gold_from_state(state)
         write_parquet(gold, f"{lake}/gold_daily", partition_by=("ingest_date",), overwrite="dynamic")
 
     run_until_caught_up(counts, process, f"{lake}/_checkpoint")
@@ -123,12 +123,15 @@ def feed_ingest_stream(pages: DataFrame, lake: str) -> None:
             return
         scan_pages = read_parquet(spark, f"{lake}/pages", PAGE_STATE_SCHEMA).where(
             partition_filter(touched, list(SCAN_KEYS))
-        ).checkpoint()
-        summary = scan_summary(scan_pages).checkpoint()
-        write_parquet(summary.select(*SCAN_STATUS_SCHEMA.fieldNames()), f"{lake}/scan_status",
-                      partition_by=SCAN_KEYS, overwrite="dynamic")
-        records = scan_records(scan_pages, summary).select(*RAW_FEED_SCHEMA.fieldNames())
-        write_parquet(records, f"{lake}/bronze", partition_by=SCAN_KEYS, overwrite="dynamic")
+        )
+        summary = scan_summary(scan_pages).persist()
+        try:
+            write_parquet(summary.select(*SCAN_STATUS_SCHEMA.fieldNames()), f"{lake}/scan_status",
+                          partition_by=SCAN_KEYS, overwrite="dynamic")
+            records = scan_records(scan_pages, summary).select(*RAW_FEED_SCHEMA.fieldNames())
+            write_parquet(records, f"{lake}/bronze", partition_by=SCAN_KEYS, overwrite="dynamic")
+        finally:
+            summary.unpersist()
 
     run_until_caught_up(latest, process, f"{lake}/_checkpoint")
 
@@ -209,7 +212,7 @@ def directory_upsert_stream(records: DataFrame, lake: str) -> None:
         full = read_parquet(spark, f"{lake}/state", VERSION_STATE_SCHEMA)
         touched_state = full.where(partition_filter(touched, ["ingest_date"]))
         day_hours = touched_state.groupBy("ingest_date", "hour").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        write_parquet(day_hours.checkpoint(), f"{lake}/hours", partition_by=("ingest_date",), overwrite="dynamic")
+        write_parquet(day_hours, f"{lake}/hours", partition_by=("ingest_date",), overwrite="dynamic")
         hours = read_parquet(spark, f"{lake}/hours", HOURS_SCHEMA)
         affected = touched_state.select("id").distinct()
         versions = versions_from_state(full.join(affected, "id", "left_semi"), hours)
@@ -271,7 +274,7 @@ def daily_counts_with_lateness_stream(records: DataFrame, lake: str) -> None:
         allc = read_parquet(spark, f"{lake}/counts", LATE_COUNT_SCHEMA)
         watermark = allc.agg(F.max("max_fetch_us")).first()[0]
         closed = allc.where(_close_us() <= F.lit(watermark))
-        write_parquet(closed.checkpoint(), f"{lake}/closed", partition_by=("ingest_date",), overwrite="dynamic")
+        write_parquet(closed, f"{lake}/closed", partition_by=("ingest_date",), overwrite="dynamic")
 
     run_until_caught_up(counts, process, f"{lake}/_checkpoint")
 
@@ -334,7 +337,7 @@ def failed_task_alerts_stream(runs: DataFrame, lake: str) -> None:
         if not touched:
             return
         day_tasks = read_parquet(spark, f"{lake}/tasks", TASK_STATE_SCHEMA).where(partition_filter(touched, ["run_date"]))
-        alerts = alerts_from_tasks(day_tasks).checkpoint()
+        alerts = alerts_from_tasks(day_tasks)
         write_parquet(alerts.select(*ALERT_SCHEMA.fieldNames()), f"{lake}/alerts", partition_by=("run_date",),
                       overwrite="dynamic")
 
