@@ -127,7 +127,8 @@ def fuzzy_name_matches(spark: SparkSession, root: str) -> DataFrame:
     a deletion key (the match key or the match key with one character
     removed); two keys within one edit always share one, so this blocking
     finds every such pair without comparing all names of an area. Output:
-    area, the two normalised names, their ids and the edit distance."""
+    area, the two normalised names, how many ids carry each (join back on
+    the name to list them) and the edit distance."""
     snap = _latest(spark, root).where(F.col("id").isNotNull() & F.col("name").isNotNull())
     ent = snap.select(
         clean_country("country").alias("country"), clean_state("state").alias("state"),
@@ -135,7 +136,7 @@ def fuzzy_name_matches(spark: SparkSession, root: str) -> DataFrame:
         normalise_name("name").alias("name_key"), _match_key(F.col("name")).alias("match_key"), "id",
     ).where(F.col("match_key") != "")
     area = ["country", "state", "city"]
-    names = ent.groupBy(*area, "name_key", "match_key").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    names = ent.groupBy(*area, "name_key", "match_key").agg(F.countDistinct("id").alias("ids"))
     dels = F.transform(
         F.sequence(F.lit(1), F.length("match_key")),
         lambda i: F.concat(F.substring("match_key", 1, i - 1), F.substring(F.col("match_key"), i + 1, 1 << 20)),
