@@ -41,3 +41,20 @@ def test_no_python_evaluation(spark, root01, job):
 def test_aggregates_are_partial_before_the_shuffle(spark, root01):
     plan = _plan(archive.count_rows_per_day(spark, root01))
     assert "partial_count" in plan
+
+
+def test_curated_table_prunes_partitions(spark, root001):
+    from pyspark.sql import functions as F
+
+    from kegline.plans.silver import publish_curated
+    from kegline.schema import DIRECTORY_SCHEMA
+    from kegline.sources import tables
+    from kegline.sources.lake import new_run_dir, read_parquet
+    from kegline.sources.snapshots import latest_snapshot
+
+    uri = new_run_dir(spark, "plan_prune") + "/silver"
+    publish_curated(latest_snapshot(tables.brewery_records(spark, root001)), uri).count()
+    one = read_parquet(spark, uri, DIRECTORY_SCHEMA).where(F.col("country") == "United States")
+    plan = _plan(one.groupBy("state").count())
+    assert "PartitionFilters: [isnotnull(country" in plan and "United States" in plan
+    assert "ReadSchema: struct<>" in plan or "ReadSchema: struct<" in plan
