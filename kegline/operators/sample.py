@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kegline.operators.joins import join_small
+
 _BITS = 10
 
 
@@ -68,7 +70,10 @@ def stratified_sample(
     cut1 = cut1.join(sizes.select(*[F.col(k).alias(k + "_") for k in keys], "_n"),
                      [cut1[k].eqNullSafe(F.col(k + "_")) for k in keys]).select(*keys, "_b1_cut", "_b1_need", "_n")
 
-    k1 = keyed.join(cut1, on(keyed, cut1)).select(
+    # The cut tables hold one row per stratum: cached and broadcast after a
+    # size check, so the snapshot is never shuffled by a (skewed) stratum.
+    cut1 = cut1.persist()
+    k1 = join_small(keyed, cut1, on(keyed, cut1)).select(
         *[keyed[c] for c in cols], "_h", "_b1", "_b2", "_b1_cut", "_b1_need", "_n"
     )
     # Level 2: inside the boundary bucket, buckets of the next key bits.
@@ -76,7 +81,8 @@ def stratified_sample(
     c2 = inner.groupBy(*renamed, "_b2", "_b1_need").agg(F.count(F.lit(1)).alias("n"))
     cut2 = _boundary(c2, keys, "_b2", "_b1_need")
 
-    k2 = k1.join(cut2, on(k1, cut2), "left").select(
+    cut2 = cut2.persist()
+    k2 = join_small(k1, cut2, on(k1, cut2), "left").select(
         *[k1[c] for c in cols], "_h", "_b1", "_b2", "_b1_cut", "_n", "_b2_cut", "_b2_need"
     )
     below = (F.col("_b1") < F.col("_b1_cut")) | (
