@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kegline.operators.joins import join_small
+
 
 def _majority(labelled: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
     counts = labelled.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_n"))
@@ -31,8 +33,8 @@ def predict_by_group_majority(df: DataFrame, label: str, levels: Sequence[Sequen
     picks: list[Column] = []
     for i, keys in enumerate(levels):
         name = f"_p{i}"
-        model = _majority(labelled, keys, label, name)
-        result = result.join(model, [result[k].eqNullSafe(model[k]) for k in keys], "left").drop(
+        model = _majority(labelled, keys, label, name).persist()
+        result = join_small(result, model, [result[k].eqNullSafe(model[k]) for k in keys], "left").drop(
             *[model[k] for k in keys]
         )
         picks.append(F.col(name))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kegline.operators.joins import join_small
+
 # Rank accuracy of the bracketing sketch: it places values within n / ACCURACY
 # ranks of the requested one.
 ACCURACY = 10_000
@@ -35,15 +37,17 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         {"_k1": F.floor((F.col("_n") + 1) / 2).cast("long"), "_k2": (F.floor(F.col("_n") / 2) + 1).cast("long")}
     )
     alias = {k: f"_g{i}" for i, k in enumerate(keys)}
-    s = sketch.select(*[F.col(k).alias(alias[k]) for k in keys], "_n", "_lo", "_hi", "_k1", "_k2")
+    # Per-group tables (one row per group) are cached and broadcast after a
+    # size check, so rows are never shuffled by a hot group to meet them.
+    s = sketch.select(*[F.col(k).alias(alias[k]) for k in keys], "_n", "_lo", "_hi", "_k1", "_k2").persist()
     on = [vals[k].eqNullSafe(s[alias[k]]) for k in keys]
-    joined = vals.join(s, on).select(*[vals[k] for k in keys], "_v", "_lo", "_hi", "_k1", "_k2")
+    joined = join_small(vals, s, on).select(*[vals[k] for k in keys], "_v", "_lo", "_hi", "_k1", "_k2")
     counts = joined.groupBy(*keys).agg(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
     )
-    c = counts.select(*[F.col(k).alias(alias[k]) for k in keys], "_below", "_upto")
-    j2 = joined.join(c, [joined[k].eqNullSafe(c[alias[k]]) for k in keys]).select(
+    c = counts.select(*[F.col(k).alias(alias[k]) for k in keys], "_below", "_upto").persist()
+    j2 = join_small(joined, c, [joined[k].eqNullSafe(c[alias[k]]) for k in keys]).select(
         *[joined[k] for k in keys], "_v", "_lo", "_hi", "_k1", "_k2", "_below", "_upto"
     )
     bracket_ok = (F.col("_below") < F.col("_k1")) & (F.col("_upto") >= F.col("_k2"))
