@@ -12,19 +12,19 @@ which cuts the lineage and keeps recomputation after an executor loss short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kegline.sources.lake import work_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` (id, key): ids sharing a key are linked. Returns (id, label)
     where label is the smallest id of the id's component (binary order)."""
     work_root(edges.sparkSession)
     edges = edges.select("id", "key").distinct().checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_rounds):
+    while True:
         per_key = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         proposed = edges.join(per_key, "key").groupBy("id").agg(F.min("kl").alias("nl"))
         stepped = labels.join(proposed, "id", "left").select(
@@ -43,4 +43,45 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.drop("_ch")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def _shuffled(column: str, seed: int) -> Column:
+    """The id with a hash in front, so that comparing gives a pseudo-random order."""
+    return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("id"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Connected components of direct links.
+
+    ``links`` (a, b): each row links two ids; repeats, either direction and
+    self-links are fine, rows with a NULL are ignored. Returns (id, component)
+    for every id with a link to another id; component is the smallest id of
+    its component.
+
+    Each round maps every id to the first id of its neighbourhood in a
+    pseudo-random order and contracts the links accordingly, which shrinks
+    long chains and stars alike by a constant factor. A hub's neighbours are
+    reduced by partial aggregation. Rounds end when no link is left, and each
+    is checkpointed."""
+    work_root(links.sparkSession)
+    links = links.where("a != b").select("a", "b").distinct()
+    parents: list[DataFrame] = []
+    while True:
+        links = links.checkpoint()
+        if parents and links.isEmpty():
+            break
+        ways = links.union(links.select("b", "a"))
+        first = ways.groupBy(F.col("a").alias("id")).agg(F.min(_shuffled("b", len(parents))).alias("near"))
+        parent = first.select("id", F.least("near", _shuffled("id", len(parents)))["id"].alias("to")).checkpoint()
+        parents.append(parent)
+        ends = [parent.select(F.col("id").alias(c), F.col("to").alias(f"{c}_to")) for c in ("a", "b")]
+        links = (
+            links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
+            .where("a != b").distinct()
+        )
+    roots = parents[0]
+    for parent in parents[1:]:
+        step = parent.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        roots = roots.join(step, "to", "left").select("id", F.coalesce("next", "to").alias("to"))
+    smallest = roots.groupBy("to").agg(F.min("id").alias("component"))
+    return roots.join(smallest, "to").select("id", "component").checkpoint()
