@@ -12,10 +12,12 @@ which cuts the lineage and keeps recomputation after an executor loss short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kegline.sources.lake import work_root
+from kegline.sources.lake import stored, work_root
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,30 +60,30 @@ def linked_components(links: DataFrame) -> DataFrame:
     for every id with a link to another id; component is the smallest id of
     its component.
 
-    Each round maps every id to the first id of its neighbourhood in a
-    pseudo-random order and contracts the links accordingly, which shrinks
-    long chains and stars alike by a constant factor. A hub's neighbours are
-    reduced by partial aggregation. Rounds end when no link is left, and each
-    is checkpointed."""
-    work_root(links.sparkSession)
-    links = links.where("a != b").select("a", "b").distinct()
+    Each round points every id to the first id of its neighbourhood in a
+    pseudo-random order, follows the pointers a few steps and contracts the
+    links accordingly, which shrinks long chains and stars alike by a constant
+    factor. A hub's neighbours are reduced by partial aggregation. Rounds end
+    when no link is left; each is stored, which cuts the lineage."""
+    links = stored(links.where("a != b").select("a", "b").distinct(), "components")
     parents: list[DataFrame] = []
-    while True:
-        links = links.checkpoint()
-        if parents and links.isEmpty():
-            break
+    while not links.isEmpty():
         ways = links.union(links.select("b", "a"))
-        first = ways.groupBy(F.col("a").alias("id")).agg(F.min(_shuffled("b", len(parents))).alias("near"))
-        parent = first.select("id", F.least("near", _shuffled("id", len(parents)))["id"].alias("to")).checkpoint()
+        near = ways.groupBy(F.col("a").alias("id")).agg(F.min(_shuffled("b", len(parents))).alias("near"))
+        parent = stored(near.select("id", F.least("near", _shuffled("id", len(parents)))["id"].alias("to")), "components")
+        parent = stored(_follow(_follow(parent, parent), parent), "components")
         parents.append(parent)
         ends = [parent.select(F.col("id").alias(c), F.col("to").alias(f"{c}_to")) for c in ("a", "b")]
-        links = (
-            links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
-            .where("a != b").distinct()
-        )
-    roots = parents[0]
-    for parent in parents[1:]:
-        step = parent.select(F.col("id").alias("to"), F.col("to").alias("next"))
-        roots = roots.join(step, "to", "left").select("id", F.coalesce("next", "to").alias("to"))
+        links = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
+        links = stored(links.where("a != b").distinct(), "components")
+    if not parents:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    roots = stored(reduce(_follow, parents), "components")
     smallest = roots.groupBy("to").agg(F.min("id").alias("component"))
-    return roots.join(smallest, "to").select("id", "component").checkpoint()
+    return stored(roots.join(smallest, "to").select("id", "component"), "components")
+
+
+def _follow(pointers: DataFrame, parent: DataFrame) -> DataFrame:
+    """Each pointer (id, to) moved on to where ``parent`` points from there."""
+    step = parent.select(F.col("id").alias("to"), F.col("to").alias("next"))
+    return pointers.join(step, "to", "left").select("id", F.coalesce("next", "to").alias("to"))

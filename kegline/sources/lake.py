@@ -45,6 +45,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/kegline/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a run folder of ``job`` and read back: later steps start
+    from the files, which outlive lost executors, and plan with their true size."""
+    uri = new_run_dir(df.sparkSession, job)
+    df.write.parquet(uri)
+    return df.sparkSession.read.schema(df.schema).parquet(uri)
+
+
 # Smallest shuffle partition adaptive execution may coalesce to while a
 # partitioned table is written. Partitioned writes pay a fixed cost per file,
 # so small inputs should still spread their partition folders over several
