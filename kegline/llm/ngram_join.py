@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from kegline.llm.shingles import mix, shingle_sets
 from kegline.operators.graph import linked_components
 from kegline.operators.joins import join_small
-from kegline.sources.lake import new_run_dir
+from kegline.sources.lake import stored
 
+JOB = "near-duplicates"
 SKETCH_WORDS = 8  # 64-bit words of the parity sketch of each set
 OVERLAP_FRAGMENTS = 4  # coarse fragments in which overlaps are counted
 HUB_KEYS = 6  # keys by which near copies are first linked to one member
@@ -160,7 +161,8 @@ def _linked(pairs: DataFrame, features: DataFrame, texts: DataFrame, words: int,
     counted in each fragment of the shingle order and summed per pair."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     members = join_small(features.select("node", "doc_id", "n_shingles"), ends, "node", "left_semi", BROADCAST_ROWS)
-    chosen = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
+    chosen = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    chosen = stored(chosen, JOB)
     wanted = join_small(texts, chosen.select("doc_id", "node"), "doc_id", "inner", BROADCAST_ROWS)
     pieces = wanted.select("node", "text").mapInArrow(_fragments(words), "node long, fragment int, held array<long>")
     pieces = pieces.dropDuplicates(["node", "fragment"])
@@ -187,11 +189,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with a NULL doc_id link like others but are never a component's id; a group
     of only such rows has a NULL component_id. Rows that repeat a doc_id are
     returned as often as they come."""
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stored = f"{new_run_dir(spark, 'near-duplicates')}/features"
-    texts.mapInArrow(_features(words, percent), _FEATURES).write.parquet(stored)
-    features = spark.read.parquet(stored)
+    features = stored(texts.mapInArrow(_features(words, percent), _FEATURES), JOB)
     sketched = ["node", "n_shingles", *(f"s{i}" for i in range(SKETCH_WORDS))]
 
     # First link each document to one other member of its fragments' groups.
@@ -200,21 +199,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     hubs = hubs.where("hub.node != other").select("key", "hub.*")
     stars = (
         few.alias("x").join(hubs.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
-        .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct().checkpoint()
+        .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct()
     )
-    links = _linked(stars, features, texts, words, percent).checkpoint()
+    links = stored(_linked(stored(stars, JOB), features, texts, words, percent), JOB)
     grouped = linked_components(links).withColumnRenamed("id", "node")
 
     # Then join the keys that still occur in more than one component.
     placed = join_small(features, grouped, "node", "left", BROADCAST_ROWS).withColumn("component", F.coalesce("component", "node"))
     keyed = placed.select("component", *sketched, F.explode("keys").alias("key"))
-    open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key").checkpoint()
-    rest = join_small(keyed, open_keys, "key", "left_semi", BROADCAST_ROWS).distinct().checkpoint()
+    open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    rest = stored(join_small(keyed, stored(open_keys, JOB), "key", "left_semi", BROADCAST_ROWS).distinct(), JOB)
     found = (
         rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().checkpoint()
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
-    links = links.union(_linked(found, features, texts, words, percent))
+    links = links.union(_linked(stored(found, JOB), features, texts, words, percent))
     grouped = linked_components(links).withColumnRenamed("id", "node")
 
     sets = features.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
