@@ -12,8 +12,10 @@ which cuts the lineage and keeps recomputation after an executor loss short.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+ONE_TASK_LINKS = 100_000  # of two ids each: a few MB
+
+
 def _shuffled(column: str, seed: int) -> Column:
     """The id with a hash in front, so that comparing gives a pseudo-random order."""
     return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("id"))
 
 
-def linked_components(links: DataFrame) -> DataFrame:
+def _roots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pointers from each id of one task's links to its component's first id."""
+    parent: dict = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    yield pd.DataFrame({"id": list(parent), "to": [root(x) for x in parent]})
+
+
+def linked_components(links: DataFrame, one_task: int = ONE_TASK_LINKS) -> DataFrame:
     """Connected components of direct links.
 
     ``links`` (a, b): each row links two ids; repeats, either direction and
@@ -63,11 +85,12 @@ def linked_components(links: DataFrame) -> DataFrame:
     Each round points every id to the first id of its neighbourhood in a
     pseudo-random order, follows the pointers a few steps and contracts the
     links accordingly, which shrinks long chains and stars alike by a constant
-    factor. A hub's neighbours are reduced by partial aggregation. Rounds end
-    when no link is left; each is stored, which cuts the lineage."""
+    factor. A hub's neighbours are reduced by partial aggregation, and each round
+    is stored, which cuts the lineage. Once at most ``one_task`` links are left,
+    a single task ends the search."""
     links = stored(links.where("a != b").select("a", "b").distinct(), "components")
     parents: list[DataFrame] = []
-    while not links.isEmpty():
+    while links.limit(one_task + 1).count() > one_task:
         ways = links.union(links.select("b", "a"))
         near = ways.groupBy(F.col("a").alias("id")).agg(F.min(_shuffled("b", len(parents))).alias("near"))
         parent = stored(near.select("id", F.least("near", _shuffled("id", len(parents)))["id"].alias("to")), "components")
@@ -76,8 +99,8 @@ def linked_components(links: DataFrame) -> DataFrame:
         ends = [parent.select(F.col("id").alias(c), F.col("to").alias(f"{c}_to")) for c in ("a", "b")]
         links = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
         links = stored(links.where("a != b").distinct(), "components")
-    if not parents:
-        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    ids = links.schema["a"].dataType.simpleString()
+    parents.append(stored(links.repartition(1).mapInPandas(_roots, f"id {ids}, to {ids}"), "components"))
     roots = stored(reduce(_follow, parents), "components")
     smallest = roots.groupBy("to").agg(F.min("id").alias("component"))
     return stored(roots.join(smallest, "to").select("id", "component"), "components")
