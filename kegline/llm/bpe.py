@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from kegline.llm.splitting import beyond_latin, splitter
 from kegline.llm.token_counts import text_groups
 
-REMEMBERED = 1 << 19  # words and token pairs that a worker remembers; then it starts afresh
+REMEMBERED = 1 << 20  # words and token pairs that a worker remembers; then it starts afresh
 REMEMBERED_CHARS = 64
 MERGED_AT_ONCE = 256  # words; the library slows down on long texts
 
@@ -176,7 +176,8 @@ class TextCodec:
                 continue
             found = self.tokenizer.encode(text, add_special_tokens=False)
             ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group))).tolist()
-            out += [found.ids[a:b] for a, b in zip([0, *ends], ends)]
+            ids = found.ids  # makes a new list each time
+            out += [ids[a:b] for a, b in zip([0, *ends], ends)]
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:

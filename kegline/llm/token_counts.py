@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from kegline.llm.splitting import splitter
 
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 19  # pieces whose merged length a worker remembers; then it starts afresh
+REMEMBERED = 1 << 20  # pieces whose merged length a worker remembers; then it starts afresh
 REMEMBERED_CHARS = 64  # longer ones are merged whenever they come
 
 
