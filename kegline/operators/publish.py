@@ -24,7 +24,8 @@ def fingerprint(df: DataFrame) -> DataFrame:
     """One row (rows, h1, h2): the row count and two order-independent sums
     of row hashes. Equal multisets give equal fingerprints; the sums are
     exact decimals, so they never overflow."""
-    cols = [F.col(c) for c in df.columns]
+    # Hashes skip NULLs, so each value comes with a flag that tells where one is.
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")).alias("h1"),

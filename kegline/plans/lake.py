@@ -79,7 +79,7 @@ def layer_storage_usage(spark: SparkSession, root: str) -> DataFrame:
         F.get(seg, 1).alias("layer"),
         "size_bytes",
         "modified_at",
-        ((F.col("size_bytes") > 0) & ~_hidden(F.slice(seg, 2, 1 << 20))).alias("_data"),
+        ((F.col("size_bytes") > 0) & ~_hidden(F.slice(seg, 2, F.size(seg)))).alias("_data"),
     )
     return keyed.groupBy("bucket", "layer").agg(
         F.count(F.lit(1)).alias("objects"),

@@ -102,12 +102,17 @@ NAME_SUFFIX_WORDS = (
 )
 
 
+# Accented lower-case Latin letters by their base letter.
+ACCENTED = {
+    "a": "àáâãäåāăą", "c": "çćč", "d": "ď", "e": "èéêëēėęě", "i": "ìíîïīį", "l": "ł", "n": "ñńň",
+    "o": "òóôõöøōő", "r": "ŕř", "s": "śšş", "t": "ť", "u": "ùúûüūůűų", "y": "ýÿ", "z": "źżž",
+}
+
+
 def fold_accents(c):
     """Remove diacritics: NFD-style decomposition is not built in, so common
     accented Latin letters are mapped to their base letters."""
-    accented = "àáâãäåāăąçćčďèéêëēėęěìíîïīįłñńňòóôõöøōőŕřśšşťùúûüūůűųýÿźżž"
-    plain = "aaaaaaaaacccdeeeeeeeeiiiiiilnnnooooooooorrssstuuuuuuuuyyzzz"
-    return F.translate(c, accented, plain)
+    return F.translate(c, "".join(ACCENTED.values()), "".join(k * len(v) for k, v in ACCENTED.items()))
 
 
 def _match_key(name_col):
@@ -139,7 +144,7 @@ def fuzzy_name_matches(spark: SparkSession, root: str) -> DataFrame:
     names = ent.groupBy(*area, "name_key", "match_key").agg(F.countDistinct("id").alias("ids"))
     dels = F.transform(
         F.sequence(F.lit(1), F.length("match_key")),
-        lambda i: F.concat(F.substring("match_key", 1, i - 1), F.substring(F.col("match_key"), i + 1, 1 << 20)),
+        lambda i: F.concat(F.substring("match_key", 1, i - 1), F.substring(F.col("match_key"), i + 1, F.length("match_key"))),
     )
     keyed = names.select(*area, "name_key", "match_key", "ids",
                          F.explode(F.array_union(F.array("match_key"), dels)).alias("dk"))

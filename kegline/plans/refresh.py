@@ -61,5 +61,5 @@ def refresh_from_feed(
         publish_curated(snapshot, f"{root}/silver/breweries_per_location")
     silver = read_parquet(spark, f"{primary}/silver/breweries_per_location", DIRECTORY_SCHEMA)
     write_mirrored(aggregate_curated(silver), [f"{r}/gold/breweries_per_type_location" for r in lake_roots],
-                   lambda df, uri: write_parquet(df.coalesce(1), uri))
+                   lambda df, uri: write_parquet(df, uri))
     return read_parquet(spark, f"{primary}/gold/breweries_per_type_location", GOLD_SCHEMA)

@@ -107,7 +107,7 @@ def silver_to_gold(spark: SparkSession, root: str, run_date: _dt.date | str | No
     publish_curated(snapshot_of_day(records, day), f"{run}/silver/breweries_per_location")
     silver = read_parquet(spark, f"{run}/silver/breweries_per_location", DIRECTORY_SCHEMA)
     targets = [f"{run}/primary/gold/breweries_per_type_location", f"{run}/mirror/gold/breweries_per_type_location"]
-    write_mirrored(aggregate_curated(silver), targets, lambda df, uri: write_parquet(df.coalesce(1), uri))
+    write_mirrored(aggregate_curated(silver), targets, lambda df, uri: write_parquet(df, uri))
     return read_parquet(spark, targets[0], GOLD_SCHEMA)
 
 
@@ -131,7 +131,7 @@ def publish_mirrored(spark: SparkSession, root: str) -> DataFrame:
                    lambda df, uri: write_parquet(df, uri, partition_by=LOCATION_KEYS))
     silver = read_parquet(spark, f"{roots['primary']}/silver", DIRECTORY_SCHEMA)
     write_mirrored(aggregate_curated(silver), [f"{r}/gold" for r in roots.values()],
-                   lambda df, uri: write_parquet(df.coalesce(1), uri))
+                   lambda df, uri: write_parquet(df, uri))
     prints = []
     for name, r in roots.items():
         for dataset, path, schema in (("curated", "silver", DIRECTORY_SCHEMA), ("aggregate", "gold", GOLD_SCHEMA)):

@@ -112,7 +112,6 @@ def scan_paginated(
     per_page: int = 200,
     wave_pages: int = 16,
     parallelism: int = 4,
-    max_pages: int = 1_000_000,
     store: str | None = None,
 ) -> DataFrame:
     """Read a paged feed up to its first empty page and return its records
@@ -123,14 +122,14 @@ def scan_paginated(
     store = store or new_run_dir(spark, "paged_feed")
     first = 1
     end = None
-    while end is None and first <= max_pages:
-        n = min(wave_pages, max_pages - first + 1)
+    waves = []
+    while end is None:
         wave = (
             spark.read.format("paged_feed")
             .option("url_template", url_template)
             .option("per_page", per_page)
             .option("first_page", first)
-            .option("pages", n)
+            .option("pages", wave_pages)
             .option("parallelism", parallelism)
             .load()
         )
@@ -144,10 +143,9 @@ def scan_paginated(
         if marks["bad"] is not None and (marks["end"] is None or marks["bad"] < marks["end"]):
             raise FeedScanError(marks["bad"])
         end = marks["end"]
-        first += n
-    if end is None:
-        raise FeedScanError(first)
-    pages = spark.read.schema(PAGE_SCHEMA).parquet(f"{store}/wave=*").where(F.col("page") < end)
+        first += wave_pages
+        waves.append(uri)
+    pages = spark.read.schema(PAGE_SCHEMA).parquet(*waves).where(F.col("page") < end)
     exploded = pages.select("page", F.posexplode(json_array("body")).alias("pos", "element"))
     return exploded.select(
         "page",

@@ -6,18 +6,15 @@ from tests.conftest import assert_same_rows
 
 def test_golden_aggregate(spark):
     rows = [
-        ("1", "Brazil", "Acre", "micro"),
-        ("2", "Brazil", "Acre", "micro"),
-        ("3", "Brazil", "Pernambuco", "brewpub"),
-        ("4", "Canada", "Ontario", "regional"),
+        ("a", "Ireland", None, "nano"), ("a", "Ireland", None, "nano"), ("b", "Ireland", None, ""),
+        ("c", "ireland", "Cork", "nano"), (None, None, "Cork", "Nano"), ("d", None, "Cork", "nano"),
     ]
     df = spark.createDataFrame(rows, "id string, country string, state string, brewery_type string")
-    got = sorted(tuple(r) for r in gold_counts(df).collect())
-    assert got == [
-        ("Brazil", "Acre", "micro", 2),
-        ("Brazil", "Pernambuco", "brewpub", 1),
-        ("Canada", "Ontario", "regional", 1),
-    ]
+    got = {tuple(r) for r in gold_counts(df).collect()}
+    assert got == {
+        ("Ireland", None, "nano", 2), ("Ireland", None, "", 1), ("ireland", "Cork", "nano", 1),
+        (None, "Cork", "Nano", 1), (None, "Cork", "nano", 1),
+    }
     assert dict(gold_counts(df).dtypes)["brewery_count"] == "bigint"
 
 
