@@ -3,7 +3,7 @@ type imputation and fuzzy name matches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.functions.geo import plain_decimal_to_double, valid_coordinate_pair
@@ -121,40 +121,68 @@ def _match_key(name_col):
     return F.array_join(words, " ")
 
 
-def fuzzy_name_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of different names within the same area (cleaned country and
-    state, lower-cased city) whose match keys (accents folded, generic words
-    dropped) are equal or one edit apart (an insertion, deletion or
-    substitution).
-
-    Identical name keys are first collapsed into one entity per area (with
-    its ids), so repeated names never multiply into pairs. Candidates share
-    a deletion key (the match key or the match key with one character
-    removed); two keys within one edit always share one, so this blocking
-    finds every such pair without comparing all names of an area. Output:
-    area, the two normalised names, how many ids carry each (join back on
-    the name to list them) and the edit distance."""
-    snap = _latest(spark, root).where(F.col("id").isNotNull() & F.col("name").isNotNull())
-    ent = snap.select(
+EDITS = 2
+
+
+def _piece(text: Column, length: Column, number: int, shift: int = 0) -> Column:
+    """A key of one of the ``EDITS + 1`` even pieces that a text of ``length``
+    has, cut out of ``text`` ``shift`` characters further on; NULL beyond its ends."""
+    start, end = (F.floor(length * k / (EDITS + 1)).cast("int") for k in (number, number + 1))
+    cut = F.substring(text, start + shift + 1, end - start)
+    inside = (length > 0) & (start + shift >= 0) & (end + shift <= F.length(text))
+    return F.when(inside, F.xxhash64(F.lit(number), length, cut))
+
+
+def match_names(records: DataFrame) -> DataFrame:
+    """Directory records whose names differ slightly within one area (cleaned
+    country and state, lower-cased city).
+
+    Names match if they differ but their match keys (accents folded, generic
+    words dropped) are at most two insertions, deletions or substitutions
+    apart. If a key is cut into three pieces, two edits leave one of them
+    whole, at most two characters from its place; keys are compared only where
+    they share such a piece, which finds every match with a bounded number of
+    pieces for names of any length.
+
+    Returns one row per id and matching name: the area, id, its normalised name,
+    match_name, distance, and match_id and match_ids, the smallest id with that
+    name in the area and how many ids have it (each of them has its own rows).
+    Records without an id or a name are ignored."""
+    area = ["country", "state", "city"]
+    entries = records.where(F.col("id").isNotNull() & F.col("name").isNotNull()).select(
         clean_country("country").alias("country"), clean_state("state").alias("state"),
         F.lower(F.trim(F.coalesce("city", F.lit("")))).alias("city"),
-        normalise_name("name").alias("name_key"), _match_key(F.col("name")).alias("match_key"), "id",
-    ).where(F.col("match_key") != "")
-    area = ["country", "state", "city"]
-    names = ent.groupBy(*area, "name_key", "match_key").agg(F.countDistinct("id").alias("ids"))
-    dels = F.transform(
-        F.sequence(F.lit(1), F.length("match_key")),
-        lambda i: F.concat(F.substring("match_key", 1, i - 1), F.substring(F.col("match_key"), i + 1, F.length("match_key"))),
-    )
-    keyed = names.select(*area, "name_key", "match_key", "ids",
-                         F.explode(F.array_union(F.array("match_key"), dels)).alias("dk"))
-    a = keyed.select(*area, "dk", F.col("name_key").alias("name_a"), F.col("match_key").alias("mk_a"),
-                     F.col("ids").alias("ids_a"))
-    b = keyed.select(*area, "dk", F.col("name_key").alias("name_b"), F.col("match_key").alias("mk_b"),
-                     F.col("ids").alias("ids_b"))
-    cand = a.join(b, [*area, "dk"]).where(F.col("name_a") < F.col("name_b"))
-    cand = cand.dropDuplicates([*area, "name_a", "name_b"])
-    dist = F.levenshtein("mk_a", "mk_b")
-    return cand.select(*area, "name_a", "name_b", "ids_a", "ids_b", dist.alias("distance")).where(
-        F.col("distance") <= 1
+        normalise_name("name").alias("name"), _match_key(F.col("name")).alias("key"), "id",
+    ).where(F.col("key") != "").distinct()
+    names = entries.groupBy(*area, "name", "key").agg(F.min("id").alias("match_id"), F.count("*").alias("match_ids"))
+
+    key, size = F.col("key"), F.length("key")
+    own = [_piece(key, size, k) for k in range(EDITS + 1)]
+    others = [
+        _piece(key, size - less, k, shift)
+        for less in range(EDITS + 1) for k in range(EDITS + 1) for shift in range(-EDITS, EDITS + 1)
+    ]
+
+    def cut(pieces: list[Column], side: str) -> DataFrame:
+        shared = F.explode(F.array_distinct(F.array_compact(F.array(*pieces)))).alias("piece")
+        return names.select(*area, F.col("name").alias(f"name_{side}"), F.col("key").alias(f"key_{side}"), shared)
+
+    distance = F.levenshtein("key_a", "key_b", EDITS)  # -1 beyond
+    once = (F.length("key_a") < F.length("key_b")) | (F.col("name_a") < F.col("name_b"))
+    pairs = cut(own, "a").join(cut(others, "b"), [*area, "piece"]).where(
+        (F.col("name_a") != F.col("name_b")) & once & (distance >= 0)
+    ).select(*area, "name_a", "name_b", distance.alias("distance")).distinct()
+    ways = F.inline(F.array(*(
+        F.struct(F.col(x).alias("name"), F.col(y).alias("match_name")) for x, y in (("name_a", "name_b"), ("name_b", "name_a"))
+    )))
+    matches = pairs.select(*area, "distance", ways)
+    matched = names.select(*area, F.col("name").alias("match_name"), "match_id", "match_ids")
+    return entries.drop("key").join(matches, [*area, "name"]).join(matched, [*area, "match_name"]).select(
+        *area, "id", "name", "match_name", "distance", "match_id", "match_ids"
     )
+
+
+def fuzzy_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Breweries of the latest snapshot whose names differ slightly from
+    others' in the same area."""
+    return match_names(_latest(spark, root))

@@ -96,15 +96,23 @@ def test_impute_type_quality(spark, sf):
     assert Counter(r["code"] for r in rows) == exp_codes
 
 
-def test_fuzzy_matches_small(spark):
-    # made-up directory rows: typo, accent, suffix variants and an unrelated name
-    from kegline.plans.matching import _match_key
-
-    df = spark.createDataFrame(
-        [("Hoppy Hollow Brewing Co",), ("Hopy Hollow Brewery",), ("Höppy Hollow",), ("Granite Peak",)], "name string"
-    )
-    keys = [r[0] for r in df.select(_match_key(F.col("name"))).collect()]
-    assert keys == ["hoppy hollow", "hopy hollow", "hoppy hollow", "granite peak"]
+def test_names_match_within_two_edits(spark):
+    # made-up directory rows
+    rows = [
+        ("1", "Hoppy Hollow Brewing Co", "Austin"), ("2", "Hopy Holow Brewery", "austin "), ("3", "H\u00f6ppy Hollow", "Austin"),
+        ("4", "Hoppy Hollow Brewing Co", "Austin"), ("5", "Hoppy Hollow", "Dallas"), ("6", "Granite Peak", "Austin"),
+        ("7", "\u00d9nique \u0179ubr", "Austin"), ("8", "Unique Zubr", "Austin"), ("9", "Hppy Hllw", "Austin"),
+        (None, "Hoppy Hollow", "Austin"), ("10", None, "Austin"),
+    ]
+    records = spark.createDataFrame(rows, "id string, name string, city string").selectExpr("*", "'US' country", "'Texas' state")
+    got = {(r["id"], r["match_name"], r["distance"], r["match_id"], r["match_ids"]) for r in matching.match_names(records).collect()}
+    plain, typo, accent, short = "hoppy hollow brewing co", "hopy holow brewery", "h\u00f6ppy hollow", "hppy hllw"
+    assert got == {
+        ("1", typo, 2, "2", 1), ("1", accent, 0, "3", 1), ("4", typo, 2, "2", 1), ("4", accent, 0, "3", 1),
+        ("2", plain, 2, "1", 2), ("2", accent, 2, "3", 1), ("3", plain, 0, "1", 2), ("3", typo, 2, "2", 1),
+        ("7", "unique zubr", 0, "8", 1), ("8", "\u00f9nique \u017aubr", 0, "7", 1),
+    }
+    assert short not in {name for _, name, *_ in got}
 
 
 def _lev(a, b):
@@ -140,7 +148,6 @@ def test_fuzzy_pairs_match_brute_force(spark, sf):
         for i in range(len(items)):
             for j in range(i + 1, len(items)):
                 (na, ma), (nb, mb) = items[i], items[j]
-                if na != nb and _lev(ma, mb) <= 1:
+                if na != nb and _lev(ma, mb) <= 2:
                     expected.add(area + (min(na, nb), max(na, nb)))
-    assert {(r["country"], r["state"], r["city"], r["name_a"], r["name_b"]) for r in got} == expected
-    assert all(r["distance"] <= 1 for r in got)
+    assert {(r["country"], r["state"], r["city"], *sorted((r["name"], r["match_name"]))) for r in got} == expected
