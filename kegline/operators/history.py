@@ -111,19 +111,24 @@ def build_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def last_merged_day(history: DataFrame) -> _dt.date | None:
-    row = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()
-    return row[0] if row else None
+def history_before(history: DataFrame, day: _dt.date) -> DataFrame:
+    """The history as it was before ``day`` was merged: versions that began
+    since are gone, and those that ended since are open again."""
+    ended = F.coalesce(F.col("valid_to") < F.lit(day), F.lit(False))
+    return history.where(F.col("valid_from") < F.lit(day)).withColumns(
+        {"valid_to": F.when(ended, F.col("valid_to")), "is_current": ~ended}
+    )
 
 
 def merge_history_day(history: DataFrame, versions: DataFrame, day: _dt.date) -> DataFrame:
     """Merge one snapshot day's versions into a history table: unchanged ids
     keep their open version, changed ids close it and open a new one, absent
-    ids are closed and new or returning ids open a version. A day not after
-    the last merged day leaves the history unchanged."""
-    last = last_merged_day(history)
-    if last is not None and day <= last:
-        return history
+    ids are closed and new or returning ids open a version.
+
+    What ``day`` or later days had changed is taken back first, so merging a
+    day again changes nothing, and a corrected day replaces its old rows. Days
+    after it then have to be merged again, in order."""
+    history = history_before(history, day)
     cols = history.columns
     new = versions.where(F.col("ingest_date") == F.lit(day)).drop("ingest_date")
     open_ = history.where(F.col("valid_to").isNull())
@@ -152,13 +157,14 @@ def merge_history_day(history: DataFrame, versions: DataFrame, day: _dt.date) ->
 def upsert_current(current: DataFrame | None, versions: DataFrame) -> DataFrame:
     """Keyed merge of day versions into the current directory (id, fields,
     first_seen, last_seen). Each id keeps the version of its latest day, so
-    merging days in any order, or a day twice, gives the same table."""
+    merging days in any order, or a day twice, gives the same table. Of two
+    versions of one day, the one merged last stays."""
     incoming = versions.select(
-        "id", *VALUE_FIELDS, F.col("ingest_date").alias("first_seen"), F.col("ingest_date").alias("last_seen")
+        "id", *VALUE_FIELDS, F.col("ingest_date").alias("first_seen"), F.col("ingest_date").alias("last_seen"), F.lit(1).alias("_new")
     )
-    both = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    both = incoming if current is None else current.withColumn("_new", F.lit(0)).select(*incoming.columns).unionByName(incoming)
     merged = both.groupBy("id").agg(
-        F.max(F.struct("last_seen", *VALUE_FIELDS)).alias("_v"), F.min("first_seen").alias("first_seen")
+        F.max(F.struct("last_seen", "_new", *VALUE_FIELDS)).alias("_v"), F.min("first_seen").alias("first_seen")
     )
     return merged.select(
         "id", *[F.col(f"_v.{f}").alias(f) for f in VALUE_FIELDS], "first_seen", F.col("_v.last_seen").alias("last_seen")

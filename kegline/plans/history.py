@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kegline.operators import history as H
 from kegline.schema import DIRECTORY_FIELDS
 from kegline.sources import tables
-from kegline.sources.lake import new_run_dir, write_parquet
+from kegline.sources.lake import latest_version, new_run_dir, publish_version
 from kegline.sources.snapshot_sql import SNAPSHOT_CTES
-from kegline.sources.snapshots import day_snapshots, latest_day
+from kegline.sources.snapshots import day_snapshots
 
 
 def _versions(spark: SparkSession, root: str) -> DataFrame:
@@ -22,37 +25,45 @@ def snapshot_day_diff(spark: SparkSession, root: str) -> DataFrame:
     return H.diff_days(_versions(spark, root))
 
 
-def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Slowly changing history of every brewery. The history table is built
-    from all days but the latest, stored, and the latest day is then merged
-    into it as a daily run would (rerunning a merged day changes nothing)."""
-    run = new_run_dir(spark, "brewery_history")
-    versions = _versions(spark, root)
-    last = latest_day(tables.brewery_records(spark, root))
-    if last is None:
-        return H.build_history(versions)
-    base = H.build_history(versions.where(F.col("ingest_date") < F.lit(last)))
-    write_parquet(base, f"{run}/base")
-    stored = spark.read.parquet(f"{run}/base")
-    merged = H.merge_history_day(stored, versions, last)
-    write_parquet(merged, f"{run}/current")
-    return spark.read.parquet(f"{run}/current")
-
-
-def current_directory_upsert(spark: SparkSession, root: str) -> DataFrame:
+def _merge_new_days(
+    records: DataFrame, table: str, since: _dt.date | None,
+    build: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame, DataFrame, _dt.date], DataFrame],
+) -> DataFrame:
+    """Bring ``table`` up to date: each day after the last one merged, or from
+    ``since`` on, is merged by itself. A new table starts with all days but the
+    latest at once. One id's versions of a day are read for that day only."""
+    spark = records.sparkSession
+    known = records.where("id is not null and ingest_date is not null")
+    days = sorted(r[0] for r in known.select("ingest_date").distinct().collect())  # one row per calendar day
+    rows, upto = latest_version(spark, table)
+    if rows is None:
+        upto = max(days[:-1], default=None)
+        earlier = H.day_versions(day_snapshots(records.where(F.col("ingest_date") <= F.lit(upto).cast("date"))))
+        rows = publish_version(build(earlier), table, upto)
+    for day in days:
+        if upto is None or day > upto or (since is not None and day >= since):
+            versions = H.day_versions(day_snapshots(records.where(F.col("ingest_date") == F.lit(day))))
+            rows = publish_version(merge(rows, versions, day), table, day)
+    return rows
+
+
+def brewery_history_scd2(spark: SparkSession, root: str, lake: str | None = None, since: _dt.date | None = None) -> DataFrame:
+    """Slowly changing history of every brewery, kept in ``lake`` from run to run
+    (default: a new folder). Each run merges the days that came since the last;
+    name the day in ``since`` if an earlier one was fetched again."""
+    table = f"{lake or new_run_dir(spark, 'brewery_history')}/brewery_history"
+    return _merge_new_days(tables.brewery_records(spark, root), table, since, H.build_history, H.merge_history_day)
+
+
+def current_directory_upsert(spark: SparkSession, root: str, lake: str | None = None, since: _dt.date | None = None) -> DataFrame:
     """Current directory: one row per id ever seen with its latest version,
-    first and last day seen and whether the latest day lists it. Earlier days
-    are merged as one batch, then the latest day is merged into the stored
-    table by id."""
-    run = new_run_dir(spark, "current_directory")
-    versions = _versions(spark, root)
-    last = latest_day(tables.brewery_records(spark, root))
-    if last is None:
-        return H.with_presence(H.upsert_current(None, versions))
-    write_parquet(H.upsert_current(None, versions.where(F.col("ingest_date") < F.lit(last))), f"{run}/base")
-    stored = spark.read.parquet(f"{run}/base")
-    write_parquet(H.upsert_current(stored, versions.where(F.col("ingest_date") == F.lit(last))), f"{run}/current")
-    return H.with_presence(spark.read.parquet(f"{run}/current"))
+    first and last day seen and whether the latest day lists it. Kept in
+    ``lake`` and merged by id, day by day, like the history."""
+    table = f"{lake or new_run_dir(spark, 'current_directory')}/current_directory"
+    return H.with_presence(_merge_new_days(
+        tables.brewery_records(spark, root), table, since,
+        lambda versions: H.upsert_current(None, versions), lambda current, versions, _: H.upsert_current(current, versions),
+    ))
 
 
 def brewery_lifecycle(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,13 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -53,6 +56,34 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(uri)
 
 
+_VERSIONS = "number long, upto date, folder string"
+
+
+def _newest(spark: SparkSession, table: str):
+    try:
+        return spark.read.schema(_VERSIONS).parquet(f"{table}/versions").orderBy(F.desc("number")).first()
+    except AnalysisException:  # no version yet
+        return None
+
+
+def latest_version(spark: SparkSession, table: str) -> tuple[DataFrame | None, _dt.date | None]:
+    """The newest complete version of a table that ``publish_version`` keeps,
+    and the last day merged into it; (None, None) before the first."""
+    newest = _newest(spark, table)
+    return (None, None) if newest is None else (spark.read.parquet(f"{table}/{newest['folder']}"), newest["upto"])
+
+
+def publish_version(df: DataFrame, table: str, upto: _dt.date | None) -> DataFrame:
+    """Write ``df`` as the next version of ``table``, which may be made from the
+    last one. It counts once it is written whole: a run that stops halfway
+    changes nothing for readers. Earlier versions stay."""
+    spark, newest, folder = df.sparkSession, _newest(df.sparkSession, table), uuid.uuid4().hex
+    df.write.parquet(f"{table}/{folder}")
+    entry = [(newest["number"] + 1 if newest else 1, upto, folder)]
+    spark.createDataFrame(entry, _VERSIONS).coalesce(1).write.mode("append").parquet(f"{table}/versions")
+    return spark.read.schema(df.schema).parquet(f"{table}/{folder}")
+
+
 def write_parquet(
     df: DataFrame,
     uri: str,
@@ -104,8 +135,6 @@ def list_layer_files(spark: SparkSession, layer_uri: str) -> DataFrame:
     size: (path, relative_dir, length). Only file metadata is read. Hidden
     ('.') and marker ('_') files are skipped, and since the folder itself is
     listed, a sibling such as 'bronze_old' is never mistaken for 'bronze'."""
-    from pyspark.sql import functions as F
-
     base = layer_uri.rstrip("/")
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base).select("path", "length")

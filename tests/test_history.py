@@ -1,3 +1,4 @@
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -88,3 +89,39 @@ def test_upsert_any_order_then_replay(spark, root01):
 def test_field_change_counts(spark, sf):
     root = data_root(sf)
     assert_same_rows(history.field_change_counts(spark, root), history.FIELD_CHANGE_COUNTS_SQL, root)
+
+
+def _made_up_days(spark, folder, days):
+    """Made-up directory records: per day, the hour of the fetch and the names by id."""
+    rows = [(i, name, dt.date(2026, 6, day), dt.datetime(2026, 6, day, hour)) for day, hour, names in days for i, name in names.items()]
+    records = spark.createDataFrame(rows, "id string, name string, ingest_date date, fetched_at timestamp")
+    missing = [F.lit(None).cast("string").alias(f) for f in H.VALUE_FIELDS if f != "name"]
+    records.select("*", *missing).write.parquet(f"{folder}/brewery_records.parquet")
+    return str(folder)
+
+
+def test_tables_continue_and_take_a_corrected_day(spark, tmp_path):
+    first = [(1, 5, {"a": "A", "b": "B"}), (2, 5, {"a": "Z", "b": "B"})]
+    later = [*first, (2, 9, {"a": "A", "c": "C"}), (3, 5, {"a": "A", "b": "B"})]
+    roots = [_made_up_days(spark, tmp_path / str(k), days) for k, days in enumerate((first, later))]
+    lake, second = str(tmp_path / "lake"), dt.date(2026, 6, 2)
+
+    def short(df):
+        return {(r["id"], r["version"], r["name"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in df.collect()}
+
+    assert short(history.brewery_history_scd2(spark, roots[0], lake)) == {("a", 1, "A", 1, 2), ("a", 2, "Z", 2, None), ("b", 1, "B", 1, None)}
+    history.current_directory_upsert(spark, roots[0], lake)
+    merged = history.brewery_history_scd2(spark, roots[1], lake, since=second)
+    assert short(merged) == {("a", 1, "A", 1, None), ("b", 1, "B", 1, 2), ("b", 2, "B", 3, None), ("c", 1, "C", 2, 3)}
+    assert Counter(rows_of(merged)) == Counter(rows_of(history.brewery_history_scd2(spark, roots[1])))
+    assert short(history.brewery_history_scd2(spark, roots[1], lake)) == short(merged)  # nothing new
+    current = history.current_directory_upsert(spark, roots[1], lake, since=second)
+    got = {r["id"]: (r["name"], r["first_seen"].day, r["last_seen"].day, r["present_in_latest"]) for r in current.collect()}
+    assert got == {"a": ("A", 1, 3, True), "b": ("B", 1, 3, True), "c": ("C", 2, 2, False)}
+
+
+def test_corrected_version_of_a_day_wins(spark):
+    day = lambda name: spark.createDataFrame([("a", name, dt.date(2026, 6, 1))], "id string, name string, ingest_date date").select(
+        "*", *[F.lit(None).cast("string").alias(f) for f in H.VALUE_FIELDS if f != "name"]
+    )
+    assert H.upsert_current(H.upsert_current(None, day("Z")), day("A")).first()["name"] == "A"
