@@ -78,10 +78,12 @@ FROM snapshots
 """
 
 
-def quality_report(spark: SparkSession, root: str, min_rows: int = 200) -> DataFrame:
+def quality_report(spark: SparkSession, root: str, min_rows: int = 200, block_on_failure: bool = False) -> DataFrame:
     """Six checks per snapshot day: NULL id, country and state; rows kept by
     cleaning; more than ``min_rows`` rows; and rows whose type, exactly as
-    stored, is not a known type code. Written as a report table per day."""
+    stored, is not a known type code. Written as a report table per day. With
+    ``block_on_failure``, a check of the snapshots that fails stops the job before
+    it writes curated rows."""
     snaps = _snapshots(spark, root)
     run = new_run_dir(spark, "quality_report")
     types = tables.brewery_types(spark, root).select(F.col("type_code").alias("brewery_type"), F.lit(True).alias("_known"))
@@ -104,6 +106,8 @@ def quality_report(spark: SparkSession, root: str, min_rows: int = 200) -> DataF
     stacked = stacked.withColumn(
         "passed", F.when(F.col("check") == "min_rows", F.col("observed") > min_rows).otherwise(F.col("observed") == 0)
     ).select(*CHECK_COLUMNS)
+    if block_on_failure and (failed := stacked.where("not passed").first()):
+        raise ValueError(f"quality check failed: {failed.asDict()}")
     preserved = _row_count_checks(snaps, f"{run}/silver_daily", F.lit("silver"))
     report = stacked.unionByName(preserved)
     write_parquet(report, f"{run}/quality_report", partition_by=("ingest_date",), overwrite="dynamic")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kegline.operators.conform import stamp_run_date
 from kegline.operators.publish import write_mirrored
 from kegline.plans.silver import aggregate_curated, publish_curated
-from kegline.schema import DIRECTORY_SCHEMA, GOLD_SCHEMA, SOURCE_FIELDS
+from kegline.schema import GOLD_SCHEMA, LOCATION_KEYS
 from kegline.sources.lake import read_parquet, write_parquet
 from kegline.sources.paged_feed import scan_paginated
 from kegline.sources.raw_json import read_json_lines
@@ -28,7 +28,7 @@ def refresh_from_feed(
     """Ingest the feed for ``run_date`` and publish every layer under each
     root in ``lake_roots`` (the first is read back for the next layer):
 
-    - raw: the day's records as JSON Lines (every field kept, NULLs as null)
+    - raw: the day's records as JSON Lines, each with the keys and types it came with,
       under ``bronze/ingest_date=<day>/``, replacing that day only;
     - curated: conformed and cleaned rows, partitioned by country and state;
     - aggregate: counts per country, state and type.
@@ -41,25 +41,19 @@ def refresh_from_feed(
         n = records.count()
         if n <= min_records:
             raise ValueError(f"feed delivered {n} records, not more than {min_records}")
-        raw_text = stamp_run_date(
-            records.select(
-                *[F.try_variant_get(F.try_parse_json("record"), "$", "map<string,string>")[F.lit(f)].alias(f)
-                  for f in SOURCE_FIELDS]
-            ),
-            day,
-        )
+        unchanged = stamp_run_date(records.select("record"), day)
         for root in lake_roots:
             (
-                raw_text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .option("ignoreNullFields", "false").partitionBy("ingest_date").json(f"{root}/bronze")
+                unchanged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("ingest_date").text(f"{root}/bronze")
             )
     finally:
         records.unpersist()
     primary = lake_roots[0]
     snapshot = read_json_lines(spark, f"{primary}/bronze").where(F.col("ingest_date") == F.lit(day))
-    for root in lake_roots:
-        publish_curated(snapshot, f"{root}/silver/breweries_per_location")
-    silver = read_parquet(spark, f"{primary}/silver/breweries_per_location", DIRECTORY_SCHEMA)
+    silver = publish_curated(snapshot, f"{primary}/silver/breweries_per_location")
+    for root in lake_roots[1:]:
+        write_parquet(silver, f"{root}/silver/breweries_per_location", partition_by=LOCATION_KEYS)
     write_mirrored(aggregate_curated(silver), [f"{r}/gold/breweries_per_type_location" for r in lake_roots],
                    lambda df, uri: write_parquet(df, uri))
     return read_parquet(spark, f"{primary}/gold/breweries_per_type_location", GOLD_SCHEMA)

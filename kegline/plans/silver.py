@@ -4,11 +4,12 @@ their mirrored publish, the per-day backfill and a restartable resume."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from kegline.operators.aggregate import as_partition_keys
 from kegline.operators.conform import curate
@@ -31,12 +32,12 @@ def publish_curated(snapshot: DataFrame, uri: str, report_uri: str | None = None
     partitioned by country and state and replacing the whole table (so
     partitions that vanished are removed).
 
-    NULL keys before filling and the row counts before and after cleaning
-    are observed during the write itself (no extra pass) and, with
-    ``report_uri``, stored as check rows. With ``block_on_failure`` the
-    checks run first and a failing check stops the write."""
+    NULL keys before filling and the raw rows are counted during the write
+    itself, and compared with the rows read back; with ``report_uri`` the
+    checks are stored. With ``block_on_failure`` a NULL key stops the write, and
+    rows missing from the written table are an error."""
     spark = snapshot.sparkSession
-    raw_obs, cur_obs = Observation("raw"), Observation("curated")
+    raw_obs = Observation("raw")
     # Columns are addressed by position: raw input may hold names that differ
     # only in case ('Country'), which name resolution would find ambiguous.
     names = snapshot.columns
@@ -48,30 +49,34 @@ def publish_curated(snapshot: DataFrame, uri: str, report_uri: str | None = None
     raw = positional.observe(
         raw_obs, F.count(F.lit(1)).alias("rows"), *[F.count_if(is_null(k)).alias(f"null_{k}") for k in REQUIRED_KEYS]
     ).toDF(*names)
-    curated = curate(raw).observe(cur_obs, F.count(F.lit(1)).alias("rows"))
     if block_on_failure:
         nulls = positional.agg(*[F.count_if(is_null(k)).alias(k) for k in REQUIRED_KEYS]).first()
         if any(nulls[k] for k in REQUIRED_KEYS):
             raise ValueError(f"not-null check failed: {nulls.asDict()}")
-    write_parquet(curated, uri, partition_by=LOCATION_KEYS, overwrite="static")
-    r, c = raw_obs.get, cur_obs.get
+    write_parquet(curate(raw), uri, partition_by=LOCATION_KEYS, overwrite="static")
+    back = read_parquet(spark, uri, DIRECTORY_SCHEMA)
+    if not (report_uri or block_on_failure):
+        return back
+    r = raw_obs.get
+    lost = back.count() - int(r["rows"])
     if report_uri:
         checks = [("not_null", k, int(r[f"null_{k}"])) for k in REQUIRED_KEYS]
-        checks.append(("row_count_preserved", "silver", int(c["rows"]) - int(r["rows"])))
+        checks.append(("row_count_preserved", "silver", lost))
         report = spark.createDataFrame(checks, "check string, subject string, observed long")
         write_parquet(report.withColumn("passed", F.col("observed") == 0), report_uri)
-    if block_on_failure and c["rows"] != r["rows"]:
-        raise ValueError("row count changed by cleaning")
-    return read_parquet(spark, uri, DIRECTORY_SCHEMA)
+    if block_on_failure and lost:
+        raise ValueError(f"the curated table has {lost} rows more than the snapshot")
+    return back
 
 
-def bronze_to_silver(spark: SparkSession, root: str, run_date: _dt.date | str | None = None) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, root: str, run_date: _dt.date | str | None = None, lake: str | None = None) -> DataFrame:
     """Conform and clean one day's raw snapshot (default: the latest day) and
-    publish it as the curated table partitioned by country and state; returns
-    the table as read back (country or state '' reads back as NULL)."""
+    publish it in ``lake`` (default: a new folder) as the curated table partitioned
+    by country and state; returns the table as read back (country or state ''
+    reads back as NULL)."""
     records = tables.brewery_records(spark, root)
     day = run_date if run_date is not None else latest_day(records)
-    run = new_run_dir(spark, "bronze_to_silver")
+    run = lake or new_run_dir(spark, "bronze_to_silver")
     return publish_curated(
         snapshot_of_day(records, day), f"{run}/silver/breweries_per_location", f"{run}/reports/silver_checks"
     )
@@ -96,18 +101,22 @@ def aggregate_curated(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*GOLD_KEYS).agg(F.count(F.lit(1)).alias("brewery_count"))
 
 
-def silver_to_gold(spark: SparkSession, root: str, run_date: _dt.date | str | None = None) -> DataFrame:
+def silver_to_gold(spark: SparkSession, root: str, run_date: _dt.date | str | None = None, lake: str | None = None) -> DataFrame:
     """Count the run date's curated breweries per country, state and type and
-    publish the unpartitioned aggregate to a primary and a mirror root.
+    publish the unpartitioned aggregate to a primary and a mirror root in
+    ``lake`` (default: a new folder); it is an error if the two differ.
     The curated table is read with its explicit schema, so partition values
     keep their text."""
     records = tables.brewery_records(spark, root)
     day = run_date if run_date is not None else latest_day(records)
-    run = new_run_dir(spark, "silver_to_gold")
+    run = lake or new_run_dir(spark, "silver_to_gold")
     publish_curated(snapshot_of_day(records, day), f"{run}/silver/breweries_per_location")
     silver = read_parquet(spark, f"{run}/silver/breweries_per_location", DIRECTORY_SCHEMA)
     targets = [f"{run}/primary/gold/breweries_per_type_location", f"{run}/mirror/gold/breweries_per_type_location"]
     write_mirrored(aggregate_curated(silver), targets, lambda df, uri: write_parquet(df, uri))
+    prints = [fingerprint(read_parquet(spark, t, GOLD_SCHEMA)).first() for t in targets]
+    if prints[0] != prints[1]:
+        raise RuntimeError(f"{targets[1]} differs from {targets[0]}")
     return read_parquet(spark, targets[0], GOLD_SCHEMA)
 
 
@@ -185,16 +194,15 @@ def _ledger_days(spark: SparkSession, uri: str) -> set:
         return set()
 
 
-def resume_refresh(records: DataFrame, runs: DataFrame, deployment: str, lake: str,
-                   days_per_batch: int | None = None, stop_after_batches: int | None = None) -> bool:
-    """Run the daily aggregate refresh until every archive day has its folder.
+def resume_refresh(records: DataFrame, runs: DataFrame, deployment: str, lake: str, days_per_batch: int | None = None) -> None:
+    """Run the daily aggregate refresh until every archive day is finished.
 
     Days without a successful gold run in the run log for ``deployment`` go
     first, then any other day still missing from the completion ledger. Each
-    batch of days is written with a per-day replace (a rerun of a day
-    replaces it, so no day is counted twice) and only then appended to the
-    ledger, so a stop at any point loses no finished day and a restart skips
-    them. ``stop_after_batches`` simulates a stop. Returns True when done."""
+    batch of days is written to folders of its own and counts only once the
+    ledger names them, so a day is replaced whole or not at all: a stop at any
+    point loses no finished day, leaves none half written, and a restart skips
+    those that are finished."""
     spark = records.sparkSession
     ledger, gold = f"{lake}/ledger", f"{lake}/gold_daily"
     done = runs.where((F.col("deployment") == deployment) & (F.col("task") == "gold") & (F.col("state") == "success"))
@@ -204,28 +212,32 @@ def resume_refresh(records: DataFrame, runs: DataFrame, deployment: str, lake: s
     pending = [d for d in all_days if d not in finished]
     pending.sort(key=lambda d: (d in done_days, d))
     size = days_per_batch or max(1, len(pending))
-    batches = [pending[i:i + size] for i in range(0, len(pending), size)]
-    for n, batch in enumerate(batches):
-        if stop_after_batches is not None and n >= stop_after_batches:
-            return False
-        snaps = day_snapshots(records.where(F.col("ingest_date").isin(batch)))
-        write_daily_gold(snaps, gold)
-        spark.createDataFrame([(d,) for d in batch], "day date").write.mode("append").parquet(ledger)
-    return True
-
-
-def resume_refresh_after_stop(spark: SparkSession, root: str, deployment: str | None = None) -> DataFrame:
-    """Restart the daily refresh after a stop: days whose gold step did not
-    succeed are processed first and every day ends with its aggregate. The
-    run here is stopped after its first batch and restarted, as an operator
-    would after an outage."""
-    records = tables.brewery_records(spark, root)
+    for at in range(0, len(pending), size):
+        batch, run = pending[at:at + size], uuid.uuid4().hex
+        counts = gold_by_day(day_snapshots(records.where(F.col("ingest_date").isin(batch)))).withColumn("run", F.lit(run))
+        write_parquet(counts, gold, partition_by=("ingest_date", "run"), overwrite="dynamic")
+        spark.createDataFrame([(d, run) for d in batch], _LEDGER).write.mode("append").parquet(ledger)
+
+
+_LEDGER = "day date, run string"
+
+
+def read_finished_days(spark: SparkSession, lake: str) -> DataFrame:
+    """The aggregates of the days that the ledger of ``lake`` names."""
+    ledger = spark.read.schema(_LEDGER).parquet(f"{lake}/ledger")  # one row per calendar day
+    finished = ledger.groupBy(F.col("day").alias("ingest_date")).agg(F.min("run").alias("run"))
+    schema = StructType(DAILY_GOLD_SCHEMA.fields + [StructField("run", StringType())])
+    rows = read_parquet(spark, f"{lake}/gold_daily", schema)
+    return rows.join(F.broadcast(finished), ["ingest_date", "run"], "left_semi").select(*DAILY_GOLD_COLUMNS)
+
+
+def resume_refresh_after_stop(spark: SparkSession, root: str, deployment: str | None = None, lake: str | None = None) -> DataFrame:
+    """Restart the daily refresh after a stop, in ``lake`` (default: a new
+    folder): days whose gold step did not succeed are processed first and every
+    day ends with its aggregate."""
     runs = tables.task_runs(spark, root)
     if deployment is None:
         deployment = runs.agg(F.min("deployment")).first()[0]
-    lake = new_run_dir(spark, "resume_refresh")
-    n_days = records.select("ingest_date").distinct().count()
-    per_batch = max(1, (n_days + 1) // 2)
-    resume_refresh(records, runs, deployment, lake, days_per_batch=per_batch, stop_after_batches=1)
-    resume_refresh(records, runs, deployment, lake, days_per_batch=per_batch)
-    return read_daily_gold(spark, f"{lake}/gold_daily")
+    lake = lake or new_run_dir(spark, "resume_refresh")
+    resume_refresh(tables.brewery_records(spark, root), runs, deployment, lake)
+    return read_finished_days(spark, lake)

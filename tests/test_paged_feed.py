@@ -89,6 +89,9 @@ def test_refresh_from_feed_end_to_end(spark):
         exp[(c, s, r.get("brewery_type") or "")] += 1
     assert got == exp
     assert sum(got.values()) == 450
+    for root in roots:
+        raw = [json.loads(r["value"]) for r in spark.read.text(root + "/bronze").collect()]
+        assert sorted(raw, key=lambda r: r["id"]) == sorted(recs, key=lambda r: r["id"])
     mirror = spark.read.parquet(roots[1] + "/gold/breweries_per_type_location")
     assert Counter(tuple(r) for r in mirror.select("country", "state", "brewery_type", "brewery_count").collect()) == \
         Counter(tuple(r) for r in gold.collect())

@@ -71,11 +71,19 @@ def test_resume_after_any_stop(spark, root01):
     runs = tables.task_runs(spark, root01)
     expected = Counter(rows_of(silver.gold_backfill_all_days(spark, root01)))
     lake = new_run_dir(spark, "resume_test")
-    for stop in (1, 2):
-        assert not silver.resume_refresh(records, runs, "dir-feed-000-a", lake, days_per_batch=5,
-                                         stop_after_batches=stop)
-    assert silver.resume_refresh(records, runs, "dir-feed-000-a", lake, days_per_batch=5)
-    assert Counter(rows_of(silver.read_daily_gold(spark, f"{lake}/gold_daily"))) == expected
+    # stopped after some days, and once more after a batch was written but not yet in the ledger
+    silver.resume_refresh(records.where("ingest_date < '2026-06-05'"), runs, "dir-feed-000-a", lake, days_per_batch=3)
+    half = silver.gold_by_day(day_snapshots(records.where("ingest_date < '2026-06-08'"))).withColumn("run", F.lit("stopped"))
+    half.write.mode("append").partitionBy("ingest_date", "run").parquet(f"{lake}/gold_daily")
+    silver.resume_refresh(records, runs, "dir-feed-000-a", lake)
+    assert Counter(rows_of(silver.read_finished_days(spark, lake))) == expected
+    silver.resume_refresh(records, runs, "dir-feed-000-a", lake)
+    assert Counter(rows_of(silver.read_finished_days(spark, lake))) == expected
+
+
+def test_quality_report_can_block(spark):
+    with pytest.raises(ValueError, match="quality check failed"):
+        quality.quality_report(spark, data_root("odd"), block_on_failure=True)
 
 
 def test_json_array_layout_rejected_by_line_reader(spark, root001):
