@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegline.operators.joins import join_small
+from kegline.sources.lake import stored
 
 
 def _majority(labelled: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
@@ -33,7 +34,7 @@ def predict_by_group_majority(df: DataFrame, label: str, levels: Sequence[Sequen
     picks: list[Column] = []
     for i, keys in enumerate(levels):
         name = f"_p{i}"
-        model = _majority(labelled, keys, label, name).persist()
+        model = stored(_majority(labelled, keys, label, name), "majority")
         result = join_small(result, model, [result[k].eqNullSafe(model[k]) for k in keys], "left").drop(
             *[model[k] for k in keys]
         )

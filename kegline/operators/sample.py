@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegline.operators.joins import join_small
+from kegline.sources.lake import stored
 
 _BITS = 10
 
@@ -70,9 +71,9 @@ def stratified_sample(
     cut1 = cut1.join(sizes.select(*[F.col(k).alias(k + "_") for k in keys], "_n"),
                      [cut1[k].eqNullSafe(F.col(k + "_")) for k in keys]).select(*keys, "_b1_cut", "_b1_need", "_n")
 
-    # The cut tables hold one row per stratum: cached and broadcast after a
+    # The cut tables hold one row per stratum: stored and broadcast after a
     # size check, so the snapshot is never shuffled by a (skewed) stratum.
-    cut1 = cut1.persist()
+    cut1 = stored(cut1, "sample")
     k1 = join_small(keyed, cut1, on(keyed, cut1)).select(
         *[keyed[c] for c in cols], "_h", "_b1", "_b2", "_b1_cut", "_b1_need", "_n"
     )
@@ -81,7 +82,7 @@ def stratified_sample(
     c2 = inner.groupBy(*renamed, "_b2", "_b1_need").agg(F.count(F.lit(1)).alias("n"))
     cut2 = _boundary(c2, keys, "_b2", "_b1_need")
 
-    cut2 = cut2.persist()
+    cut2 = stored(cut2, "sample")
     k2 = join_small(k1, cut2, on(k1, cut2), "left").select(
         *[k1[c] for c in cols], "_h", "_b1", "_b2", "_b1_cut", "_n", "_b2_cut", "_b2_need"
     )

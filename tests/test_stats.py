@@ -28,3 +28,9 @@ def test_exact_median_narrow_bracket(spark, monkeypatch):
     got = {r[0]: r[1] for r in stats.exact_median(df, ["g"], "v").collect()}
     for g in ("a", "b"):
         assert got[g] == statistics.median([v for k, v in rows if k == g])
+
+
+def test_median_of_mostly_equal_values(spark):
+    rows = [("a", 5.0)] * 2000 + [("a", 1.0)] * 10 + [("b", 1.0), ("b", 2.0), ("b", 2.0), ("b", 4.0)] + [(None, 3.0), (None, 4.0)]
+    got = {r["k"]: r["median"] for r in stats.exact_median(spark.createDataFrame(rows, "k string, v double"), ["k"], "v").collect()}
+    assert got == {"a": 5.0, "b": 2.0, None: 3.5}
