@@ -57,26 +57,38 @@ def _slice(spot: str) -> Column:
     return F.shiftright(spot, 52)
 
 
-def _selection(sized: DataFrame, slices: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents in pseudo-random order up to where their words come nearest
-    to ``rest`` of ``wanted`` (key, rest): all before ``slice``, and in it those up to
-    ``end``; with the words ``got``. Only documents of the last slice are ordered."""
-    by_slice = Window.partitionBy("key").orderBy("slice")
-    upto = slices.withColumn("upto", F.sum("words").over(by_slice)).join(wanted, "key")
-    whole = upto.groupBy("key").agg(
-        F.min(F.when(F.col("upto") > F.col("rest"), F.col("slice"))).alias("slice"),
-        F.coalesce(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))), F.lit(0)).alias("before"),
-        F.first("rest").alias("rest"),
+def _magnitude(size: Column) -> Column:
+    """Binary digits of a size."""
+    return F.length(F.bin(size))
+
+
+def _selection(sized: DataFrame, slices: DataFrame, plan: DataFrame) -> DataFrame:
+    """Which documents get one more copy, so that their words come near to ``rest``
+    of ``plan``: the long ones of all slices up to ``long_slice``, and the others
+    before ``slice`` and in it up to ``end``. Long documents are settled first, so
+    the others make up what is still missing; only those of one slice are ordered."""
+    place = Window.partitionBy("key").orderBy("slice")
+    words = lambda which: F.coalesce(F.sum(F.when(F.expr(which), F.col("words"))), F.lit(0))
+    parts = join_small(slices, plan.select("key", "typical", "rest", "source_size"), "key").groupBy("key", "slice").agg(
+        words("magnitude > typical").alias("long"), words("magnitude <= typical").alias("short"), F.first("rest").alias("rest"), F.first("source_size").alias("source_size")
     )
-    whole = stored(whole, "mix")
-    inside = join_small(sized, whole, ["key", "slice"]).groupBy("key", "before", "rest", "spot").agg(F.sum("size").alias("size"))
-    inside = inside.withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("key").orderBy("spot")))
-    ends = inside.where(F.col("upto") - F.col("size") / 2 <= F.col("rest")).groupBy("key").agg(
-        F.max("spot").alias("end"), F.max("upto").alias("upto")
-    )
-    return whole.join(ends, "key", "left").select(
-        "key", F.coalesce("slice", F.lit(1 << 12)).alias("slice"), "end", F.coalesce("upto", "before").alias("got")
+    long_rest = F.col("rest") * F.coalesce(F.try_divide(F.sum("long").over(Window.partitionBy("key")), "source_size"), F.lit(0.0))
+    parts = parts.withColumn("long_upto", F.sum("long").over(place)).withColumn("upto", F.sum("short").over(place))
+    parts = parts.withColumn("taken", (F.col("long") > 0) & (F.col("long_upto") - F.col("long") / 2 <= long_rest))
+    whole = Window.partitionBy("key")
+    missing = F.col("rest") - F.coalesce(F.max(F.when(F.col("taken"), F.col("long_upto"))).over(whole), F.lit(0))
+    cut = parts.withColumn("missing", missing).groupBy("key").agg(
+        F.max(F.when(F.col("taken"), F.col("slice"))).alias("long_slice"),
+        F.min(F.when(F.col("upto") > F.col("missing"), F.col("slice"))).alias("slice"),
+        F.coalesce(F.max(F.when(F.col("upto") <= F.col("missing"), F.col("upto"))), F.lit(0)).alias("before"),
+        F.first("missing").alias("missing"),
     )
+    cut = stored(cut.join(plan.select("key", "typical"), "key"), "mix")
+    inside = join_small(sized.withColumn("slice", _slice("spot")), cut, ["key", "slice"]).where(_magnitude("size") <= F.col("typical"))
+    inside = inside.groupBy("key", "before", "missing", "spot").agg(F.sum("size").alias("size"))
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("key").orderBy("spot"))
+    ends = inside.withColumn("upto", upto).where(F.col("upto") - F.col("size") / 2 <= F.col("missing")).groupBy("key").agg(F.max("spot").alias("end"))
+    return cut.join(ends, "key", "left").select("key", "long_slice", F.coalesce("slice", F.lit(1 << 12)).alias("slice"), "end")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
@@ -91,39 +103,28 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, se
     size = word_count(F.col("text"))
     spot = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     sized = stored(docs.select(_key(F.col("source")).alias("key"), size.alias("size"), spot.alias("spot")), "mix")
-    mean = stored(sized.groupBy("key").agg(F.avg("size").alias("mean")), "mix")
-    sized = join_small(sized, mean, "key").withColumn("slice", _slice("spot")).withColumn("long", F.col("size") > F.col("mean"))
-    slices = stored(sized.groupBy("key", "long", "slice").agg(F.sum("size").alias("words")), "mix")
+    slices = stored(sized.groupBy("key", _magnitude("size").alias("magnitude"), _slice("spot").alias("slice")).agg(
+        F.sum("size").alias("words"), F.count("*").alias("documents")
+    ), "mix")
     weighed = weights.groupBy(_key(F.col("source")).alias("key")).agg(F.max("weight").alias("weight"))
-    sources = slices.groupBy("key").agg(F.sum("words").alias("source_size")).join(weighed, "key", "left")
+    mean = F.floor(F.sum("words") / F.sum("documents"))
+    sources = slices.groupBy("key").agg(F.sum("words").alias("source_size"), _magnitude(mean).alias("typical")).join(weighed, "key", "left")
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = water_fill(sources, max_epochs).withColumn("epochs", epochs).withColumn(
         "rest", F.col("target") - F.col("epochs") * F.col("source_size")
     )
-    plan = stored(plan.select("key", "source_size", "target", "epochs", "rest"), "mix")
-
-    # Longer documents first, then the shorter ones make up what is still missing.
-    words = F.coalesce(F.sum("words"), F.lit(0))
-    long_share = slices.where("long").groupBy("key").agg(words.alias("words"))
-    rest = F.col("rest") * F.coalesce(F.try_divide("words", "source_size"), F.lit(0.0))
-    longer = _selection(sized.where("long"), slices.where("long"), plan.join(long_share, "key", "left").select("key", rest.alias("rest")))
-    longer = longer.select("key", *(F.col(c).alias(f"long_{c}") for c in ("slice", "end", "got")))
-    plan = stored(plan.join(longer, "key", "left"), "mix")
-    missing = plan.select("key", (F.col("rest") - F.coalesce("long_got", F.lit(0))).alias("rest"))
-    plan = stored(plan.join(_selection(sized.where("not long"), slices.where("not long"), missing), "key", "left"), "mix")
+    plan = stored(plan.select("key", "source_size", "typical", "target", "epochs", "rest"), "mix")
+    plan = stored(plan.join(_selection(sized, slices, plan), "key", "left"), "mix")
 
     columns = [c for c in docs.columns if c.lower() != "mix"]
     plan = plan.select(F.col("key").alias("_key"), F.struct(*(c for c in plan.columns if c != "key")).alias("_plan"))
-    plan = join_small(plan, mean.select(F.col("key").alias("_key"), F.col("mean").alias("_mean")), "_key")
     marked = docs.select(*(F.col(f"`{c}`") for c in columns), _key(F.col("source")).alias("_key"), size.alias("_size"), spot.alias("_spot"))
     part = lambda name: F.col(f"_plan.{name}")
-
-    def chosen(slice_: Column, end: Column) -> Column:
-        return F.coalesce((_slice("_spot") < slice_) | ((_slice("_spot") == slice_) & (F.col("_spot") <= end)), F.lit(False))
-
-    longer = F.col("_size") > F.col("_mean")
-    extra = F.when(longer, chosen(part("long_slice"), part("long_end"))).otherwise(chosen(part("slice"), part("end")))
-    copies = part("epochs") + extra.cast("long")
+    slice_ = _slice("_spot")
+    extra = F.when(_magnitude("_size") > part("typical"), slice_ <= part("long_slice")).otherwise(
+        (slice_ < part("slice")) | ((slice_ == part("slice")) & (F.col("_spot") <= part("end")))
+    )
+    copies = part("epochs") + F.coalesce(extra, F.lit(False)).cast("long")
     return join_small(marked, plan, "_key").select(
         *(F.col(f"`{c}`") for c in columns),
         F.struct(
