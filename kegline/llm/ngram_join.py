@@ -12,7 +12,7 @@ Shingles are ordered globally by hash, and that order is cut into fragments:
    intersection.
 
 Documents with equal sets are one node of the join. A group of near copies is
-first linked to one of its members each; after that, only keys that still
+first linked to two of its members each; after that, only keys that still
 occur in two components are joined, so a group never turns into all its pairs.
 """
 
@@ -34,7 +34,7 @@ from kegline.sources.lake import stored
 JOB = "near-duplicates"
 SKETCH_WORDS = 8  # 64-bit words of the parity sketch of each set
 OVERLAP_FRAGMENTS = 4  # coarse fragments in which overlaps are counted
-HUB_KEYS = 6  # keys by which near copies are first linked to one member
+HUB_KEYS = 8  # keys of each size class by which near copies are first linked to two members
 BROADCAST_ROWS = 4_000_000  # of at most two numbers each: 64 MB
 _U = np.uint64
 
@@ -81,7 +81,7 @@ class _Cuts(dict):
 
 def fragment_keys(values: np.ndarray, total: np.ndarray, sizes: _Sizes, cuts: _Cuts) -> np.ndarray:
     """The join keys of one set: a hash of each fragment's content, for its own
-    size class and for the next."""
+    size class and for the next, the first few of both in front."""
     keys = []
     own = sizes.of(len(values))
     sizes.of(sizes.last[own] + 1)
@@ -95,7 +95,7 @@ def fragment_keys(values: np.ndarray, total: np.ndarray, sizes: _Sizes, cuts: _C
         made = mix((total[edges[1:]] - total[edges[:-1]]) ^ mix(label + _U(1)))
         few_empty = count - np.count_nonzero(filled) <= sizes.spare(k)
         keys.append(made[filled] if few_empty else made)
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    return np.concatenate([k[:HUB_KEYS] for k in keys] + [k[HUB_KEYS:] for k in keys]) if keys else np.zeros(0, np.uint64)
 
 
 _FEATURES = "doc_id long, n_shingles long, node long, " + ", ".join(f"s{i} long" for i in range(SKETCH_WORDS)) + ", keys array<long>"
@@ -148,18 +148,22 @@ def _fragments(words: int):
     return run
 
 
+def _apart(a: str, b: str) -> Column:
+    """In how many places the parities of two sets' hashed shingles differ."""
+    return reduce(Column.__add__, (F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH_WORDS)))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for pairs that can't reach the threshold: by their sizes, or as
     the parities of their hashed shingles differ in more places than the sets may."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    apart = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH_WORDS)))
-    return (100 * n >= percent * m) & (100 * m >= percent * n) & (apart * (100 + percent) <= (n + m) * (100 - percent))
+    return (100 * n >= percent * m) & (100 * m >= percent * n) & (_apart(a, b) * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def _linked(pairs: DataFrame, features: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the threshold: overlaps are
     counted in each fragment of the shingle order and summed per pair."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), JOB)
     members = join_small(features.select("node", "doc_id", "n_shingles"), ends, "node", "left_semi", BROADCAST_ROWS)
     chosen = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     chosen = stored(chosen, JOB)
@@ -193,13 +197,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     features = stored(texts.mapInArrow(_features(words, percent), _FEATURES), JOB)
     sketched = ["node", "n_shingles", *(f"s{i}" for i in range(SKETCH_WORDS))]
 
-    # First link each document to one other member of its fragments' groups.
-    few = features.select(*sketched, F.explode(F.slice("keys", 1, HUB_KEYS)).alias("key"))
-    hubs = few.groupBy("key").agg(F.min(F.struct(*sketched)).alias("hub"), F.max("node").alias("other"))
-    hubs = hubs.where("hub.node != other").select("key", "hub.*")
+    # First link each document to two hubs among its first keys' members: the one
+    # with the most widely shared keys, which is the middle of a group of near
+    # copies, and the most similar one.
+    few = features.select(*sketched, F.explode(F.slice("keys", 1, 2 * HUB_KEYS)).alias("key"))
+    common = few.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+    common = stored(common.where("low != high").select("key", "n"), JOB)
+    members = join_small(few, common, "key", max_rows=BROADCAST_ROWS).distinct().groupBy(*sketched)
+    members = stored(members.agg(F.sum(F.log2("n")).alias("fame"), F.collect_list("key").alias("keys")), JOB)
+    few = members.select(*sketched, "fame", F.explode("keys").alias("key"))
+    hubs = few.groupBy("key").agg(F.max(F.struct("fame", *sketched)).alias("hub")).select("key", "hub.*")
     stars = (
         few.alias("x").join(hubs.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
-        .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct()
+        .select(F.col("y.node").alias("a"), F.col("x.node").alias("b"), F.col("y.fame").alias("fame"), _apart("x", "y").alias("apart"))
+        .groupBy("b").agg(F.max(F.struct("fame", "a"))["a"].alias("middle"), F.min(F.struct("apart", "a"))["a"].alias("nearest"))
+        .select(F.explode(F.array_distinct(F.array("middle", "nearest"))).alias("a"), "b")
     )
     links = stored(_linked(stored(stars, JOB), features, texts, words, percent), JOB)
     grouped = linked_components(links).withColumnRenamed("id", "node")
