@@ -106,19 +106,25 @@ SCAN_STATUS_SCHEMA = StructType(
 )
 
 
-def feed_ingest_stream(pages: DataFrame, lake: str) -> None:
-    """Ingest feed pages as they are fetched. The state store keeps the
-    latest fetch of every page; each micro-batch merges the changed pages of
-    the touched scans, re-evaluates those scans and rewrites the raw folder
-    of every complete one (so a refetched page never duplicates records) and
-    the status of every touched scan (failed scans are reported there)."""
-    spark = pages.sparkSession
-    latest = pages.groupBy(*SCAN_KEYS, "page").agg(
+def _latest_pages(pages: DataFrame) -> DataFrame:
+    """The latest fetch of every page."""
+    return pages.groupBy(*SCAN_KEYS, "page").agg(
         F.max_by(F.struct("fetch_id", "http_status", "fetched_at", "body"), F.struct("fetched_at", "fetch_id")).alias("f")
     ).select(*SCAN_KEYS, "page", "f.*")
 
+
+def feed_ingest_stream(pages: DataFrame, lake: str) -> None:
+    """Ingest feed pages as they are fetched. The latest fetch of every page is
+    kept in a table by scan, so the stream itself holds no state; each
+    micro-batch merges its pages into the touched scans, re-evaluates those
+    scans and rewrites the raw folder of every complete one (so a refetched
+    page never duplicates records) and the status of every touched scan
+    (failed scans are reported there)."""
+    spark = pages.sparkSession
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_partitions(batch, f"{lake}/pages", [*SCAN_KEYS, "page"], list(SCAN_KEYS), PAGE_STATE_SCHEMA)
+        touched = upsert_partitions(_latest_pages(batch), f"{lake}/pages", [*SCAN_KEYS, "page"], list(SCAN_KEYS),
+                                    PAGE_STATE_SCHEMA, _latest_pages)
         if not touched:
             return
         scan_pages = read_parquet(spark, f"{lake}/pages", PAGE_STATE_SCHEMA).where(
@@ -133,7 +139,7 @@ def feed_ingest_stream(pages: DataFrame, lake: str) -> None:
         finally:
             summary.unpersist()
 
-    run_until_caught_up(latest, process, f"{lake}/_checkpoint")
+    run_until_caught_up(pages, process, f"{lake}/_checkpoint")
 
 
 FEED_PAGES_SCHEMA = StructType(
@@ -153,13 +159,13 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def complete_feed_records(spark: SparkSession, lake: str) -> DataFrame:
     """Stored records of the scans whose latest status is complete. A scan
-    that a later refetch made incomplete keeps its folder from earlier runs
-    but is no longer part of the result."""
+    that a later refetch made incomplete or empty keeps its folder from earlier
+    runs but is no longer part of the result."""
     out = try_read(spark, f"{lake}/bronze", RAW_FEED_SCHEMA)
     status = try_read(spark, f"{lake}/scan_status", SCAN_STATUS_SCHEMA)
     if out is None or status is None:
         return spark.createDataFrame([], RAW_FEED_SCHEMA).select("feed", "feed_day", "page", "pos", "id", "record")
-    complete = status.where("complete").select(*SCAN_KEYS)
+    complete = status.where("complete and records > 0").select(*SCAN_KEYS)
     return out.join(complete, list(SCAN_KEYS), "left_semi").select("feed", "feed_day", "page", "pos", "id", "record")
 
 
@@ -189,24 +195,29 @@ def versions_from_state(state: DataFrame, all_hours: DataFrame) -> DataFrame:
     return best.select("ingest_date", "id", *[F.col(f"_v.{f}").alias(f) for f in H.VALUE_FIELDS])
 
 
+def _latest_per_hour(rows: DataFrame) -> DataFrame:
+    """Each id's latest row per (day, hour bucket), with its first and last fetch time."""
+    return rows.groupBy("ingest_date", "hour", "id").agg(
+        F.max(F.struct("fetched_at", *H.VALUE_FIELDS)).alias("_v"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    ).select("ingest_date", "hour", "id", "_v.*", "lo", "hi")
+
+
 def directory_upsert_stream(records: DataFrame, lake: str) -> None:
     """Keep the current directory up to date from the raw record stream.
-    The state store keeps each id's latest row per (day, hour bucket); every
-    micro-batch merges the changed groups, refreshes the hour bounds of the
+    A table by day keeps each id's latest row per hour bucket, so the stream
+    itself holds no state; rows without an id count towards the day's fetch
+    runs only. Every micro-batch merges its rows, refreshes the hour bounds of the
     touched days (a small per-day table), finds the ids of the touched days
     and replaces exactly those ids in the current table (a keyed merge)."""
     spark = records.sparkSession
-    rows = records.where(F.col("id").isNotNull()).select(
+    rows = records.select(
         "ingest_date", _hour().alias("hour"), "id", "fetched_at", *H.VALUE_FIELDS,
-        F.unix_micros("fetched_at").alias("us"),
+        F.unix_micros("fetched_at").alias("lo"), F.unix_micros("fetched_at").alias("hi"),
     )
-    state = rows.groupBy("ingest_date", "hour", "id").agg(
-        F.max(F.struct("fetched_at", *H.VALUE_FIELDS)).alias("_v"), F.min("us").alias("lo"), F.max("us").alias("hi")
-    ).select("ingest_date", "hour", "id", "_v.*", "lo", "hi")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_partitions(batch, f"{lake}/state", ["ingest_date", "hour", "id"], ["ingest_date"],
-                                    VERSION_STATE_SCHEMA)
+        touched = upsert_partitions(_latest_per_hour(batch), f"{lake}/state", ["ingest_date", "hour", "id"], ["ingest_date"],
+                                    VERSION_STATE_SCHEMA, _latest_per_hour)
         if not touched:
             return
         full = read_parquet(spark, f"{lake}/state", VERSION_STATE_SCHEMA)
@@ -214,14 +225,14 @@ def directory_upsert_stream(records: DataFrame, lake: str) -> None:
         day_hours = touched_state.groupBy("ingest_date", "hour").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         write_parquet(day_hours, f"{lake}/hours", partition_by=("ingest_date",), overwrite="dynamic")
         hours = read_parquet(spark, f"{lake}/hours", HOURS_SCHEMA)
-        affected = touched_state.select("id").distinct()
+        affected = touched_state.where("id is not null").select("id").distinct()
         versions = versions_from_state(full.join(affected, "id", "left_semi"), hours)
         fresh = H.upsert_current(None, versions)
         current = try_read(spark, f"{lake}/current", CURRENT_SCHEMA)
         merged = fresh if current is None else current.join(affected, "id", "left_anti").unionByName(fresh)
         write_parquet(merged.checkpoint(), f"{lake}/current")
 
-    run_until_caught_up(state, process, f"{lake}/_checkpoint")
+    run_until_caught_up(rows, process, f"{lake}/_checkpoint")
 
 
 def stream_directory_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +260,8 @@ def daily_counts_with_lateness_stream(records: DataFrame, lake: str) -> None:
     or after the day's end plus the lateness), judged by each row's own
     times. Late rows go to a side table through Spark's exactly-once file
     sink. A day is closed once the largest fetch time seen passes its end
-    plus the lateness; closed days' counts are written to ``closed``."""
+    plus the lateness; its counts are then written to ``closed``, and again only
+    when more rows of that day arrive."""
     spark = records.sparkSession
     rows = records.select(
         "ingest_date", empty_to_null(clean_country()).alias("country"), "fetched_at",
@@ -274,6 +286,10 @@ def daily_counts_with_lateness_stream(records: DataFrame, lake: str) -> None:
         allc = read_parquet(spark, f"{lake}/counts", LATE_COUNT_SCHEMA)
         watermark = allc.agg(F.max("max_fetch_us")).first()[0]
         closed = allc.where(_close_us() <= F.lit(watermark))
+        earlier = try_read(spark, f"{lake}/closed", LATE_COUNT_SCHEMA)
+        if earlier is not None:
+            unchanged = earlier.where(~partition_filter(touched, ["ingest_date"])).select("ingest_date").distinct()
+            closed = closed.join(unchanged, "ingest_date", "left_anti")
         write_parquet(closed, f"{lake}/closed", partition_by=("ingest_date",), overwrite="dynamic")
 
     run_until_caught_up(counts, process, f"{lake}/_checkpoint")

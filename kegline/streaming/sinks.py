@@ -66,9 +66,10 @@ def partition_filter(values: Sequence[tuple], columns: Sequence[str]):
 
 
 def upsert_partitions(updates: DataFrame, uri: str, keys: Sequence[str], partition_by: Sequence[str],
-                      schema: StructType) -> list[tuple]:
+                      schema: StructType, combine: Callable[[DataFrame], DataFrame] | None = None) -> list[tuple]:
     """Merge ``updates`` into the table at ``uri`` by ``keys``: rows with an
-    updated key are replaced, others kept. Only the partitions the updates
+    updated key are replaced, others kept. With ``combine``, old and new rows
+    are put through it together instead, and it returns one row per key. Only the partitions the updates
     touch are read and rewritten (a dynamic overwrite), and the merged rows
     are checkpointed first so the rewrite never reads the files it replaces.
     Replaying the same updates gives the same table. Returns the touched
@@ -82,8 +83,11 @@ def upsert_partitions(updates: DataFrame, uri: str, keys: Sequence[str], partiti
     existing = try_read(spark, uri, schema)
     if existing is not None:
         existing = existing.where(partition_filter(touched, partition_by))
-        cond = reduce(lambda a, b: a & b, [existing[k].eqNullSafe(updates[k]) for k in keys])
-        merged = existing.join(updates, cond, "left_anti").unionByName(updates)
+        if combine:
+            merged = combine(existing.unionByName(updates)).select(*schema.fieldNames())
+        else:
+            cond = reduce(lambda a, b: a & b, [existing[k].eqNullSafe(updates[k]) for k in keys])
+            merged = existing.join(updates, cond, "left_anti").unionByName(updates)
     else:
         merged = updates
     write_parquet(merged.checkpoint(), uri, partition_by=partition_by, overwrite="dynamic")

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kegline.plans import feed, history, silver
 from kegline.schema import RECORDS_SCHEMA
-from kegline.sources.lake import new_run_dir, read_parquet
+from kegline.sources.lake import list_layer_files, new_run_dir, read_parquet
 from kegline.streaming import jobs
 
 from tests.conftest import assert_same_rows, data_root
@@ -81,3 +82,45 @@ def test_feed_stream_restart_with_refetches(spark, root01):
         "feed", "feed_day", "page", "pos", "id", "record"
     )
     compare(got, feed.BRONZE_INGEST_FEED_SQL, root01, "record")
+
+
+def _deliver(spark, src, number, rows, schema):
+    """Write one delivery of a stream and return the stream over all of them."""
+    spark.createDataFrame(rows, schema).write.parquet(f"{src}/part={number}")
+    return spark.readStream.schema(schema).parquet(f"{src}/*")
+
+
+def test_rows_without_id_hold_a_fetch_run_together(spark):
+    day = dt.date(2026, 1, 5)
+    row = lambda id, minute: tuple(
+        {"id": id, "name": id, "ingest_date": day, "fetched_at": dt.datetime(2026, 1, 5, 8) + dt.timedelta(minutes=minute)}.get(f.name)
+        for f in RECORDS_SCHEMA
+    )
+    lake = new_run_dir(spark, "stream_lake")
+    stream = _deliver(spark, new_run_dir(spark, "stream_src"), 0, [row("a", 0), row(None, 50), row("b", 100)], RECORDS_SCHEMA)
+    jobs.directory_upsert_stream(stream, lake)
+    assert {r.id for r in read_parquet(spark, f"{lake}/current", jobs.CURRENT_SCHEMA).collect()} == {"a", "b"}
+
+
+def test_scan_refetched_as_empty_yields_nothing(spark):
+    day, at = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5, 8)
+    page = lambda fetch, number, body: (fetch, "f", day, number, 2, 200, at + dt.timedelta(minutes=fetch), body)
+    src, lake = new_run_dir(spark, "stream_src"), new_run_dir(spark, "stream_lake")
+    jobs.feed_ingest_stream(_deliver(spark, src, 0, [page(1, 1, '[{"id": "a"}]'), page(2, 2, "[]")], jobs.FEED_PAGES_SCHEMA), lake)
+    assert [r.id for r in jobs.complete_feed_records(spark, lake).collect()] == ["a"]
+    jobs.feed_ingest_stream(_deliver(spark, src, 1, [page(3, 1, "[]")], jobs.FEED_PAGES_SCHEMA), lake)
+    assert jobs.complete_feed_records(spark, lake).collect() == []
+
+
+def test_closed_days_are_written_once(spark):
+    def rows(number, country):
+        day = dt.date(2026, 1, number)
+        known = {"id": "a", "country": country, "ingest_date": day, "fetched_at": dt.datetime(2026, 1, number, 8)}
+        return [tuple(known.get(f.name) for f in RECORDS_SCHEMA)]
+
+    src, lake = new_run_dir(spark, "stream_src"), new_run_dir(spark, "stream_lake")
+    files = lambda: {f.path for f in list_layer_files(spark, f"{lake}/closed").collect()}
+    jobs.daily_counts_with_lateness_stream(_deliver(spark, src, 0, rows(1, "X") + rows(4, "X"), RECORDS_SCHEMA), lake)
+    first = files()
+    jobs.daily_counts_with_lateness_stream(_deliver(spark, src, 1, rows(9, "X"), RECORDS_SCHEMA), lake)
+    assert len(first) == 1 and first < files() and len(files()) == 2
