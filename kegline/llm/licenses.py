@@ -1,17 +1,20 @@
 """License notices in documents, found by conditional compression.
 
 A block of text that a license notice explains compresses much better with that
-notice as the dictionary. Lines that speak of rights are compressed with each
-notice as a raw zstandard dictionary, notices are ranked by the bytes saved, and
-the best is confirmed by its exact differences in wording.
+notice as the dictionary. Short blocks around all words that speak of rights are
+compressed with each notice as a raw zstandard dictionary. Where that saves
+bytes, the notice is looked for word by word, across line breaks, and counts if
+few words differ.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -31,8 +34,13 @@ NOTICES = {
 }
 CUE = re.compile(r"(?i)licen[sc]|copyright|redistribut|public domain|creative commons|permission is")
 WORD = re.compile(r"[\w.-]*\w")
+NUMBER = re.compile(r"v?[\d.]+")
 DIFFERENT = 0.2  # share of a notice's words that may differ, numbers aside
 
+BEFORE, AFTER, STRIDE = 150, 250, 100  # characters of a block around its cue, and between the cues of two blocks
+PARAMETERS = zstandard.ZstdCompressionParameters.from_level(9, window_log=17)
+
+_TYPES = {"doc_id": pa.int64(), "line": pa.int64(), "license": pa.string(), "saved_bytes": pa.int64(), "differences": pa.list_(pa.string()), "text": pa.string()}
 _FIELDS = "doc_id long, line long, license string, saved_bytes long, differences array<string>, text string"
 
 
@@ -47,44 +55,115 @@ def wording_differences(notice: list[str], words: list[str]) -> list[str]:
     return [f"-{w}" for k, w in enumerate(notice) if k not in found] + [f"+{words[k]}" for k in range(first, last) if k not in taken]
 
 
+def places(notice: np.ndarray, words: np.ndarray, allowed: float) -> list[tuple[int, int]]:
+    """Where ``notice`` stands in ``words`` with at most ``allowed`` words missing or
+    added: ranges that don't overlap, the closest wording first."""
+    one, at = 1 << 32, np.arange(len(words) + 1)
+    added = at * one
+    row = len(words) - at  # differences so far, times one, and how far from the end the range starts
+    for word in notice:
+        missing = row + one
+        missing[1:] = np.where(words == word, np.minimum(row[:-1], missing[1:]), missing[1:])
+        row = np.minimum.accumulate(missing - added) + added
+    cost, start = row >> 32, len(words) - (row & (one - 1))
+    ends = np.flatnonzero((cost <= allowed) & (start < at))
+    taken, found = np.zeros(len(words), bool), []
+    for end in ends[np.argsort(cost[ends], kind="stable")].tolist():
+        first = int(start[end])
+        if not taken[first:end].any():
+            taken[first:end] = True
+            found.append((first, end))
+    return found
+
+
+class _Notice:
+    """A notice as dictionary and as words."""
+
+    def __init__(self, name: str, text: str, numbers: dict[str, int]):
+        self.name, self.words = name, WORD.findall(text.lower())
+        self.ids = np.array([numbers.setdefault(w, len(numbers)) for w in self.words])
+        self.counts = np.bincount(self.ids)
+        data = zstandard.ZstdCompressionDict(text.encode() * 2, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        data.precompute_compress(compression_params=PARAMETERS)
+        self.compress = zstandard.ZstdCompressor(compression_params=PARAMETERS, dict_data=data).compress
+        self.allowed = DIFFERENT * len(self.words)
+        self.numbers = sum(bool(NUMBER.fullmatch(w)) for w in self.words)
+        starts = [m.start() for m in WORD.finditer(text.lower())]
+        cues = [0, *(bisect_left(starts, m.start()) for m in CUE.finditer(text)), len(starts)]
+        apart = max(b - a for a, b in zip(cues, cues[1:]))
+        self.reach = min(len(starts), 2 * apart) * 5 // 4 + STRIDE // 2  # words between a cue and the next one or an end
+
+    def regions(self, cues: list[int], size: int) -> Iterator[tuple[int, int]]:
+        """The words within reach of ``cues``, as ranges that don't overlap."""
+        first = last = None
+        for cue in cues:
+            if last is not None and cue - self.reach <= last:
+                last = min(size, cue + self.reach)
+                continue
+            if last is not None:
+                yield first, last
+            first, last = max(0, cue - self.reach), min(size, cue + self.reach)
+        if last is not None:
+            yield first, last
+
+
+def notices_in(text: str, known: list[_Notice], numbers: dict[str, int]) -> list[tuple[int, str, int, list[str], str]]:
+    """All notices in a text: line, license, bytes saved, differences and wording."""
+    cues, plain = [], zstandard.ZstdCompressor(compression_params=PARAMETERS).compress
+    for cue in CUE.finditer(text):
+        if not cues or cue.start() >= cues[-1] + STRIDE:
+            cues.append(cue.start())
+    if not cues:
+        return []
+    spans = [m.span() for m in WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    ids = np.array([numbers.get(w, -1) for w in words])
+    starts = [a for a, _ in spans]
+    blocks = [text[max(0, c - BEFORE) : c + AFTER].encode() for c in cues]
+    sizes, at = [len(plain(b)) for b in blocks], [bisect_left(starts, c) for c in cues]
+    found = []
+    for notice in known:
+        explained = [w for w, b, size in zip(at, blocks, sizes) if len(notice.compress(b)) < size]
+        for low, high in notice.regions(explained, len(words)):
+            near = ids[low:high]
+            held = np.bincount(near[near >= 0], minlength=len(notice.counts))[: len(notice.counts)]
+            if len(notice.ids) - np.minimum(held, notice.counts).sum() > notice.allowed + notice.numbers:
+                continue
+            for first, end in places(notice.ids, near, notice.allowed + 2 * notice.numbers):
+                first, end = low + first, low + end
+                changed = wording_differences(notice.words, words[first:end])
+                counted = sum(not NUMBER.fullmatch(c[1:]) for c in changed)
+                if counted <= notice.allowed:
+                    block = text[spans[first][0] : spans[end - 1][1]].encode()
+                    saved = len(plain(block)) - len(notice.compress(block))
+                    found.append((len(changed) - len(notice.words), -saved, notice.name, first, end, changed))
+    taken, rows = np.zeros(len(words), bool), []
+    for _, saved, name, first, end, changed in sorted(found):
+        if not taken[first:end].any():
+            taken[first:end] = True
+            a, b = spans[first][0], spans[end - 1][1]
+            b += len(re.match(r"[^\w\s]*", text[b : b + 9])[0])
+            rows.append((text.count("\n", 0, a) + 1, name, -saved, changed, text[a:b]))
+    return sorted(rows)
+
+
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """License notices stated in documents.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
-    row for each line with a notice: doc_id, line (from 1), license (a key of
-    ``notices``), saved_bytes, differences in wording (other numbers don't count
-    against a notice) and the line's text. Equal savings are ranked by wording,
-    then by name. Documents without a notice have no row."""
+    row for each notice, however long its line is: doc_id, line (from 1) where it
+    begins, license (a key of ``notices``), saved_bytes, differences in wording
+    (other numbers don't count against a notice) and its text. Of notices found in
+    the same words, the one with the most words in common counts, then the one that
+    saves most, then the first by name. Documents without a notice have no row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = zstandard.ZstdCompressor(level=9)
-        known = {
-            name: (zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(text.encode() * 2, dict_type=zstandard.DICT_TYPE_RAWCONTENT)), WORD.findall(text.lower()))
-            for name, text in sorted(notices.items())
-        }
+        numbers: dict[str, int] = {}
+        known = [_Notice(name, text, numbers) for name, text in sorted(notices.items())]
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if not text or not CUE.search(text):
-                    continue
-                for number, line in enumerate(text.split("\n"), 1):
-                    if not CUE.search(line):
-                        continue
-                    block, words = line.encode(), WORD.findall(line.lower())
-                    size = len(plain.compress(block))
-                    ranked = []
-                    for name, (compressor, notice) in known.items():
-                        saved = size - len(compressor.compress(block))
-                        if saved > 0:
-                            changed = wording_differences(notice, words)
-                            ranked.append((-saved, len(changed), name, changed, len(notice)))
-                    for saved, _, name, changed, length in sorted(ranked):
-                        if sum(not re.fullmatch(r"[-+]v?[\d.]+", c) for c in changed) <= DIFFERENT * length:
-                            rows.append((doc, number, name, -saved, changed, line))
-                            break
-            names = ["doc_id", "line", "license", "saved_bytes", "differences", "text"]
-            types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.string()]
-            columns = list(zip(*rows)) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+            texts = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            rows = [(doc, *row) for doc, text in texts if text for row in notices_in(text, known, numbers)]
+            columns = list(zip(*rows)) if rows else [[]] * len(_TYPES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.values())], names=list(_TYPES))
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, _FIELDS)

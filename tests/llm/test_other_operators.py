@@ -83,6 +83,17 @@ def test_licenses_are_named_and_told_apart(spark, odd_docs):
     assert find_licenses(odd_docs).collect() == []
 
 
+def test_all_notices_of_a_long_line_are_found(spark):
+    # Made-up text without line breaks.
+    filler = " ".join(f"w{k * k % 9973}" for k in range(20_000))
+    text = f"{filler} Released under the MIT License. {filler} Licensed under CC BY 4.0. Licensed under the Apache License, Version 2.0."
+    found = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert sorted((r.line, r.license, r.text) for r in found) == [
+        (1, "Apache-2.0", "Licensed under the Apache License, Version 2.0."), (1, "CC-BY-4.0", "Licensed under CC BY 4.0."),
+        (1, "MIT", "Released under the MIT License."),
+    ]
+
+
 def test_audit_finds_every_difference_and_nothing_else(spark):
     rows = [(k % 3, k * 5000, f"record {k}") for k in range(900)]
     damaged = [(a, o, "damaged" if o == 10_000 else c) for a, o, c in rows if o != 45_000] + [(1, 77, None), (9, 0, "new")]
