@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -19,24 +19,31 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-# Short notices by which texts state their license, by SPDX identifier.
+# Notices by which texts state their license, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright to this work.",
-}
+    "Apache-{version}": ("Licensed under the Apache License, Version {version}.",),
+    "MIT": ("Released under the MIT License.",),
+    "GPL-{version}": ("This work is licensed under the GNU General Public License, version {version}.",),
+    "LGPL-{version}": ("This library is licensed under the GNU Lesser General Public License, version {version}.",),
+    "AGPL-{version}": ("This work is licensed under the GNU Affero General Public License, version {version}.",),
+    "MPL-{version}": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}.",),
+    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted.",),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright to this work.",),
+} | {f"CC-{kind}-{{version}}": (f"Licensed under CC {kind} {{version}}.",) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")}
+# What a license is called: a notice with other words in between speaks of another license.
+NAMES = {
+    "Apache": ("Apache License",),
+    "MIT": ("MIT License",),
+    "GPL": ("GNU General Public License",),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License"),
+    "AGPL": ("GNU Affero General Public License",),
+    "MPL": ("Mozilla Public License",),
+} | {f"CC-{kind}": (f"CC {kind}",) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")}
 CUE = re.compile(r"(?i)licen[sc]|copyright|redistribut|public domain|creative commons|permission is")
-WORD = re.compile(r"[\w.-]*\w")
-NUMBER = re.compile(r"v?[\d.]+")
+WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+SAME = {"v": "version", "licence": "license", "licenced": "licensed"}
+ANY = "0.0"  # stands for {version} among a notice's words
 DIFFERENT = 0.2  # share of a notice's words that may differ, numbers aside
-
 BEFORE, AFTER, STRIDE = 150, 250, 100  # characters of a block around its cue, and between the cues of two blocks
 PARAMETERS = zstandard.ZstdCompressionParameters.from_level(9, window_log=17)
 
@@ -44,15 +51,20 @@ _TYPES = {"doc_id": pa.int64(), "line": pa.int64(), "license": pa.string(), "sav
 _FIELDS = "doc_id long, line long, license string, saved_bytes long, differences array<string>, text string"
 
 
-def wording_differences(notice: list[str], words: list[str]) -> list[str]:
-    """The notice's words that are missing (-) and words put between those found (+)."""
-    same = [m for m in SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return [f"-{w}" for w in notice]
-    first, last = same[0].a, same[-1].a + same[-1].size
-    taken = {k for m in same for k in range(m.a, m.a + m.size)}
-    found = {k for m in same for k in range(m.b, m.b + m.size)}
-    return [f"-{w}" for k, w in enumerate(notice) if k not in found] + [f"+{words[k]}" for k in range(first, last) if k not in taken]
+def split_words(text: str) -> tuple[list[tuple[int, int]], list[str], list[str]]:
+    """Where the words of a text are, the words, and the words with ``#`` for each
+    number that doesn't begin a sentence."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    words = [SAME.get(w, w) for w in (text[a:b].lower() for a, b in spans)]
+    keys = [
+        "#" if w[0].isdigit() and (not k or words[k - 1] == "version" or "." not in text[spans[k - 1][1] : spans[k][0]]) else w
+        for k, w in enumerate(words)
+    ]
+    return spans, words, keys
+
+
+def full_version(number: str) -> str:
+    return number if "." in number else f"{number}.0"
 
 
 def places(notice: np.ndarray, words: np.ndarray, allowed: float) -> list[tuple[int, int]]:
@@ -80,19 +92,48 @@ class _Notice:
     """A notice as dictionary and as words."""
 
     def __init__(self, name: str, text: str, numbers: dict[str, int]):
-        self.name, self.words = name, WORD.findall(text.lower())
-        self.ids = np.array([numbers.setdefault(w, len(numbers)) for w in self.words])
+        self.name, self.family = name, re.sub(r"-(\{version\}|\d+\.\d+)$", "", name)
+        text = text.replace("{version}", ANY)
+        spans, self.words, self.keys = split_words(text)
+        self.ids = np.array([numbers.setdefault(w, len(numbers)) for w in self.keys])
         self.counts = np.bincount(self.ids)
         data = zstandard.ZstdCompressionDict(text.encode() * 2, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         data.precompute_compress(compression_params=PARAMETERS)
         self.compress = zstandard.ZstdCompressor(compression_params=PARAMETERS, dict_data=data).compress
         self.allowed = DIFFERENT * len(self.words)
-        self.numbers = sum(bool(NUMBER.fullmatch(w)) for w in self.words)
-        starts = [m.start() for m in WORD.finditer(text.lower())]
+        self.unstated = 2 * (ANY in self.words)  # the words that state a version may be missing
+        called = [split_words(n)[1] for n in NAMES.get(self.family, ())]
+        self.called = [range(k, k + len(n)) for n in called for k in range(len(self.words)) if self.words[k : k + len(n)] == n]
+        starts = [a for a, _ in spans]
         cues = [0, *(bisect_left(starts, m.start()) for m in CUE.finditer(text)), len(starts)]
         apart = max(b - a for a, b in zip(cues, cues[1:]))
         self.reach = min(len(starts), 2 * apart) * 5 // 4 + STRIDE // 2  # words between a cue and the next one or an end
 
+    def compare(self, words: list[str], keys: list[str]) -> tuple[str, list[str]] | None:
+        """The license that ``words`` state, with the version they give, and the notice's
+        words that are missing (-) and words put between those found (+). None if they
+        differ too much, or speak of another license or version."""
+        same = [m for m in SequenceMatcher(None, keys, self.keys, autojunk=False).get_matching_blocks() if m.size]
+        at = {m.b + k: m.a + k for m in same for k in range(m.size)}
+        whole = sum(all(at.get(k) == at.get(n[0], -1) + k - n[0] and words[at[k]] == self.words[k] for k in n) for n in self.called)
+        if not same or 2 * whole < len(self.called):
+            return None
+        license, changed, counted = self.family if ANY in self.words else self.name, [], 0
+        for k, word in enumerate(self.words):
+            if k not in at:
+                changed.append("-{version}" if word == ANY else f"-{word}")
+                counted += not (word[0].isdigit() or word == "version" and self.words[k + 1 : k + 2] == [ANY])
+            elif word == ANY:
+                license = self.name.replace("{version}", full_version(words[at[k]]))
+            elif word != words[at[k]]:
+                if k and self.words[k - 1] == "version" and full_version(word) != full_version(words[at[k]]):
+                    return None
+                changed += [f"-{word}", f"+{words[at[k]]}"]
+        taken = set(at.values())
+        added = [words[k] for k in range(same[0].a, same[-1].a + same[-1].size) if k not in taken]
+        counted += sum(not w[0].isdigit() for w in added)
+        return (license, changed + [f"+{w}" for w in added]) if counted <= self.allowed else None
+
     def regions(self, cues: list[int], size: int) -> Iterator[tuple[int, int]]:
         """The words within reach of ``cues``, as ranges that don't overlap."""
         first = last = None
@@ -115,9 +156,8 @@ def notices_in(text: str, known: list[_Notice], numbers: dict[str, int]) -> list
             cues.append(cue.start())
     if not cues:
         return []
-    spans = [m.span() for m in WORD.finditer(text)]
-    words = [text[a:b].lower() for a, b in spans]
-    ids = np.array([numbers.get(w, -1) for w in words])
+    spans, words, keys = split_words(text)
+    ids = np.array([numbers.get(w, -1) for w in keys])
     starts = [a for a, _ in spans]
     blocks = [text[max(0, c - BEFORE) : c + AFTER].encode() for c in cues]
     sizes, at = [len(plain(b)) for b in blocks], [bisect_left(starts, c) for c in cues]
@@ -127,16 +167,15 @@ def notices_in(text: str, known: list[_Notice], numbers: dict[str, int]) -> list
         for low, high in notice.regions(explained, len(words)):
             near = ids[low:high]
             held = np.bincount(near[near >= 0], minlength=len(notice.counts))[: len(notice.counts)]
-            if len(notice.ids) - np.minimum(held, notice.counts).sum() > notice.allowed + notice.numbers:
+            if len(notice.ids) - np.minimum(held, notice.counts).sum() > notice.allowed + notice.unstated:
                 continue
-            for first, end in places(notice.ids, near, notice.allowed + 2 * notice.numbers):
+            for first, end in places(notice.ids, near, notice.allowed + notice.unstated):
                 first, end = low + first, low + end
-                changed = wording_differences(notice.words, words[first:end])
-                counted = sum(not NUMBER.fullmatch(c[1:]) for c in changed)
-                if counted <= notice.allowed:
+                stated = notice.compare(words[first:end], keys[first:end])
+                if stated:
                     block = text[spans[first][0] : spans[end - 1][1]].encode()
                     saved = len(plain(block)) - len(notice.compress(block))
-                    found.append((len(changed) - len(notice.words), -saved, notice.name, first, end, changed))
+                    found.append((len(stated[1]) - len(notice.words), -saved, stated[0], first, end, stated[1]))
     taken, rows = np.zeros(len(words), bool), []
     for _, saved, name, first, end, changed in sorted(found):
         if not taken[first:end].any():
@@ -147,19 +186,20 @@ def notices_in(text: str, known: list[_Notice], numbers: dict[str, int]) -> list
     return sorted(rows)
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
     """License notices stated in documents.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
     row for each notice, however long its line is: doc_id, line (from 1) where it
-    begins, license (a key of ``notices``), saved_bytes, differences in wording
-    (other numbers don't count against a notice) and its text. Of notices found in
+    begins, license, saved_bytes, differences in wording and its text. The license is a
+    key of ``notices``, with the version that the text gives in place of ``{version}``;
+    it ends before the version if the text gives none. Of notices found in
     the same words, the one with the most words in common counts, then the one that
     saves most, then the first by name. Documents without a notice have no row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, int] = {}
-        known = [_Notice(name, text, numbers) for name, text in sorted(notices.items())]
+        known = [_Notice(name, text, numbers) for name, texts in sorted(notices.items()) for text in texts]
         for batch in batches:
             texts = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
             rows = [(doc, *row) for doc, text in texts if text for row in notices_in(text, known, numbers)]

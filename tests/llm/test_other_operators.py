@@ -79,7 +79,7 @@ def test_licenses_are_named_and_told_apart(spark, odd_docs):
     lines = ["Released under the MIT License.", "licensed under the apache license, version 1.1", "No license is given here at all.", None]
     docs = spark.createDataFrame([(k, f"Text\n{x}" if x else x) for k, x in enumerate(lines)], "doc_id long, text string")
     found = {r.doc_id: (r.line, r.license, r.differences) for r in find_licenses(docs).collect()}
-    assert found == {0: (2, "MIT", []), 1: (2, "Apache-2.0", ["-2.0"])}
+    assert found == {0: (2, "MIT", []), 1: (2, "Apache-1.1", [])}
     assert find_licenses(odd_docs).collect() == []
 
 
@@ -94,6 +94,19 @@ def test_all_notices_of_a_long_line_are_found(spark):
     ]
 
 
+def test_licenses_have_the_version_that_the_text_gives(spark):
+    stated = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License. 7 people wrote it.": "GPL",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0", "Licensed under CC BY-NC-SA 2.5.": "CC-BY-NC-SA-2.5",
+        "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(stated)), "doc_id long, text string")
+    found = {r.doc_id: r.license for r in find_licenses(docs).collect()}
+    assert [found.get(k) for k in range(len(stated))] == list(stated.values())
+
+
 def test_audit_finds_every_difference_and_nothing_else(spark):
     rows = [(k % 3, k * 5000, f"record {k}") for k in range(900)]
     damaged = [(a, o, "damaged" if o == 10_000 else c) for a, o, c in rows if o != 45_000] + [(1, 77, None), (9, 0, "new")]
