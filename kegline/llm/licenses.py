@@ -13,23 +13,61 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-# Notices by which texts state their license, by SPDX identifier.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_FREE = (
+    "{program} is free software: you can redistribute it and/or modify it under the terms of the {license} as published by"
+    " the Free Software Foundation, either version {{version}} of the License, or (at your option) any later version."
+)
+
+
+def _gnu(program: str, license: str) -> tuple[str, ...]:
+    return (
+        f"This {program} is licensed under the {license}, version {{version}}.", f"{license} Version {{version}}",
+        _FREE.format(program=f"This {program}", license=license),
+        f"under the terms of version {{version}} of the {license} as published by the Free Software Foundation",
+    )
+
+
+# Sentences and file headers by which texts state their license, by SPDX identifier.
+# The licenses' own texts are in license_texts.
 NOTICES = {
-    "Apache-{version}": ("Licensed under the Apache License, Version {version}.",),
-    "MIT": ("Released under the MIT License.",),
-    "GPL-{version}": ("This work is licensed under the GNU General Public License, version {version}.",),
-    "LGPL-{version}": ("This library is licensed under the GNU Lesser General Public License, version {version}.",),
-    "AGPL-{version}": ("This work is licensed under the GNU Affero General Public License, version {version}.",),
-    "MPL-{version}": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}.",),
+    "Apache-{version}": (
+        "Licensed under the Apache License, Version {version}.",
+        'Licensed under the Apache License, Version {version} (the "License"); you may not use this file except in compliance with the'
+        " License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-{version} Unless required by applicable"
+        ' law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR'
+        " CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and"
+        " limitations under the License.",
+    ),
+    "MIT": ("Released under the MIT License.", "Licensed under the MIT License."),
+    "GPL-{version}": _gnu("work", "GNU General Public License"),
+    "LGPL-{version}": _gnu("library", "GNU Lesser General Public License") + _gnu("library", "GNU Library General Public License"),
+    "AGPL-{version}": _gnu("work", "GNU Affero General Public License"),
+    "MPL-{version}": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}. If a copy of the MPL was not"
+        " distributed with this file, You can obtain one at http://mozilla.org/MPL/{version}/.",
+    ),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted.",),
     "CC0-1.0": ("To the extent possible under law, the author has waived all copyright to this work.",),
-} | {f"CC-{kind}-{{version}}": (f"Licensed under CC {kind} {{version}}.",) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")}
+} | {
+    f"CC-{kind}-{{version}}": (
+        f"Licensed under CC {kind} {{version}}.", f"licensed under a Creative Commons {name} {{version}} International License",
+        f"licensed under the Creative Commons {name} {{version}} License", f"Creative Commons {name} {{version}} International Public License",
+    )
+    for kind, name in CREATIVE_COMMONS.items()
+}
 # What a license is called: a notice with other words in between speaks of another license.
 NAMES = {
     "Apache": ("Apache License",),
@@ -38,8 +76,9 @@ NAMES = {
     "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License"),
     "AGPL": ("GNU Affero General Public License",),
     "MPL": ("Mozilla Public License",),
-} | {f"CC-{kind}": (f"CC {kind}",) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")}
-CUE = re.compile(r"(?i)licen[sc]|copyright|redistribut|public domain|creative commons|permission is")
+} | {f"CC-{kind}": (f"CC {kind}", f"Creative Commons {name}") for kind, name in CREATIVE_COMMONS.items()}
+IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*\w[\w.+:-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*\w[\w.+:-]*\)*)*)")
+CUE = re.compile(r"(?i)licen[sc]|copyright|redistribut|public domain|creative commons|permission (?:is|to)")
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 SAME = {"v": "version", "licence": "license", "licenced": "licensed"}
 ANY = "0.0"  # stands for {version} among a notice's words
@@ -47,6 +86,13 @@ DIFFERENT = 0.2  # share of a notice's words that may differ, numbers aside
 BEFORE, AFTER, STRIDE = 150, 250, 100  # characters of a block around its cue, and between the cues of two blocks
 PARAMETERS = zstandard.ZstdCompressionParameters.from_level(9, window_log=17)
 
+@cache
+def all_notices() -> dict[str, tuple[str, ...]]:
+    """``NOTICES`` and the full texts of licenses."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files("kegline.llm") / "license_texts").iterdir()}
+    return NOTICES | {name: (*NOTICES.get(name, ()), text) for name, text in texts.items()}
+
+
 _TYPES = {"doc_id": pa.int64(), "line": pa.int64(), "license": pa.string(), "saved_bytes": pa.int64(), "differences": pa.list_(pa.string()), "text": pa.string()}
 _FIELDS = "doc_id long, line long, license string, saved_bytes long, differences array<string>, text string"
 
@@ -175,8 +221,12 @@ def notices_in(text: str, known: list[_Notice], numbers: dict[str, int]) -> list
                 if stated:
                     block = text[spans[first][0] : spans[end - 1][1]].encode()
                     saved = len(plain(block)) - len(notice.compress(block))
-                    found.append((len(stated[1]) - len(notice.words), -saved, stated[0], first, end, stated[1]))
+                    missing = sum(c[0] == "-" for c in stated[1])
+                    found.append((len(stated[1]) + missing - len(notice.words), -saved, stated[0], first, end, stated[1]))
     taken, rows = np.zeros(len(words), bool), []
+    for m in IDENTIFIER.finditer(text):
+        taken[bisect_left(starts, m.start()) : bisect_left(starts, m.end())] = True
+        rows.append((text.count("\n", 0, m.start()) + 1, m[1].rstrip(".:"), 0, [], m[0]))
     for _, saved, name, first, end, changed in sorted(found):
         if not taken[first:end].any():
             taken[first:end] = True
@@ -186,17 +236,20 @@ def notices_in(text: str, known: list[_Notice], numbers: dict[str, int]) -> list
     return sorted(rows)
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """License notices stated in documents.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
     row for each notice, however long its line is: doc_id, line (from 1) where it
     begins, license, saved_bytes, differences in wording and its text. The license is a
-    key of ``notices``, with the version that the text gives in place of ``{version}``;
-    it ends before the version if the text gives none. Of notices found in
+    key of ``notices`` (by default ``all_notices()``), with the version that the text gives in place of ``{version}``;
+    it ends before the version if the text gives none. Lines with an SPDX identifier
+    give the license themselves, and 0 bytes saved. Of notices found in
     the same words, the one with the most words in common counts, then the one that
     saves most, then the first by name. Documents without a notice have no row."""
 
+    notices = notices or all_notices()
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, int] = {}
         known = [_Notice(name, text, numbers) for name, texts in sorted(notices.items()) for text in texts]

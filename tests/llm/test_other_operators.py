@@ -1,6 +1,7 @@
 """Chats, vectors, pseudonyms, licenses and archive trees on small made-up rows."""
 
 import re
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from kegline.llm.chat import best_paths, format_chats, linear_replies, read_loss, read_turns
 from kegline.llm.embedding_links import linked_vectors
 from kegline.llm.fixity import audit_fixity
-from kegline.llm.licenses import find_licenses
+from kegline.llm.licenses import all_notices, find_licenses
 from kegline.llm.pseudonyms import luhn_digit, permute, pseudonymize, pseudonymize_text
 
 KEY = b"only for tests"
@@ -107,6 +108,16 @@ def test_licenses_have_the_version_that_the_text_gives(spark):
     assert [found.get(k) for k in range(len(stated))] == list(stated.values())
 
 
+def test_full_license_texts_and_headers_are_found_across_lines(spark):
+    notices = {name: texts[-1] for name, texts in all_notices().items() if "{" not in name}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= set(notices)
+    header = all_notices()["GPL-{version}"][2].replace("{version}", "2")
+    cases = [(name, " ".join(text.split())) for name, text in notices.items()] + [("GPL-2.0", header), ("MIT OR Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0")]
+    docs = [(k, "Title\n\n" + (textwrap.fill(text, 50) if k < len(notices) + 1 else text) + "\n\nThe end") for k, (_, text) in enumerate(cases)]
+    found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [(k, 3, name) for k, (name, _) in enumerate(cases)]
+
+
 def test_audit_finds_every_difference_and_nothing_else(spark):
     rows = [(k % 3, k * 5000, f"record {k}") for k in range(900)]
     damaged = [(a, o, "damaged" if o == 10_000 else c) for a, o, c in rows if o != 45_000] + [(1, 77, None), (9, 0, "new")]
