@@ -27,8 +27,10 @@ FINDERS = {
     "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})(?![\d/-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}",
 }
+CARD, GROUP = re.compile(FINDERS["card"], re.ASCII), re.compile("[0-9]+")
+USUAL_CARD = re.compile(r"[2-6](?:\d{12,18}|\d{3}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{3}([ -])\d{6}\2\d{4,5})", re.ASCII)
 FIND = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FINDERS.items()), re.ASCII)
 MAYBE = re.compile(r"[0-9@]|[:=]\s*[\"']?[A-Za-z]").search
 
@@ -82,14 +84,35 @@ def _digits(text: str, digits: str) -> str:
     return re.sub("[0-9]", lambda _: next(left), text)
 
 
-def _card(text: str, key: bytes) -> str | None:
-    digits = re.sub("[^0-9]", "", text)
-    if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
-        return None
-    body = _spelling(digits[:-1], key, "card")
+def _card(text: str, key: bytes) -> str:
+    body = _spelling(re.sub("[^0-9]", "", text)[:-1], key, "card")
     return _digits(text, body + luhn_digit(body))
 
 
+def _card_from(text: str, start: int) -> tuple[bool, int] | None:
+    """Whether the card number that begins at ``start`` is written as usual, and its
+    end. Numbers next to it, such as an expiry date, aren't part of it: of the runs
+    of whole groups of digits with a right check digit, a usual one counts, then the longest."""
+    run, found = CARD.match(text, start), []
+    for group in GROUP.finditer(run[0] if run else ""):
+        end = start + group.end()
+        digits = re.sub("[^0-9]", "", text[start:end])
+        if len(digits) > 12 and not GROUP.match(text, end) and luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1:
+            found.append((bool(USUAL_CARD.fullmatch(text, start, end)), end))
+    return max(found, default=None)
+
+
+def card_end(text: str, start: int) -> int | None:
+    """Where the card number that begins at ``start`` ends. None if none does, or if
+    only one that isn't written as usual does and a usual one begins within it."""
+    found = _card_from(text, start)
+    if not found:
+        return None
+    usual, end = found
+    later = [start + g.start() for g in re.finditer(r"(?<=[ -])[0-9]", text[start:end])]
+    return None if not usual and any((_card_from(text, k) or (False,))[0] for k in later) else end
+
+
 def _ip(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
@@ -142,15 +165,20 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, int]:
     a value but isn't valid (a card's check digit, an address, a date) stays."""
     if not MAYBE(text):
         return text, 0
-    count = 0
-
-    def one(match: re.Match) -> str:
-        nonlocal count
-        new = REPLACE[match.lastgroup](match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-
-    return FIND.sub(one, text), count
+    out, count, kept, at = [], 0, 0, 0
+    while match := FIND.search(text, at):
+        start, at = match.span()
+        if match.lastgroup == "card":
+            end = card_end(text, start)
+            if end is None:  # go on behind the first digits: another value may follow them
+                at = GROUP.match(text, start).end()
+                continue
+            at = end
+        new = REPLACE[match.lastgroup](text[start:at], key)
+        if new is not None:
+            out += text[kept:start], new
+            count, kept = count + 1, at
+    return "".join(out) + text[kept:], count
 
 
 def pseudonymize(docs: DataFrame, key: str, count_column: str | None = None) -> DataFrame:

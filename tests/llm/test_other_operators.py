@@ -69,6 +69,18 @@ def test_permutations_and_formats():
     assert not any(old in new for old in (card, "ann@mail", "10.0.0.7", "2020-02-29"))
 
 
+def test_cards_next_to_other_numbers_are_replaced():
+    # Made-up texts around a card number for tests.
+    card = "4111111111111111"
+    new = pseudonymize_text(card, KEY)[0]
+    spaced = lambda c: " ".join(c[k : k + 4] for k in range(0, 16, 4))
+    for text in ("{} 12/26", "{} 123", "12 {}", "12 2026 {} 123", "1 2 3 {} 4 5 6", "{}-1"):
+        for form in (str, spaced):
+            assert pseudonymize_text(text.format(form(card)), KEY) == (text.format(form(new)), 1)
+    text, count = pseudonymize_text(f"{card} 10.0.0.7, 12 555-123-4567 88", KEY)
+    assert count == 3 and not any(old in text for old in (card, "10.0.0.7", "555-123-4567"))
+
+
 def test_pseudonyms_keep_rows_and_columns(odd_docs, no_docs):
     new = pseudonymize(odd_docs, "key", "size")
     assert sorted(new.columns) == sorted(odd_docs.columns)
