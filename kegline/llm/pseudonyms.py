@@ -22,7 +22,8 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 
 FINDERS = {
     "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b\W{0,3}[:=]\W{0,3})[\w+/=-]{8,}",
+    "secret": r"(?:(?i:(?<![a-z0-9])(?:token|secret|password|passwd|api[_-]?key))|(?<=[a-z0-9])(?:Token|Secret|Password|Passwd|Api[_-]?Key))"
+    r"(?![A-Za-z0-9])(?:[_.-]+[A-Za-z0-9]+){0,16}+\W{0,3}[:=]\W{0,3}[\w+/=-]{8,}",  # the name may have more parts: access_token, SECRET_KEY
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})(?![\d/-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
@@ -147,7 +148,7 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _secret(text: str, key: bytes) -> str:
-    value = re.search(r"[\w+/=-]{8,}\Z", text)[0].lstrip("=")
+    value = re.fullmatch(r"[^:=]*[:=]\W{0,3}([\w+/=-]{8,})", text, re.ASCII)[1].lstrip("=")
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):  # hexadecimal digits stay such
         new = f"{permute(int(value, 16), 16 ** len(value), key, 'hex'):0{len(value)}x}"
         return text[: len(text) - len(value)] + (new.upper() if value.isupper() else new)

@@ -81,6 +81,15 @@ def test_cards_next_to_other_numbers_are_replaced():
     assert count == 3 and not any(old in text for old in (card, "10.0.0.7", "555-123-4567"))
 
 
+def test_secrets_with_longer_names_are_replaced():
+    value = "Abcdefgh12"  # made up
+    new = pseudonymize_text(f"token = {value}", KEY)[0].removeprefix("token = ")
+    assert new != value
+    for name in ("access_token = ", "client_secret: ", "DB_PASSWORD=", "token=", "app.api-key.value: '", "SECRET_ACCESS_KEY=", "accessToken: "):
+        assert pseudonymize_text(name + value, KEY) == (name + new, 1)
+    assert pseudonymize_text(f"tokens: {value}, secretary: {value}", KEY)[1] == 0
+
+
 def test_pseudonyms_keep_rows_and_columns(odd_docs, no_docs):
     new = pseudonymize(odd_docs, "key", "size")
     assert sorted(new.columns) == sorted(odd_docs.columns)
