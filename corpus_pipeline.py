@@ -22,20 +22,37 @@ from kegline.sources.lake import stored
 from kegline.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those of ``ids``; rows with a NULL doc_id stay."""
-    columns = docs.columns
-    return join_small(docs, stored(ids.select("doc_id").distinct(), "pipeline"), "doc_id", "left_anti", BROADCAST_ROWS).select(*columns)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` stored with a number for each row, as ids may be missing or shared,
+    and the numbers and texts as documents."""
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline")
+    return rows, rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``rows`` without those of ``numbers``."""
+    gone = stored(numbers.select(F.col("doc_id").alias(ROW)), "pipeline")
+    return join_small(rows, gone, ROW, "left_anti", BROADCAST_ROWS).drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than not, by the votes of all quality rules."""
-    return _without(docs, judge(docs).where("quality < 0.5"))
+    rows, texts = _numbered(docs)
+    return _without(rows, judge(texts).where("quality < 0.5"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, and all without words."""
-    return _without(docs, near_duplicates(docs).where("component_id < doc_id"))
+    """The document with the smallest id of each group of near-duplicates, and all
+    without words. One without an id stays only if its whole group has none."""
+    rows, texts = _numbered(docs)
+    copies = stored(near_duplicates(texts).where("component_id < doc_id").select("component_id", F.col("doc_id").alias(ROW)), "pipeline")
+    members = copies.union(copies.select("component_id", F.col("component_id").alias(ROW)).distinct())
+    members = stored(members.join(rows.select(ROW, "doc_id"), ROW), "pipeline")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", ROW))[ROW].alias("first"))
+    return _without(rows, members.join(first, "component_id").where(F.col(ROW) != F.col("first")).select(F.col(ROW).alias("doc_id")))
 
 
 def pseudonymous(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,13 +101,18 @@ def fragment_keys(values: np.ndarray, total: np.ndarray, sizes: _Sizes, cuts: _C
 _FEATURES = "doc_id long, n_shingles long, node long, " + ", ".join(f"s{i} long" for i in range(SKETCH_WORDS)) + ", keys array<long>"
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Running sums of a set's mixed shingles; the last one is the set's name, its node."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values ^ _U(0x5851F42D4C957F2D)))))
+
+
 def _features(words: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, cuts = _Sizes(percent), _Cuts()
         for batch in batches:
             count, node, sketch, keys = [], [], [], []
             for values in shingle_sets(batch.column(1), words):
-                total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values ^ _U(0x5851F42D4C957F2D)))))
+                total = _sums(values)
                 odd = np.bincount((values & _U(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 count.append(len(values))
                 node.append(total[-1:])
@@ -134,7 +139,8 @@ def _fragments(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node, part, held = [], [], []
-            for name, values in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
+            for values in shingle_sets(batch.column(0), words):
+                name = int(_sums(values)[-1:].view(np.int64)[0])
                 for k, piece in enumerate(np.split(values, np.searchsorted(values, cuts))):
                     if len(piece):
                         node.append(name), part.append(k), held.append(piece.view(np.int64))
@@ -167,8 +173,11 @@ def _linked(pairs: DataFrame, features: DataFrame, texts: DataFrame, words: int,
     members = join_small(features.select("node", "doc_id", "n_shingles"), ends, "node", "left_semi", BROADCAST_ROWS)
     chosen = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     chosen = stored(chosen, JOB)
-    wanted = join_small(texts, chosen.select("doc_id", "node"), "doc_id", "inner", BROADCAST_ROWS)
-    pieces = wanted.select("node", "text").mapInArrow(_fragments(words), "node long, fragment int, held array<long>")
+    # Ids only narrow the texts down: rows may share one or have none, so each text names its own set.
+    wanted = join_small(texts, chosen.select("doc_id").distinct(), "doc_id", "left_semi", BROADCAST_ROWS)
+    if not chosen.where("doc_id is null").isEmpty():
+        wanted = wanted.union(texts.where("doc_id is null"))
+    pieces = wanted.select("text").mapInArrow(_fragments(words), "node long, fragment int, held array<long>")
     pieces = pieces.dropDuplicates(["node", "fragment"])
     side = lambda c: pieces.select(F.col("node").alias(c), "fragment", F.col("held").alias(f"in_{c}"))
     overlap = (

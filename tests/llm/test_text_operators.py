@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kegline.llm.bpe import encode_texts
 from kegline.llm.mixing import cycled_weights, mix_sources
 from kegline.llm.ngram_join import near_duplicates
@@ -77,6 +78,16 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, words, percent):
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
+def test_near_duplicates_without_ids_or_with_shared_ones(spark):
+    text = [" ".join(f"{kind}{k}" for k in range(100)) for kind in "abc"]
+    rows = [(1, text[0]), (None, text[0] + " more"), (2, text[1]), (2, text[2]), (3, text[1] + " more"), (4, text[2] + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert found == Counter([(1, 1), (None, 1), (2, 2), (2, 2), (3, 2), (4, 2)])
+    kept = corpus_pipeline.one_of_each(spark, docs.union(docs.limit(1)), "").collect()
+    assert sorted(r.text for r in kept) == text
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark, no_docs):
     assert near_duplicates(no_docs).collect() == []
     docs = spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "A b"), (None, "c")], "doc_id long, text string")
