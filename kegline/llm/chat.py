@@ -54,57 +54,59 @@ def linear_replies(turns: DataFrame) -> DataFrame:
 
 
 def best_paths(messages: DataFrame) -> DataFrame:
-    """The messages (conv_id, depth, role, text) from root to leaf of each tree's best branch.
+    """The messages (conv_id, root_id, depth, role, text) from root to leaf of each tree's best branch.
 
     The branch with the highest mean score wins, then the longest, then that of
     the greatest leaf id; a NULL score counts as 0. A message whose parent is
-    missing is a root. Messages that answer each other in a circle, and answers
-    to them, belong to no branch. Of rows that repeat a message_id one counts."""
+    missing is a root, so a conversation may have several trees. Messages that answer each other in a circle, and answers
+    to them, belong to no branch, nor do rows without conv_id or message_id. Of rows
+    that repeat a message_id one counts."""
     same = ["conv_id", "message_id"]
     messages = stored(messages.where("conv_id is not null and message_id is not null").dropDuplicates(same), "chat")
     there = messages.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("there"))
     jump = messages.select(*same, "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")).join(there, ["conv_id", "parent_id"], "left")
     jump = jump.select(*same, F.when(F.col("there"), F.col("parent_id")).alias("up"), "score", F.lit(1).cast("long").alias("depth"))
+    jump = jump.withColumn("root_id", F.coalesce("up", "message_id"))  # as far up as the jumps have come
     rows, jumps = messages.count(), []
     while True:
         jump = stored(jump, "chat")
         jumps.append(jump)
         if 1 << len(jumps) > 2 * rows or jump.where("up is not null").isEmpty():
             break
-        above = jump.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further"))
+        above = jump.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further"), F.col("root_id").alias("top"))
         jump = jump.join(above, ["conv_id", "up"], "left").select(
             *same, F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"), F.coalesce("top", "root_id").alias("root_id"),
         )
     answered = messages.select("conv_id", F.col("parent_id").alias("message_id")).where("message_id is not null")
     leaves = jumps[-1].where("up is null").join(answered, same, "left_anti")
     rank = F.struct((F.col("score") / F.col("depth")).alias("mean"), "depth", "message_id")
-    path = leaves.groupBy("conv_id").agg(F.max(rank).alias("best")).select("conv_id", "best.message_id")
+    path = leaves.groupBy("conv_id", "root_id").agg(F.max(rank).alias("best")).select("conv_id", "best.message_id")
     for jump in reversed(jumps[:-1]):
         further = path.join(jump.where("up is not null"), same).select("conv_id", F.col("up").alias("message_id"))
         path = stored(path.union(further), "chat")
-    placed = path.join(jumps[-1].select(*same, "depth"), same)
-    return placed.join(messages.select(*same, "role", "text"), same).select("conv_id", "depth", "role", "text")
+    placed = path.join(jumps[-1].select(*same, "root_id", "depth"), same)
+    return placed.join(messages.select(*same, "role", "text"), same).select("conv_id", "root_id", "depth", "role", "text")
 
 
 def format_chats(path: DataFrame) -> DataFrame:
-    """One text per conversation with the parts to learn.
+    """One text per tree of a conversation with the parts to learn.
 
     ``path`` is what ``best_paths`` returns; a NULL role or text counts as empty.
-    Returns conv_id, formatted and loss_spans: start (from 1) and length, in
+    Returns conv_id, root_id, formatted and loss_spans: start (from 1) and length, in
     characters, of each assistant's text within ``formatted``."""
     head = F.concat(F.lit(START), _escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turns = path.select(
-        "conv_id", "depth", F.col("role").eqNullSafe("assistant").alias("learn"), head.alias("head"),
+        "conv_id", "root_id", "depth", F.col("role").eqNullSafe("assistant").alias("learn"), head.alias("head"),
         escape_text(F.coalesce("text", F.lit(""))).alias("body"),
     )
     size = F.length("head") + F.length("body") + len(END)
-    before = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("conv_id", "root_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     turns = turns.withColumn("start", F.coalesce(F.sum(size).over(before), F.lit(0)) + F.length("head") + 1)
     turn = F.struct("depth", F.concat("head", "body", F.lit(END)).alias("text"), "learn", F.col("start").cast("int").alias("start"), F.length("body").alias("length"))
-    chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    chats = turns.groupBy("conv_id", "root_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return chats.select(
-        "conv_id", F.array_join(F.col("turns.text"), "").alias("formatted"),
+        "conv_id", "root_id", F.array_join(F.col("turns.text"), "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["learn"]), lambda t: F.struct(t["start"], t["length"])).alias("loss_spans"),
     )
 

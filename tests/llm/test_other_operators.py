@@ -32,6 +32,14 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert format_chats(best_paths(messages.limit(0))).collect() == []
 
 
+def test_each_tree_of_a_conversation_keeps_its_best_branch(spark):
+    # Made-up messages; message 1 is gone, which makes its answers roots.
+    rows = [(7, 2, 1, "a", 0.1), (7, 3, 1, "b", 0.9), (7, 4, 2, "c", 0.0), (7, 5, 4, "d", 0.0), (7, 6, 2, "e", 0.9), (7, 8, None, "f", 0.0)]
+    messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, text string, score double").withColumn("role", F.lit("user"))
+    chats = format_chats(best_paths(messages)).select("root_id", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert sorted((r.root_id, "".join(t.text for t in r.turns)) for r in chats) == [(2, "ae"), (3, "b"), (8, "f")]
+
+
 def test_long_chains_keep_their_order(spark):
     turns = spark.range(150).selectExpr("5 conv_id", "id turn", "'user' role", "cast(id as string) text")
     chat = format_chats(best_paths(linear_replies(turns))).select(read_turns(F.col("formatted")).alias("t")).collect()[0]
