@@ -11,6 +11,7 @@ from kegline.llm.bpe import encode_texts
 from kegline.llm.embedding_links import linked_vectors
 from kegline.llm.licenses import find_licenses
 from kegline.llm.mixing import cycled_weights, mix_sources
+from kegline.llm.nearest import nearest_neighbours
 from kegline.llm.ngram_join import near_duplicates
 from kegline.llm.pseudonyms import pseudonymize
 from kegline.llm.quality_votes import judge
@@ -67,3 +68,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's tokens and decoded text under the word vocabulary in ``TOKENIZER_DIR``."""
     docs = read_table(spark, root, "documents")
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), digests=True)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
