@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
+SECRET = r"token|secret|password|passwd|api[_-]?key"
 FINDERS = {
-    "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?:(?i:(?<![a-z0-9])(?:token|secret|password|passwd|api[_-]?key))|(?<=[a-z0-9])(?:Token|Secret|Password|Passwd|Api[_-]?Key))"
-    r"(?![A-Za-z0-9])(?:[_.-]+[A-Za-z0-9]+){0,16}+\W{0,3}[:=]\W{0,3}[\w+/=-]{8,}",  # the name may have more parts: access_token, SECRET_KEY
+    # Names are read once, from where they begin, so that a long run of letters takes linear time.
+    "email": r"(?<![\w.+-])[\w.+-]*+(?<=[\w.+-])@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "secret": rf"(?:(?<![A-Za-z0-9])(?i:{SECRET})|(?<=[a-z0-9])(?:Token|Secret|Password|Passwd|Api[_-]?Key))(?![A-Za-z0-9])"
+    # The name may have more parts, such as access_token or SECRET_KEY; the last keyword in it counts.
+    rf"(?:[_.-]+(?!(?i:{SECRET})(?![A-Za-z0-9]))[A-Za-z0-9]+)*+"
+    r"\W{0,3}[:=]\W{0,3}(?P<value>(?!(?:undefined|function)\b)[\w+/=-]{8,})",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})(?![\d/-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
@@ -33,7 +37,8 @@ FINDERS = {
 CARD, GROUP = re.compile(FINDERS["card"], re.ASCII), re.compile("[0-9]+")
 USUAL_CARD = re.compile(r"[2-6](?:\d{12,18}|\d{3}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{3}([ -])\d{6}\2\d{4,5})", re.ASCII)
 FIND = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FINDERS.items()), re.ASCII)
-MAYBE = re.compile(r"[0-9@]|[:=]\s*[\"']?[A-Za-z]").search
+MAYBE = re.compile(f"[0-9@]|(?i:{SECRET})").search  # all finders need one of these
+PIECE = 256  # letters and digits permuted at once
 
 
 def luhn_digit(digits: str) -> str:
@@ -51,7 +56,7 @@ def permute(number: int, size: int, key: bytes, kind: str) -> int:
         for step in range(ROUNDS):
             other = b if step % 2 == 0 else a
             width = max(16, (max(left, right).bit_length() + 64) // 8)
-            seed = f"{kind}:{size}:{step}:{other}".encode()
+            seed = f"{kind}:{size:x}:{step}:{other:x}".encode()
             mixed = b"".join(blake2b(seed + b":%d" % k, key=key, digest_size=64).digest() for k in range(-(-width // 64)))
             value = int.from_bytes(mixed[:width], "big")
             if step % 2 == 0:
@@ -63,8 +68,26 @@ def permute(number: int, size: int, key: bytes, kind: str) -> int:
             return number
 
 
+def _pieces(text: str, key: bytes, kind: str, use: Callable[[str, bytes, str], str]) -> str:
+    """``use`` on each piece of a long text, under a kind that depends on all before it."""
+    out = []
+    for at in range(0, len(text), PIECE):
+        out.append(use(text[at : at + PIECE], key, kind))
+        kind = blake2b(f"{kind}:{text[at : at + PIECE]}".encode(), key=key, digest_size=16).hexdigest()
+    return "".join(out)
+
+
 def _spelling(text: str, key: bytes, kind: str) -> str:
     """Letters and digits permuted, all else, and the case, left as it is."""
+    return _pieces(text, key, kind, _spelled)
+
+
+def _hexadecimal(text: str, key: bytes, kind: str) -> str:
+    new = f"{permute(int(text, 16), 16 ** len(text), key, kind):0{len(text)}x}"
+    return new.upper() if text.isupper() else new
+
+
+def _spelled(text: str, key: bytes, kind: str) -> str:
     radix = [10 if c.isdigit() else 26 for c in text if c.isascii() and c.isalnum()]
     number = 0
     for c, r in zip((c for c in text.lower() if c.isascii() and c.isalnum()), radix):
@@ -142,16 +165,18 @@ def _phone(text: str, key: bytes) -> str:
     return code + _digits(rest, _spelling(re.sub("[^0-9]", "", rest), key, "phone"))
 
 
-def _email(text: str, key: bytes) -> str:
-    name, _, ending = text.rpartition(".")
-    return f"{_spelling(name, key, 'email')}.{ending}"
+def _email(text: str, key: bytes) -> str | None:
+    address = text.lstrip("_.+-")
+    if address[0] == "@":
+        return None
+    name, _, ending = address.rpartition(".")
+    return f"{text[: len(text) - len(address)]}{_spelling(name, key, 'email')}.{ending}"
 
 
 def _secret(text: str, key: bytes) -> str:
-    value = re.fullmatch(r"[^:=]*[:=]\W{0,3}([\w+/=-]{8,})", text, re.ASCII)[1].lstrip("=")
+    value = text.lstrip("=")
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):  # hexadecimal digits stay such
-        new = f"{permute(int(value, 16), 16 ** len(value), key, 'hex'):0{len(value)}x}"
-        return text[: len(text) - len(value)] + (new.upper() if value.isupper() else new)
+        return text[: len(text) - len(value)] + _pieces(value, key, "hex", _hexadecimal)
     return text[: len(text) - len(value)] + _spelling(value, key, "secret")
 
 
@@ -168,7 +193,7 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, int]:
         return text, 0
     out, count, kept, at = [], 0, 0, 0
     while match := FIND.search(text, at):
-        start, at = match.span()
+        start, at = match.span("value" if match.lastgroup == "secret" else 0)
         if match.lastgroup == "card":
             end = card_end(text, start)
             if end is None:  # go on behind the first digits: another value may follow them

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +53,16 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_tokens(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def pseudonym_key() -> str:
+    """The secret in ``PSEUDONYM_KEY``. Without one, a new key each time: values then stay
+    linked within a result, but not from one to the next."""
+    return os.environ.get("PSEUDONYM_KEY") or token_hex(32)
+
+
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with pseudonyms in place of private values, under the key in ``PSEUDONYM_KEY``."""
+    """Documents with pseudonyms in place of private values."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "kegline"), "n_replaced")
+    return pseudonymize(docs, pseudonym_key(), "n_replaced")
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:

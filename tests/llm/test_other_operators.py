@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -98,6 +99,26 @@ def test_secrets_with_longer_names_are_replaced():
     assert pseudonymize_text(f"tokens: {value}, secretary: {value}", KEY)[1] == 0
 
 
+def test_secrets_in_code_and_long_values():
+    # Code, names and values made up for the test.
+    assert pseudonymize_text("if (typeof token === 'undefined')", KEY) == ("if (typeof token === 'undefined')", 0)
+    for text in ("password: (Abcdefghij)", "secret.of." + "part." * 40 + "x = Abcdefghij"):
+        new, count = pseudonymize_text(text, KEY)
+        assert count == 1 and "Abcdefghij" not in new
+        assert pseudonymize_text(text + " 7", KEY) == (new + " 7", 1)
+    for value in ("ab" * 5000 + "z", "0f" * 5000):
+        new, count = pseudonymize_text(f"token={value}", KEY)
+        assert count == 1 and len(new) == len(value) + 6 and new[-300:] != value[-300:]
+        assert pseudonymize_text(f"the secret: {value}.", KEY)[0] == f"the secret: {new[6:]}."
+
+
+def test_long_runs_take_linear_time():
+    for text in ("a" * 1_000_000 + " 7", "token-" * 150_000 + "7", "a@" * 400_000):
+        start = time.perf_counter()
+        assert pseudonymize_text(text, KEY) == (text, 0)
+        assert time.perf_counter() - start < 10  # quadratic time would be hours
+
+
 def test_pseudonyms_keep_rows_and_columns(odd_docs, no_docs):
     new = pseudonymize(odd_docs, "key", "size")
     assert sorted(new.columns) == sorted(odd_docs.columns)
