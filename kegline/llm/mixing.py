@@ -118,15 +118,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, se
 
     columns = [c for c in docs.columns if c.lower() != "mix"]
     plan = plan.select(F.col("key").alias("_key"), F.struct(*(c for c in plan.columns if c != "key")).alias("_plan"))
-    marked = docs.select(*(F.col(f"`{c}`") for c in columns), _key(F.col("source")).alias("_key"), size.alias("_size"), spot.alias("_spot"))
+    # The row travels as one value, so its columns may have any names.
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("_doc"), _key(F.col("source")).alias("_key"), size.alias("_size"), spot.alias("_spot"))
     part = lambda name: F.col(f"_plan.{name}")
     slice_ = _slice("_spot")
     extra = F.when(_magnitude("_size") > part("typical"), slice_ <= part("long_slice")).otherwise(
         (slice_ < part("slice")) | ((slice_ == part("slice")) & (F.col("_spot") <= part("end")))
     )
-    copies = part("epochs") + F.coalesce(extra, F.lit(False)).cast("long")
+    copies = part("epochs") + F.coalesce(extra & (F.col("_size") > 0), F.lit(False)).cast("long")
     return join_small(marked, plan, "_key").select(
-        *(F.col(f"`{c}`") for c in columns),
+        *(F.col("_doc").getField(c).alias(c) for c in columns),
         F.struct(
             F.col("_size").alias("size"), part("source_size").alias("source_size"), part("target").alias("target"),
             copies.alias("copies"), (copies * F.col("_size")).alias("taken"),

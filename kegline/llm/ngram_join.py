@@ -203,13 +203,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     of only such rows has a NULL component_id. Rows that repeat a doc_id are
     returned as often as they come."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    features = stored(texts.mapInArrow(_features(words, percent), _FEATURES), JOB)
+    # Keys take more room than texts, so only the first are stored, and all are made again when needed.
+    featured = texts.mapInArrow(_features(words, percent), _FEATURES)
+    features = stored(featured.withColumn("keys", F.slice("keys", 1, 2 * HUB_KEYS)), JOB)
     sketched = ["node", "n_shingles", *(f"s{i}" for i in range(SKETCH_WORDS))]
 
     # First link each document to two hubs among its first keys' members: the one
     # with the most widely shared keys, which is the middle of a group of near
     # copies, and the most similar one.
-    few = features.select(*sketched, F.explode(F.slice("keys", 1, 2 * HUB_KEYS)).alias("key"))
+    few = features.select(*sketched, F.explode("keys").alias("key"))
     common = few.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
     common = stored(common.where("low != high").select("key", "n"), JOB)
     members = join_small(few, common, "key", max_rows=BROADCAST_ROWS).distinct().groupBy(*sketched)
@@ -226,7 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     grouped = linked_components(links).withColumnRenamed("id", "node")
 
     # Then join the keys that still occur in more than one component.
-    placed = join_small(features, grouped, "node", "left", BROADCAST_ROWS).withColumn("component", F.coalesce("component", "node"))
+    placed = join_small(featured, grouped, "node", "left", BROADCAST_ROWS).withColumn("component", F.coalesce("component", "node"))
     keyed = placed.select("component", *sketched, F.explode("keys").alias("key"))
     open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     rest = stored(join_small(keyed, stored(open_keys, JOB), "key", "left_semi", BROADCAST_ROWS).distinct(), JOB)
