@@ -18,7 +18,7 @@ occur in two components are joined, so a group never turns into all its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -132,8 +132,8 @@ def _features(words: int, percent: int):
     return run
 
 
-def _fragments(words: int):
-    """Each set's shingles, one row per coarse fragment of the global order."""
+def _fragments(words: int, chosen: Sequence[int]):
+    """Each set's shingles, one row for each chosen coarse fragment of the global order."""
     cuts = _Cuts()[OVERLAP_FRAGMENTS]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +142,7 @@ def _fragments(words: int):
             for values in shingle_sets(batch.column(0), words):
                 name = int(_sums(values)[-1:].view(np.int64)[0])
                 for k, piece in enumerate(np.split(values, np.searchsorted(values, cuts))):
-                    if len(piece):
+                    if k in chosen:
                         node.append(name), part.append(k), held.append(piece.view(np.int64))
             if node:
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in held]))).astype(np.int32)
@@ -168,7 +168,8 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 def _linked(pairs: DataFrame, features: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the threshold: overlaps are
-    counted in each fragment of the shingle order and summed per pair."""
+    counted in each fragment of the shingle order and summed per pair. Most pairs
+    differ too much in the first fragment already, so the others are read for few."""
     ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), JOB)
     members = join_small(features.select("node", "doc_id", "n_shingles"), ends, "node", "left_semi", BROADCAST_ROWS)
     chosen = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
@@ -177,18 +178,27 @@ def _linked(pairs: DataFrame, features: DataFrame, texts: DataFrame, words: int,
     wanted = join_small(texts, chosen.select("doc_id").distinct(), "doc_id", "left_semi", BROADCAST_ROWS)
     if not chosen.where("doc_id is null").isEmpty():
         wanted = wanted.union(texts.where("doc_id is null"))
-    pieces = wanted.select("text").mapInArrow(_fragments(words), "node long, fragment int, held array<long>")
-    pieces = pieces.dropDuplicates(["node", "fragment"])
-    side = lambda c: pieces.select(F.col("node").alias(c), "fragment", F.col("held").alias(f"in_{c}"))
-    overlap = (
-        pairs.join(side("b"), "b").join(side("a"), ["a", "fragment"])
-        .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("both"))
-    )
     sizes = [chosen.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}")) for c in ("a", "b")]
-    return (
-        overlap.join(sizes[0], "a").join(sizes[1], "b")
-        .where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
-    )
+    sized = pairs.select("a", "b").join(sizes[0], "a").join(sizes[1], "b").withColumn("both", F.lit(0).cast("long"))
+
+    def counted(pairs: DataFrame, texts: DataFrame, fragments: Sequence[int]) -> DataFrame:
+        """``pairs`` with the overlap in ``fragments`` added, and in how many shingles these differ."""
+        pieces = texts.select("text").mapInArrow(_fragments(words, fragments), "node long, fragment int, held array<long>")
+        pieces = pieces.dropDuplicates(["node", "fragment"])
+        side = lambda c: pieces.select(F.col("node").alias(c), "fragment", F.col("held").alias(f"in_{c}"))
+        # Both sides are joined as they were shuffled for the distinct pieces, by node and fragment.
+        cut = pairs.withColumn("fragment", F.explode(F.array(*map(F.lit, fragments))))
+        shared = F.size(F.array_intersect("in_a", "in_b"))
+        return cut.join(side("b"), ["b", "fragment"]).join(side("a"), ["a", "fragment"]).groupBy("a", "b", "n_a", "n_b").agg(
+            (F.first("both") + F.sum(shared)).alias("both"), F.sum(F.size("in_a") + F.size("in_b") - 2 * shared).alias("apart"))
+
+    near = counted(sized, wanted, [0]).where(F.col("apart") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    near = stored(near.drop("apart"), JOB)
+    left = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node").select("doc_id").distinct()
+    left = stored(left, JOB)
+    ids = join_small(wanted, left, "doc_id", "left_semi", BROADCAST_ROWS).union(wanted.where("doc_id is null"))
+    return counted(near, ids, range(1, OVERLAP_FRAGMENTS)).where(
+        100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -231,7 +241,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = join_small(featured, grouped, "node", "left", BROADCAST_ROWS).withColumn("component", F.coalesce("component", "node"))
     keyed = placed.select("component", *sketched, F.explode("keys").alias("key"))
     open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    rest = stored(join_small(keyed, stored(open_keys, JOB), "key", "left_semi", BROADCAST_ROWS).distinct(), JOB)
+    # One shuffle by key serves for the distinct rows and for both sides of the join.
+    rest = join_small(keyed, stored(open_keys, JOB), "key", "left_semi", BROADCAST_ROWS).repartition("key").distinct()
     found = (
         rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
