@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,14 +20,19 @@ def write_mirrored(df: DataFrame, uris: Sequence[str], writer: Callable[[DataFra
         kept.unpersist()
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """One row (rows, h1, h2): the row count and two order-independent sums
-    of row hashes. Equal multisets give equal fingerprints; the sums are
-    exact decimals, so they never overflow."""
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Aggregates rows, h1 and h2: the row count and two order-independent sums of
+    row hashes. Equal multisets of rows give equal ones; the sums are exact decimals,
+    so they never overflow."""
     # Hashes skip NULLs, so each value comes with a flag that tells where one is.
     cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
-    return df.agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")).alias("h1"),
         F.sum(F.xxhash64(F.lit(2), *cols).cast("decimal(38,0)")).alias("h2"),
-    )
+    ]
+
+
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row (rows, h1, h2) that is equal for equal multisets of rows."""
+    return df.agg(*row_hashes(df))

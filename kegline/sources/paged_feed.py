@@ -36,6 +36,20 @@ PAGE_SCHEMA = StructType(
 )
 
 
+def fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+    """Status, body and error of one request."""
+    import urllib.error
+    import urllib.request
+
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            return int(getattr(resp, "status", None) or 200), resp.read().decode("utf-8"), None
+    except urllib.error.HTTPError as exc:
+        return int(exc.code), None, str(exc)
+    except Exception as exc:
+        return None, None, f"{type(exc).__name__}: {exc}"
+
+
 class PageRange(InputPartition):
     def __init__(self, first: int, last: int):
         super().__init__((first, last))
@@ -58,19 +72,8 @@ class PagedFeedReader(DataSourceReader):
         return [PageRange(p, min(p + step, end)) for p in range(self.first_page, end, step)]
 
     def read(self, partition: PageRange):
-        import urllib.error
-        import urllib.request
-
         for page in range(partition.first, partition.last):
-            url = self.template.format(page=page, per_page=self.per_page)
-            try:
-                with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                    status = getattr(resp, "status", None) or 200
-                    yield (page, int(status), resp.read().decode("utf-8"), None)
-            except urllib.error.HTTPError as exc:
-                yield (page, int(exc.code), None, str(exc))
-            except Exception as exc:
-                yield (page, None, None, f"{type(exc).__name__}: {exc}")
+            yield (page, *fetch(self.template.format(page=page, per_page=self.per_page), self.timeout))
 
 
 class PagedFeedDataSource(DataSource):

@@ -24,7 +24,7 @@ from kegline.operators import history as H
 from kegline.plans.feed import RAW_FEED_SCHEMA
 from kegline.schema import GOLD_KEYS, RECORDS_SCHEMA
 from kegline.sources.feed import SCAN_KEYS, scan_records, scan_summary
-from kegline.sources.lake import new_run_dir, read_parquet, write_parquet
+from kegline.sources.lake import latest_version, new_run_dir, publish_version, read_parquet, write_parquet
 from kegline.sources.snapshots import runs_from_hourly
 from kegline.streaming.sinks import partition_filter, run_until_caught_up, stream_table, try_read, upsert_partitions
 
@@ -228,9 +228,9 @@ def directory_upsert_stream(records: DataFrame, lake: str) -> None:
         affected = touched_state.where("id is not null").select("id").distinct()
         versions = versions_from_state(full.join(affected, "id", "left_semi"), hours)
         fresh = H.upsert_current(None, versions)
-        current = try_read(spark, f"{lake}/current", CURRENT_SCHEMA)
+        current, _ = latest_version(spark, f"{lake}/current")
         merged = fresh if current is None else current.join(affected, "id", "left_anti").unionByName(fresh)
-        write_parquet(merged.checkpoint(), f"{lake}/current")
+        publish_version(merged, f"{lake}/current", None)  # a stop while writing leaves the last version
 
     run_until_caught_up(rows, process, f"{lake}/_checkpoint")
 
@@ -239,7 +239,8 @@ def stream_directory_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current directory maintained from the raw record stream."""
     lake = new_run_dir(spark, "stream_directory")
     directory_upsert_stream(stream_table(spark, root, "brewery_records", RECORDS_SCHEMA), lake)
-    return H.with_presence(read_parquet(spark, f"{lake}/current", CURRENT_SCHEMA))
+    current, _ = latest_version(spark, f"{lake}/current")
+    return H.with_presence(spark.createDataFrame([], CURRENT_SCHEMA) if current is None else current)
 
 
 # --- daily counts with lateness ------------------------------------------------

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from kegline.operators.publish import fingerprint
-from kegline.plans.feed import ingest_feed
+from kegline.plans.feed import feed_to_gold_job, ingest_feed
 from kegline.plans.matching import fold_accents
 from kegline.sources.feed import explode_records
 
@@ -20,7 +20,22 @@ def test_page_with_a_repeated_key_keeps_all_its_records(spark):
     body = '[{"id": "a", "n": 1, "n": 2}, {"id": "b", "n": 3}, 7]'  # made-up damage
     found = explode_records(spark.createDataFrame([(1, body), (2, "no json"), (3, "[]")], "page int, body string"))
     rows = {(r.pos, r.id, r.record) for r in found.collect()}
-    assert rows == {(0, "a", '{"id":"a","n":"2"}'), (1, "b", '{"id":"b","n":3}'), (2, None, "7")}
+    assert rows == {(0, "a", '{"id":"a","n":2}'), (1, "b", '{"id":"b","n":3}'), (2, None, "7")}
+
+
+def test_values_keep_their_types_where_a_key_repeats(spark):
+    # made-up damage: numbers, objects and quoted numbers beside a repeated key, also one level down
+    body = '[{"k": 1, "k": 1.5, "o": {"k": [1, "2"]}, "t": "1.5", "z": null}, {"o": {"k": 1, "k": 2}, "t": "x"}]'
+    found = explode_records(spark.createDataFrame([(1, body)], "page int, body string")).collect()
+    assert [r.record for r in found] == ['{"k":1.5,"o":{"k":[1,"2"]},"t":"1.5","z":null}', '{"o":{"k":2},"t":"x"}']
+
+
+def test_scan_fetched_again_replaces_all_it_had(spark, tmp_path):
+    first = [_page(1, 1, '[{"id": "a", "country": "Peru"}, {"id": "b", "country": "Chile"}]', 1), _page(2, 2, "[]", 1)]
+    counts = lambda rows: sorted((r.country, r.brewery_count) for r in feed_to_gold_job(spark.createDataFrame(rows, PAGES), str(tmp_path)).collect())
+    assert counts(first) == [("Chile", 1), ("Peru", 1)]
+    assert counts([*first, _page(3, 1, '[{"id": "a", "country": "Peru"}]', 2)]) == [("Peru", 1)]
+    assert counts([*first, _page(4, 1, "[]", 3)]) == []
 
 
 def test_empty_refetch_leaves_no_records_of_the_earlier_fetch(spark, tmp_path):
