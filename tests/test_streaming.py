@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kegline.plans import feed, history, silver
 from kegline.schema import RECORDS_SCHEMA
-from kegline.sources.lake import list_layer_files, new_run_dir, read_parquet
+from kegline.sources.lake import latest_version, list_layer_files, new_run_dir, read_parquet
 from kegline.streaming import jobs
 
 from tests.conftest import assert_same_rows, data_root
@@ -62,7 +62,8 @@ def test_directory_stream_restart(spark, root01):
         jobs.directory_upsert_stream(stream, lake)
     from kegline.operators.history import with_presence
 
-    got = with_presence(read_parquet(spark, f"{lake}/current", jobs.CURRENT_SCHEMA))
+    current, _ = latest_version(spark, f"{lake}/current")
+    got = with_presence(current)
     assert_same_rows(got, history.CURRENT_DIRECTORY_UPSERT_SQL, root01)
 
 
@@ -99,7 +100,8 @@ def test_rows_without_id_hold_a_fetch_run_together(spark):
     lake = new_run_dir(spark, "stream_lake")
     stream = _deliver(spark, new_run_dir(spark, "stream_src"), 0, [row("a", 0), row(None, 50), row("b", 100)], RECORDS_SCHEMA)
     jobs.directory_upsert_stream(stream, lake)
-    assert {r.id for r in read_parquet(spark, f"{lake}/current", jobs.CURRENT_SCHEMA).collect()} == {"a", "b"}
+    current, _ = latest_version(spark, f"{lake}/current")
+    assert {r.id for r in current.collect()} == {"a", "b"}
 
 
 def test_scan_refetched_as_empty_yields_nothing(spark):
