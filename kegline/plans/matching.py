@@ -12,6 +12,7 @@ from kegline.operators.geo import pairs_within
 from kegline.operators.graph import connected_components
 from kegline.operators.impute import predict_by_group_majority
 from kegline.operators.joins import join_small
+from kegline.operators.nearest import nearest_points
 from kegline.sources import tables
 from kegline.sources.snapshot_sql import SNAPSHOT_CTES, VALID_PAIR_SQL
 from kegline.sources.snapshots import latest_snapshot
@@ -21,9 +22,8 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshot(tables.brewery_records(spark, root))
 
 
-def breweries_within_1km(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
-    """Pairs of distinct breweries of the latest snapshot at most
-    ``radius_km`` apart (great circle). An id with several rows is placed at
+def _located(spark: SparkSession, root: str) -> DataFrame:
+    """(id, lon, lat) of the latest snapshot. An id with several rows is placed at
     its first row by fetched_at (ties: smallest longitude, then latitude)."""
     snap = _latest(spark, root).where(F.col("id").isNotNull() & valid_coordinate_pair())
     pts = snap.select(
@@ -31,7 +31,18 @@ def breweries_within_1km(spark: SparkSession, root: str, radius_km: float = 1.0)
         plain_decimal_to_double("longitude").alias("lon"), plain_decimal_to_double("latitude").alias("lat"),
     )
     first = pts.groupBy("id").agg(F.min(F.struct("fetched_at", "lon", "lat")).alias("_p"))
-    return pairs_within(first.select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat")), radius_km)
+    return first.select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
+
+
+def breweries_within_1km(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
+    """Pairs of distinct breweries of the latest snapshot at most
+    ``radius_km`` apart (great circle)."""
+    return pairs_within(_located(spark, root), radius_km)
+
+
+def nearest_breweries(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other breweries of each brewery of the latest snapshot."""
+    return nearest_points(_located(spark, root), k)
 
 
 BREWERIES_WITHIN_1KM_SQL = f"""
@@ -48,6 +59,22 @@ d AS (SELECT a.id AS id_a, b.id AS id_b,
 SELECT * FROM d WHERE distance_km <= 1.0
 """
 
+NEAREST_BREWERIES_SQL = f"""
+WITH {SNAPSHOT_CTES},
+p AS (SELECT id, TRY_CAST(longitude AS DOUBLE) AS lon, TRY_CAST(latitude AS DOUBLE) AS lat, fetched_at
+      FROM latest WHERE id IS NOT NULL AND {VALID_PAIR_SQL}),
+f AS (SELECT id, lon, lat FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, lon, lat) AS rn FROM p)
+      WHERE rn = 1),
+d AS (SELECT a.id, b.id AS near_id,
+             2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2))))
+               AS distance_km
+      FROM f a JOIN f b ON a.id <> b.id)
+SELECT id, CAST(rank AS INT) AS rank, near_id, distance_km
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(distance_km * 1e6), near_id) AS rank FROM d)
+WHERE rank <= 5
+"""
+
 
 def link_keys(snapshot: DataFrame) -> DataFrame:
     """(id, key) edges: a shared exact phone or a shared website host."""
@@ -124,7 +151,7 @@ def _match_key(name_col):
 EDITS = 2
 
 
-def _piece(text: Column, length: Column, number: int, shift: int = 0) -> Column:
+def piece_key(text: Column, length: Column, number: int, shift: int = 0) -> Column:
     """A key of one of the ``EDITS + 1`` even pieces that a text of ``length``
     has, cut out of ``text`` ``shift`` characters further on; NULL beyond its ends."""
     start, end = (F.floor(length * k / (EDITS + 1)).cast("int") for k in (number, number + 1))
@@ -157,9 +184,9 @@ def match_names(records: DataFrame) -> DataFrame:
     names = entries.groupBy(*area, "name", "key").agg(F.min("id").alias("match_id"), F.count("*").alias("match_ids"))
 
     key, size = F.col("key"), F.length("key")
-    own = [_piece(key, size, k) for k in range(EDITS + 1)]
+    own = [piece_key(key, size, k) for k in range(EDITS + 1)]
     others = [
-        _piece(key, size - less, k, shift)
+        piece_key(key, size - less, k, shift)
         for less in range(EDITS + 1) for k in range(EDITS + 1) for shift in range(-EDITS, EDITS + 1)
     ]
 
