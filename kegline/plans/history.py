@@ -29,19 +29,21 @@ def _merge_new_days(
     records: DataFrame, table: str, since: _dt.date | None,
     build: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame, DataFrame, _dt.date], DataFrame],
 ) -> DataFrame:
-    """Bring ``table`` up to date: each day after the last one merged, or from
-    ``since`` on, is merged by itself. A new table starts with all days but the
-    latest at once. One id's versions of a day are read for that day only."""
+    """Bring ``table`` up to date: each day after the last one merged is merged by
+    itself. With ``since``, this goes on from the table as it was before that day, so
+    nothing of the replaced days stays. A new table, or one without such a version,
+    starts with all days but the latest at once. One id's versions of a day are read
+    for that day only."""
     spark = records.sparkSession
     known = records.where("id is not null and ingest_date is not null")
     days = sorted(r[0] for r in known.select("ingest_date").distinct().collect())  # one row per calendar day
-    rows, upto = latest_version(spark, table)
+    rows, upto = latest_version(spark, table, before=since)
     if rows is None:
         upto = max(days[:-1], default=None)
         earlier = H.day_versions(day_snapshots(records.where(F.col("ingest_date") <= F.lit(upto).cast("date"))))
         rows = publish_version(build(earlier), table, upto)
     for day in days:
-        if upto is None or day > upto or (since is not None and day >= since):
+        if upto is None or day > upto:
             versions = H.day_versions(day_snapshots(records.where(F.col("ingest_date") == F.lit(day))))
             rows = publish_version(merge(rows, versions, day), table, day)
     return rows

@@ -59,17 +59,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 _VERSIONS = "number long, upto date, folder string"
 
 
-def _newest(spark: SparkSession, table: str):
+def _newest(spark: SparkSession, table: str, before: _dt.date | None = None):
     try:
-        return spark.read.schema(_VERSIONS).parquet(f"{table}/versions").orderBy(F.desc("number")).first()
+        versions = spark.read.schema(_VERSIONS).parquet(f"{table}/versions")
+        if before is not None:
+            versions = versions.where(F.col("upto").isNull() | (F.col("upto") < F.lit(before)))
+        return versions.orderBy(F.desc("number")).first()
     except AnalysisException:  # no version yet
         return None
 
 
-def latest_version(spark: SparkSession, table: str) -> tuple[DataFrame | None, _dt.date | None]:
+def latest_version(spark: SparkSession, table: str, before: _dt.date | None = None) -> tuple[DataFrame | None, _dt.date | None]:
     """The newest complete version of a table that ``publish_version`` keeps,
-    and the last day merged into it; (None, None) before the first."""
-    newest = _newest(spark, table)
+    and the last day merged into it; (None, None) if there is none. With ``before``,
+    the newest version into which neither that day nor a later one was merged."""
+    newest = _newest(spark, table, before)
     return (None, None) if newest is None else (spark.read.parquet(f"{table}/{newest['folder']}"), newest["upto"])
 
 

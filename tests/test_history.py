@@ -120,6 +120,15 @@ def test_tables_continue_and_take_a_corrected_day(spark, tmp_path):
     assert got == {"a": ("A", 1, 3, True), "b": ("B", 1, 3, True), "c": ("C", 2, 2, False)}
 
 
+def test_a_brewery_that_only_a_replaced_fetch_listed_leaves_the_directory(spark, tmp_path):
+    first = [(1, 5, {"a": "A", "b": "B"}), (2, 5, {"a": "A", "b": "B", "c": "C"})]
+    roots = [_made_up_days(spark, tmp_path / str(k), days) for k, days in enumerate((first, [*first, (2, 9, {"a": "A"})]))]
+    lake = str(tmp_path / "lake")
+    history.current_directory_upsert(spark, roots[0], lake)
+    current = history.current_directory_upsert(spark, roots[1], lake, since=dt.date(2026, 6, 2))
+    assert {(r["id"], r["last_seen"].day, r["present_in_latest"]) for r in current.collect()} == {("a", 2, True), ("b", 1, False)}
+
+
 def test_corrected_version_of_a_day_wins(spark):
     day = lambda name: spark.createDataFrame([("a", name, dt.date(2026, 6, 1))], "id string, name string, ingest_date date").select(
         "*", *[F.lit(None).cast("string").alias(f) for f in H.VALUE_FIELDS if f != "name"]
