@@ -1,7 +1,7 @@
 """Exact-size stratified sampling without replacement.
 
 Each row gets a deterministic pseudo-random 64-bit key (a seeded hash of the
-row, so a recomputed task draws the same keys). A stratum of ``n`` rows keeps
+row and its number among equal rows, so a recomputed task draws the same keys). A stratum of ``n`` rows keeps
 its ``k = ceil(fraction * n)`` smallest keys. The k-th key is found without
 sorting a stratum in one task: rows are counted per (stratum, top 10 key
 bits), the bucket holding the k-th key is found on that small table, the same
@@ -48,8 +48,12 @@ def stratified_sample(
     strata = list(strata)
     cols = list(df.columns)
     alias = {s: f"_s{i}" for i, s in enumerate(strata)}
-    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
-    keyed = keyed.withColumns(
+    # Equal rows are counted and then numbered, which never gathers them in one task.
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
+    # Hashes skip NULLs, so each value comes with a flag that tells where one is.
+    row = [x for c in cols for x in (F.col(c), F.col(c).isNull())]
+    keyed = stored(numbered.select(*cols, F.xxhash64(F.lit(seed), "_copy", *row).alias("_h")), "sample").withColumns(
         {
             "_b1": F.shiftright("_h", 64 - _BITS),
             "_b2": F.shiftright("_h", 64 - 2 * _BITS).bitwiseAND((1 << _BITS) - 1),

@@ -93,6 +93,15 @@ def test_stratified_sample_exact_sizes(spark, sf):
     assert Counter(tuple(r) for r in again) == Counter(tuple(r) for r in rows)
 
 
+def test_equal_rows_are_drawn_one_by_one(spark):
+    from kegline.operators.sample import stratified_sample
+
+    df = spark.range(40).selectExpr("'x' as country", "id", "explode(sequence(1, 10)) as n").drop("n")
+    drawn = stratified_sample(df, ["country"], 0.3, seed=1).groupBy("id").count().collect()
+    assert sum(r["count"] for r in drawn) == 120
+    assert len(drawn) > 30 and max(r["count"] for r in drawn) < 10
+
+
 def test_stratified_sample_large_fraction(spark):
     # made-up rows: one hot stratum, a NULL stratum and repeated rows
     rows = [("a", i % 7) for i in range(500)] + [(None, 1)] * 9 + [("b", 3)]
