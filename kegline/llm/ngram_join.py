@@ -23,7 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegline.llm.shingles import mix, shingle_sets
@@ -36,6 +36,7 @@ SKETCH_WORDS = 8  # 64-bit words of the parity sketch of each set
 OVERLAP_FRAGMENTS = 4  # coarse fragments in which overlaps are counted
 HUB_KEYS = 8  # keys of each size class by which near copies are first linked to two members
 BROADCAST_ROWS = 4_000_000  # of at most two numbers each: 64 MB
+BATCH = 512  # documents whose shingles or keys a Python worker holds at once
 _U = np.uint64
 
 
@@ -106,10 +107,17 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values ^ _U(0x5851F42D4C957F2D)))))
 
 
+def _small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH``: what is made of a text takes more room than the text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH):
+            yield batch.slice(at, BATCH)
+
+
 def _features(words: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, cuts = _Sizes(percent), _Cuts()
-        for batch in batches:
+        for batch in _small(batches):
             count, node, sketch, keys = [], [], [], []
             for values in shingle_sets(batch.column(1), words):
                 total = _sums(values)
@@ -137,7 +145,7 @@ def _fragments(words: int, chosen: Sequence[int]):
     cuts = _Cuts()[OVERLAP_FRAGMENTS]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             node, part, held = [], [], []
             for values in shingle_sets(batch.column(0), words):
                 name = int(_sums(values)[-1:].view(np.int64)[0])
@@ -221,11 +229,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # First link each document to two hubs among its first keys' members: the one
     # with the most widely shared keys, which is the middle of a group of near
     # copies, and the most similar one.
-    few = features.select(*sketched, F.explode("keys").alias("key"))
+    sketches = stored(features.where("n_shingles > 0").select(*sketched).distinct(), JOB)
+    few = features.select("node", F.explode("keys").alias("key"))
     common = few.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
     common = stored(common.where("low != high").select("key", "n"), JOB)
-    members = join_small(few, common, "key", max_rows=BROADCAST_ROWS).distinct().groupBy(*sketched)
-    members = stored(members.agg(F.sum(F.log2("n")).alias("fame"), F.collect_list("key").alias("keys")), JOB)
+    members = join_small(few, common, "key", max_rows=BROADCAST_ROWS).distinct().groupBy("node")
+    members = members.agg(F.sum(F.log2("n")).alias("fame"), F.collect_list("key").alias("keys"))
+    members = stored(members.join(sketches, "node"), JOB)
     few = members.select(*sketched, "fame", F.explode("keys").alias("key"))
     hubs = few.groupBy("key").agg(F.max(F.struct("fame", *sketched)).alias("hub")).select("key", "hub.*")
     stars = (
@@ -237,12 +247,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stored(_linked(stored(stars, JOB), features, texts, words, percent), JOB)
     grouped = linked_components(links).withColumnRenamed("id", "node")
 
-    # Then join the keys that still occur in more than one component.
-    placed = join_small(featured, grouped, "node", "left", BROADCAST_ROWS).withColumn("component", F.coalesce("component", "node"))
-    keyed = placed.select("component", *sketched, F.explode("keys").alias("key"))
-    open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    # One shuffle by key serves for the distinct rows and for both sides of the join.
-    rest = join_small(keyed, stored(open_keys, JOB), "key", "left_semi", BROADCAST_ROWS).repartition("key").distinct()
+    # Then join the keys that still occur in more than one component. All keys are
+    # shuffled once, with two numbers each; sketches are only added to those that are left.
+    placed = join_small(featured.select("node", "keys"), grouped, "node", "left", BROADCAST_ROWS)
+    keyed = placed.select(F.explode("keys").alias("key"), "node", F.coalesce("component", "node").alias("component"))
+    same = Window.partitionBy("key")
+    spread = keyed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
+    rest = stored(spread.where("low != high").select("key", "node", "component").distinct(), JOB)
+    rest = rest.join(sketches, "node").repartition("key")
     found = (
         rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()

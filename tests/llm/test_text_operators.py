@@ -7,10 +7,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from kegline.llm import ngram_join
 from kegline.llm.bpe import encode_texts
 from kegline.llm.mixing import cycled_weights, mix_sources
 from kegline.llm.ngram_join import near_duplicates
@@ -78,6 +80,13 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, words, percent):
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
+def test_near_duplicates_hold_the_keys_of_few_texts_at_once():
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(1500)), "text": [f"made up text number {k}" for k in range(1500)]})
+    for made in (ngram_join._features(5, 80)([texts]), ngram_join._fragments(5, [0])([texts.select(["text"])])):
+        sizes = [batch.num_rows for batch in made]
+        assert sum(sizes) == 1500 and max(sizes) <= ngram_join.BATCH
+
+
 def test_near_duplicates_without_ids_or_with_shared_ones(spark):
     text = [" ".join(f"{kind}{k}" for k in range(100)) for kind in "abc"]
     rows = [(1, text[0]), (None, text[0] + " more"), (2, text[1]), (2, text[2]), (3, text[1] + " more"), (4, text[2] + " more")]
