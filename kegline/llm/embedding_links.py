@@ -5,8 +5,9 @@ into a few blocks of dimensions. Two vectors closer than the threshold differ in
 at least one block by no more than the block's share of the squared distance.
 Each block is range-joined on its first coordinate: strips as wide as that
 distance need comparing only with themselves and the next. Strips are dealt out
-as pairs of tiles of bounded size, which are compared as matrices; a pair within
-range in several blocks counts in the first only. Tasks return numbers of links
+as pairs of tiles, as large as a task can hold, so that a vector is sent to few of
+them. Tiles are compared piece by piece as matrices; a pair within range in several
+blocks counts in the first only. Tasks return numbers of links
 and one link per vector to its group, never all pairs.
 """
 
@@ -24,7 +25,9 @@ from kegline.operators.graph import linked_components
 from kegline.sources.lake import stored
 
 BLOCKS = 4
-TILE = 1024  # vectors
+TILE = 32_768  # vectors
+TILE_NUMBERS = 2**22  # components of all vectors of a tile: 32 MB
+PIECE = 1024  # vectors of a tile that are compared at once
 SLACK = 1e-9  # added to ranges for rounding
 
 
@@ -74,12 +77,24 @@ def _compare(cosine: float):
         unit, blocks = _blocks(_matrix(table.column("embedding")))
         block = table.column("block")[0].as_py()
         single = table.column("one_tile")[0].as_py()
-        a = np.arange(len(ids)) if single else np.flatnonzero(~second)
-        b = a if single else np.flatnonzero(second)
+        left = np.arange(len(ids)) if single else np.flatnonzero(~second)
+        left = [left[k : k + PIECE] for k in range(0, len(left), PIECE)]
+        right = np.flatnonzero(second)
+        right = left if single else [right[k : k + PIECE] for k in range(0, len(right), PIECE)]
+        found = [piece(ids, copies, unit, blocks, block, a, b, single and i == j)
+                 for i, a in enumerate(left) for j, b in enumerate(right) if not single or i <= j]
+        return pa.concat_tables([nothing, *(f for f in found if f is not None)])
+
+    nothing = pa.table({c: pa.array([], pa.int64()) for c in ("id", "n", "to")})
+
+    def piece(ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, blocks: list[np.ndarray], block: int,
+              a: np.ndarray, b: np.ndarray, single: bool) -> pa.Table | None:
+        """Links between the vectors ``a`` and ``b``, which are the same ones if ``single``."""
         linked = unit[a] @ unit[b].T >= cosine
+        if not linked.any():
+            return None
         for k, x in enumerate(blocks[: block + 1]):
-            length = np.einsum("ij,ij->i", x, x)
-            near = length[a][:, None] + length[b] - 2 * x[a] @ x[b].T <= _budget(x, unit.shape[1], cosine)
+            near = np.einsum("ij,ij->i", x[a], x[a])[:, None] + np.einsum("ij,ij->i", x[b], x[b]) - 2 * x[a] @ x[b].T <= _budget(x, unit.shape[1], cosine)
             linked &= near if k == block else ~near
         if single:
             np.fill_diagonal(linked, False)
@@ -100,26 +115,11 @@ def _compare(cosine: float):
     return run
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
-    """Vectors of one label whose cosine similarity is ``cosine`` or more, and their groups.
-
-    ``vectors`` needs ``vec_id`` (integer, no value twice), ``embedding`` (array of
-    numbers) and ``label``; other columns are ignored. Returns one row per vector:
-    vec_id, n_links (other vectors linked directly) and component_id (the smallest
-    vec_id that links lead to, itself included). A vector without a label, of
-    another length, or that is NULL, empty, zero or holds a NULL, infinite or
-    undefined number links with nothing."""
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label")
-    usable = F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull()
-    distinct = vectors.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = stored(distinct.select("id", "copies", "label", F.size("embedding").alias("size"), "embedding"), "vectors")
-    schema = f"id long, copies long, label {vectors.schema['label'].dataType.simpleString()}, size int, embedding array<double>, strips array<int>"
-    placed = distinct.mapInArrow(_strips(cosine), schema).select("id", "copies", "label", "size", "embedding", F.posexplode("strips").alias("block", "strip"))
-    placed = stored(placed, "vectors")
-
+def _dealt(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with their strips, once for each pair of tiles in which they are compared."""
+    placed = vectors.select("id", "copies", "label", "size", "embedding", F.posexplode("strips").alias("block", "strip"))
     strip = ["label", "size", "block", "strip"]
-    tiles = stored(placed.groupBy(*strip).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "vectors")
+    tiles = stored(placed.groupBy(*strip).agg(F.ceil(F.greatest(F.count("*") / TILE, F.count("*") * F.col("size") / TILE_NUMBERS)).cast("int").alias("tiles")), "vectors")
     shifted = lambda by, name: tiles.select("label", "size", "block", (F.col("strip") + by).alias("strip"), F.col("tiles").alias(name))
     tiles = tiles.join(shifted(1, "before"), strip, "left").join(shifted(-1, "after"), strip, "left")
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
@@ -133,7 +133,27 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     onwards = F.transform(numbers("after"), lambda k: pair(F.col("strip"), True, own, k, F.lit(False)))
     back = F.transform(numbers("before"), lambda k: pair(F.col("strip") - 1, True, k, own, F.lit(True)))
     dealt = dealt.select("id", "copies", "label", "size", "block", "embedding", F.explode(F.concat(within, onwards, back)).alias("p"))
-    dealt = dealt.select("*", "p.*").withColumn("one_tile", ~F.col("next") & (F.col("i") == F.col("j"))).drop("p")
+    return dealt.select("*", "p.*").withColumn("one_tile", ~F.col("next") & (F.col("i") == F.col("j"))).drop("p")
+
+
+def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
+    """Vectors of one label whose cosine similarity is ``cosine`` or more, and their groups.
+
+    ``vectors`` needs ``vec_id`` (integer, no value twice), ``embedding`` (array of
+    numbers) and ``label``; other columns are ignored. Returns one row per vector:
+    vec_id, n_links (other vectors linked directly) and component_id (the smallest
+    vec_id that links lead to, itself included). A vector without a label, of
+    another length, or that is NULL, empty, zero or holds a NULL, infinite or
+    undefined number links with nothing."""
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"), "label")
+    usable = F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    usable = F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull()
+    distinct = vectors.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = stored(distinct.select("id", "copies", "label", F.size("embedding").alias("size"), "embedding"), "vectors")
+    schema = f"id long, copies long, label {vectors.schema['label'].dataType.simpleString()}, size int, embedding {kind}, strips array<int>"
+    dealt = _dealt(stored(distinct.mapInArrow(_strips(cosine), schema), "vectors"))
     found = dealt.groupBy("label", "size", "block", "first", "next", "i", "j").applyInArrow(_compare(cosine), "id long, n long, to long")
     found = stored(found, "vectors")
 

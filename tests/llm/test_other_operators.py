@@ -5,9 +5,11 @@ import textwrap
 import time
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kegline.llm.chat import best_paths, format_chats, linear_replies, read_loss, read_turns
+from kegline.llm import embedding_links
 from kegline.llm.embedding_links import linked_vectors
 from kegline.llm.fixity import audit_fixity
 from kegline.llm.licenses import all_notices, find_licenses
@@ -47,6 +49,25 @@ def test_long_chains_keep_their_order(spark):
     assert [t.text for t in chat.t] == [str(k) for k in range(150)]
 
 
+def test_vectors_are_sent_to_few_pairs_of_tiles(spark):
+    rows = spark.range(6000).selectExpr("id", "1L copies", "1 label", "2 size", "array(1D, 1D) embedding", "array(0, 1, 2, 3) strips")
+    assert embedding_links._dealt(rows).count() <= 3 * 4 * 6000
+
+
+def test_links_are_the_same_in_pieces(monkeypatch):
+    draw = np.random.default_rng(4)
+    base = draw.standard_normal((10, 8))
+    vectors = [b + 0.15 * draw.standard_normal(8) for b in base for _ in range(6)]
+    for single in (True, False):
+        table = pa.table({"id": range(60), "copies": [1, 2] * 30, "embedding": [v.tolist() for v in vectors], "block": [0] * 60,
+                          "second": [not single and k % 2 == 1 for k in range(60)], "one_tile": [single] * 60})
+        counts = []
+        for piece in (1024, 7):
+            monkeypatch.setattr(embedding_links, "PIECE", piece)
+            counts.append(embedding_links._compare(0.93)(table).group_by("id").aggregate([("n", "sum")]).sort_by("id").to_pydict())
+        assert counts[0] == counts[1] and counts[0]["id"]
+
+
 def test_linked_vectors_equal_comparing_all_pairs(spark):
     draw = np.random.default_rng(2)
     base = draw.standard_normal((12, 16))
