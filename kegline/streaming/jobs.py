@@ -26,7 +26,7 @@ from kegline.schema import GOLD_KEYS, RECORDS_SCHEMA
 from kegline.sources.feed import SCAN_KEYS, scan_records, scan_summary
 from kegline.sources.lake import latest_version, new_run_dir, publish_version, read_parquet, write_parquet
 from kegline.sources.snapshots import runs_from_hourly
-from kegline.streaming.sinks import partition_filter, run_until_caught_up, stream_table, try_read, upsert_partitions
+from kegline.streaming.sinks import in_partitions, partition_filter, run_until_caught_up, stream_table, try_read, upsert_partitions
 
 # --- daily gold counts -------------------------------------------------------
 
@@ -127,9 +127,7 @@ def feed_ingest_stream(pages: DataFrame, lake: str) -> None:
                                     PAGE_STATE_SCHEMA, _latest_pages)
         if not touched:
             return
-        scan_pages = read_parquet(spark, f"{lake}/pages", PAGE_STATE_SCHEMA).where(
-            partition_filter(touched, list(SCAN_KEYS))
-        )
+        scan_pages = in_partitions(read_parquet(spark, f"{lake}/pages", PAGE_STATE_SCHEMA), touched, SCAN_KEYS)
         summary = scan_summary(scan_pages).persist()
         try:
             write_parquet(summary.select(*SCAN_STATUS_SCHEMA.fieldNames()), f"{lake}/scan_status",

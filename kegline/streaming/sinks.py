@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from kegline.sources.lake import read_parquet, work_root, write_parquet
 from kegline.sources.tables import table_path
@@ -65,6 +65,19 @@ def partition_filter(values: Sequence[tuple], columns: Sequence[str]):
     return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
 
 
+def in_partitions(df: DataFrame, values: Sequence[tuple], columns: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` in the given partitions, which may be many: each column's
+    values prune the folders to read, and a join with the partitions decides."""
+    for k, c in enumerate(columns):
+        filled = F.col(c).isin(list({row[k] for row in values if row[k] is not None}))
+        df = df.where(filled | F.col(c).isNull() if any(row[k] is None for row in values) else filled)
+    if len(columns) == 1:
+        return df
+    schema = StructType([StructField(f"_{c}", df.schema[c].dataType) for c in columns])
+    named = F.broadcast(df.sparkSession.createDataFrame(list(values), schema))
+    return df.join(named, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]), "left_semi")
+
+
 def upsert_partitions(updates: DataFrame, uri: str, keys: Sequence[str], partition_by: Sequence[str],
                       schema: StructType, combine: Callable[[DataFrame], DataFrame] | None = None) -> list[tuple]:
     """Merge ``updates`` into the table at ``uri`` by ``keys``: rows with an
@@ -82,7 +95,7 @@ def upsert_partitions(updates: DataFrame, uri: str, keys: Sequence[str], partiti
         return touched
     existing = try_read(spark, uri, schema)
     if existing is not None:
-        existing = existing.where(partition_filter(touched, partition_by))
+        existing = in_partitions(existing, touched, partition_by)
         if combine:
             merged = combine(existing.unionByName(updates)).select(*schema.fieldNames())
         else:

@@ -8,6 +8,7 @@ from kegline.plans import feed, history, silver
 from kegline.schema import RECORDS_SCHEMA
 from kegline.sources.lake import latest_version, list_layer_files, new_run_dir, read_parquet
 from kegline.streaming import jobs
+from kegline.streaming.sinks import in_partitions
 
 from tests.conftest import assert_same_rows, data_root
 
@@ -29,6 +30,12 @@ def test_matches_sql(spark, name, sql, json_col, sf):
     compare(getattr(jobs, name)(spark, root), sql, root, json_col)
 
 
+def test_many_partitions_are_found_at_once(spark):
+    parts = spark.range(6000).selectExpr("if(id = 0, null, concat('feed', id % 100)) feed", "date_add(DATE'2024-01-01', int(id / 100)) feed_day")
+    wanted = [tuple(r) for r in parts.limit(3000).collect()]
+    assert {tuple(r) for r in in_partitions(parts, wanted, ["feed", "feed_day"]).collect()} == set(wanted)
+
+
 def _split_source(spark, root, name, parts, out_root):
     """Split a stored table into ``parts`` files under ``out_root/name.parquet``."""
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
