@@ -44,12 +44,12 @@ def _plain(rows: DataFrame, *carried: str) -> DataFrame:
 MOVES = [(longer, moved) for moved in range(-EDITS, EDITS + 1) for longer in range(-EDITS, EDITS + 1) if abs(moved) + abs(longer - moved) <= EDITS]
 
 
-def _pieces(moves: list[tuple[int, int]]) -> Column:
+def _pieces(moves: list[tuple[int, int]], prefix: str = "") -> Column:
     """Keys of the pieces of a row's name and of its own words. Two texts within
     ``EDITS`` edits share one if one side allows for all ``MOVES``."""
     keys = []
     for kind in ("name", "key"):
-        text = F.col(kind)
+        text = F.col(f"{prefix}{kind}")
         for piece in (piece_key(text, F.length(text) - longer, k, moved) for longer, moved in moves for k in range(EDITS + 1)):
             keys.append(F.when(piece.isNotNull(), F.xxhash64(F.lit(kind), piece)))
     return F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("piece")
@@ -67,12 +67,15 @@ def match_listings(listings: DataFrame, directory: DataFrame) -> DataFrame:
     Records without an id, and names or cities without letters and digits, match nothing.
 
     Only texts of one city that share a piece which two edits leave whole are compared,
-    and listings that say the same are compared once."""
+    and equal ones, on either side, are compared once."""
     typed = _plain(listings, "listing_id").distinct()
     texts = typed.drop("listing_id").distinct()
     known = _plain(directory.where(F.col("id").isNotNull()), "id").distinct()
-    ours = known.select("id", "city", *[F.col(c).alias(f"their_{c}") for c in ("name", "key", "state", "country")], _pieces([(0, 0)]))
-    probes = texts.select("*", _pieces(MOVES))
+    theirs = [F.col(c).alias(f"their_{c}") for c in ("name", "key", "state", "country")]
+    ours = known.select("city", *theirs).distinct().select("*", _pieces([(0, 0)], "their_"))
+    # Size estimates leave out how many pieces a listing has, and how well texts are
+    # compressed, so without the hints large tables would be broadcast.
+    probes = texts.select("*", _pieces(MOVES)).hint("merge")
 
     def edits(column: str) -> Column:
         n = F.levenshtein(column, f"their_{column}", EDITS)  # -1 beyond
@@ -80,11 +83,15 @@ def match_listings(listings: DataFrame, directory: DataFrame) -> DataFrame:
 
     agree = [F.coalesce(F.col(c) == F.col(f"their_{c}"), F.lit(True)) for c in ("state", "country")]
     pairs = probes.join(ours, ["city", "piece"]).where(agree[0] & agree[1]).withColumn("distance", F.least(edits("name"), edits("key")))
+    pairs = pairs.where("distance is not null").drop("piece").distinct()
+    named = known.select("id", F.col("city").alias("_city"), *[F.col(c).alias(f"_{c}") for c in ("name", "state", "country")])
+    pairs = pairs.join(named.hint("merge"), (F.col("city") == F.col("_city")) & (F.col("their_name") == F.col("_name"))
+                       & F.col("their_state").eqNullSafe(F.col("_state")) & F.col("their_country").eqNullSafe(F.col("_country")))
     best = F.min(F.struct("distance", F.levenshtein("name", "their_name").alias("edits"), "id"))
-    found = pairs.where("distance is not null").groupBy("name", *PLACE).agg(best.alias("best"), F.countDistinct("id").alias("candidates"))
+    found = pairs.groupBy("name", *PLACE).agg(best.alias("best"), F.countDistinct("id").alias("candidates"))
     found = found.select(*[F.col(c).alias(f"_{c}") for c in ("name", *PLACE)], "best", "candidates")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("name", *PLACE)]
-    return typed.join(found, same, "left").select(
+    return typed.hint("merge").join(found, same, "left").select(
         "listing_id", "best.id", "best.distance", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"))
 
 

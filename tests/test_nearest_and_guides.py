@@ -98,6 +98,15 @@ def test_listings_made_up_for_this_test(spark):
     assert {r.listing_id: r.id for r in rows} == {0: "b", 1: "a", 2: None, 3: "c", 4: None, 5: "d", 6: "e", 7: None, 8: None, 9: "b"}
 
 
+def test_pieces_of_listings_are_not_broadcast(spark):
+    listings = spark.range(50).selectExpr("id AS listing_id", "concat('Old Mill ', id) AS name", "'Ulm' AS city", "'' AS state", "'' AS country")
+    found = match_listings(listings, listings.withColumnRenamed("listing_id", "id").selectExpr("cast(id AS string) AS id", "name", "city", "state", "country"))
+    assert found.where("distance = 0").count() == 50
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "piece" in line and "Join" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_guide_listings_equal_all_pairs(spark, root01, odd_root):
     for root in (root01, odd_root):
         listings = tables.read_table(spark, root, "guide_listings").collect()
