@@ -80,32 +80,28 @@ def build_history(versions: DataFrame) -> DataFrame:
     """Slowly changing history (one row per version with validity dates)
     built from all snapshot days at once.
 
-    A version continues into the next snapshot day when the id is there with
-    the same content. Rows that start or end a run of continuations are kept;
-    each start takes the end of its run (the first end at or after it) and is
-    valid until the snapshot day after that end (NULL when none)."""
+    A version starts where an id's row doesn't repeat that of the snapshot day
+    before. It is valid until the snapshot day after its last row (NULL when none),
+    which is the one before the id's next version. All steps work on the rows of one id,
+    so ``versions`` that are partitioned by id aren't shuffled again."""
     links = F.broadcast(day_links(versions))
-    v = versions.join(links, "ingest_date")
-    nxt = _prefixed(versions, "n_")
-    same = F.lit(True)
+    own = Window.partitionBy("id")
+    by_day = own.orderBy("ingest_date")
+    rows = versions.join(links, "ingest_date").withColumns({
+        "_before": F.lag(F.struct("ingest_date", "next_date", *VALUE_FIELDS)).over(by_day),
+        "_last": F.max(F.struct("ingest_date", "next_date")).over(own),
+    })
+    same = F.col("_before.ingest_date").eqNullSafe(F.col("previous_date"))
     for f in VALUE_FIELDS:
-        same = same & v[f].eqNullSafe(nxt["n_" + f])
-    joined = v.join(nxt, (v["next_date"] == nxt["n_ingest_date"]) & (v["id"] == nxt["n_id"]) & same, "left")
-    marked = joined.select(*[v[c] for c in v.columns], nxt["n_id"].isNotNull().alias("cont_next"))
-    carried = marked.where("cont_next").select(F.col("id").alias("_id"), F.col("next_date").alias("_day"))
-    marked = marked.join(
-        carried, (marked["id"] == carried["_id"]) & (marked["ingest_date"] == carried["_day"]), "left"
-    ).select(*[marked[c] for c in marked.columns], carried["_id"].isNotNull().alias("cont_prev"))
-    edges = marked.where(~F.col("cont_prev") | ~F.col("cont_next"))
-    ahead = Window.partitionBy("id").orderBy("ingest_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    run_end = F.first(F.when(~F.col("cont_next"), F.struct(F.col("next_date").alias("t"))), ignorenulls=True)
-    edges = edges.withColumn("_end", run_end.over(ahead))
-    starts = edges.where(~F.col("cont_prev"))
+        same = same & F.col(f"_before.{f}").eqNullSafe(F.col(f))
+    starts = rows.where(F.col("_before").isNull() | ~same)
+    following = F.lead(F.struct(F.col("_before.next_date").alias("t"))).over(by_day)
+    starts = starts.withColumn("valid_to", F.when(following.isNull(), F.col("_last.next_date")).otherwise(following["t"]))
     return starts.select(
-        F.row_number().over(Window.partitionBy("id").orderBy("ingest_date")).cast("int").alias("version"),
+        F.row_number().over(by_day).cast("int").alias("version"),
         F.col("ingest_date").alias("valid_from"),
-        F.col("_end.t").alias("valid_to"),
-        F.col("_end.t").isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "id",
         *VALUE_FIELDS,
     )

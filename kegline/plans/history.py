@@ -40,8 +40,9 @@ def _merge_new_days(
     rows, upto = latest_version(spark, table, before=since)
     if rows is None:
         upto = max(days[:-1], default=None)
-        earlier = H.day_versions(day_snapshots(records.where(F.col("ingest_date") <= F.lit(upto).cast("date"))))
-        rows = publish_version(build(earlier), table, upto)
+        earlier = day_snapshots(records.where(F.col("ingest_date") <= F.lit(upto).cast("date")))
+        earlier = earlier.where("id is not null").repartition("id")  # the only shuffle of whole records
+        rows = publish_version(build(H.day_versions(earlier)), table, upto)
     for day in days:
         if upto is None or day > upto:
             versions = H.day_versions(day_snapshots(records.where(F.col("ingest_date") == F.lit(day))))

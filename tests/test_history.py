@@ -134,3 +134,14 @@ def test_corrected_version_of_a_day_wins(spark):
         "*", *[F.lit(None).cast("string").alias(f) for f in H.VALUE_FIELDS if f != "name"]
     )
     assert H.upsert_current(H.upsert_current(None, day("Z")), day("A")).first()["name"] == "A"
+
+
+def test_history_of_rows_partitioned_by_id_joins_only_the_days(spark):
+    rows = [("a", day, name) for day, name in ((1, "x"), (2, "x"), (3, None), (5, None), (6, "x"))] + [("b", 1, "y"), ("b", 5, "y")]
+    fields = [F.col("name") if f == "name" else F.lit(None).cast("string").alias(f) for f in H.VALUE_FIELDS]
+    made = spark.createDataFrame(rows, "id string, day int, name string").select("id", F.make_date(F.lit(2026), F.lit(6), "day").alias("ingest_date"), *fields)
+    found = H.build_history(made.repartition("id"))
+    day = lambda d: d and d.day
+    assert sorted((r.id, r.version, day(r.valid_from), day(r.valid_to)) for r in found.collect()) == [
+        ("a", 1, 1, 3), ("a", 2, 3, 6), ("a", 3, 6, None), ("b", 1, 1, 2), ("b", 2, 5, 6)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
