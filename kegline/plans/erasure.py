@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from kegline.operators.conform import curate
-from kegline.operators.joins import join_small
+from kegline.operators.joins import BROADCAST_MAX_ROWS, join_small
 from kegline.plans.silver import DAILY_GOLD_SCHEMA, gold_by_day
 from kegline.schema import DIRECTORY_SCHEMA, GOLD_KEYS, LOCATION_KEYS, RECORDS_SCHEMA
 from kegline.sources import tables
@@ -73,11 +73,11 @@ def finish_erasures(spark: SparkSession, lake: str) -> None:
             left = [d for d, rows in days.items() if rows]
             staged = lambda: read_parquet(spark, f"{lake}/staged/{run}/{layer}", SCHEMAS[layer])
             if left and not _folders(layer):
-                write_parquet(staged().where(F.col(DAY).isin(left)), f"{lake}/{layer}", [DAY], overwrite="dynamic")
+                write_parquet(staged().where(F.col(DAY).isin(left)), f"{lake}/{layer}", [DAY], overwrite="dynamic", rebalance=False)
             # Whole days are replaced where folders below them, or all of their rows, may be gone.
             for day in days if _folders(layer) else days.keys() - set(left):
                 rows = staged().where(F.col(DAY) == F.lit(day)) if left else spark.createDataFrame([], SCHEMAS[layer])
-                write_parquet(rows.drop(DAY), f"{lake}/{layer}/{DAY}={day}", _folders(layer))
+                write_parquet(rows.drop(DAY), f"{lake}/{layer}/{DAY}={day}", _folders(layer), rebalance=False)
         _note(spark, lake, [(run, True, None, None, None)])
 
 
@@ -105,10 +105,11 @@ def erase_breweries(ids: DataFrame, lake: str) -> DataFrame:
     if due:
         run = new_run()
         staged = f"{lake}/staged/{run}"
+        scattered = ids.count() > BROADCAST_MAX_ROWS  # only then does the join below move rows
         for layer in ("raw", "curated"):
             days = [d for at, d, _ in due if at == layer]
             kept = join_small(read_layer(spark, lake, layer).where(F.col(DAY).isin(days)), ids, "id", "left_anti")
-            write_parquet(kept.select(*SCHEMAS[layer].fieldNames()), f"{staged}/{layer}", [DAY, *_folders(layer)])
+            write_parquet(kept.select(*SCHEMAS[layer].fieldNames()), f"{staged}/{layer}", [DAY, *_folders(layer)], rebalance=scattered)
         rows = read_parquet(spark, f"{staged}/curated", SCHEMAS["curated"])
         write_parquet(rows.groupBy(*GOLD_KEYS, DAY).agg(F.count(F.lit(1)).alias("brewery_count")), f"{staged}/aggregate", [DAY])
         _note(spark, lake, [(run, False, *entry) for entry in due])

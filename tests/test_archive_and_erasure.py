@@ -107,3 +107,18 @@ def test_erasure_of_all_breweries_and_of_closed_ones(spark, tmp_path, root01):
     erasure.erase_breweries(spark.createDataFrame([("a",)], "id string"), lake)
     assert held(spark, lake) == [Counter()] * 3
     assert_same_rows(erasure.erase_breweries_from_lake(spark, root01), erasure.ERASE_BREWERIES_FROM_LAKE_SQL, root01)
+
+
+def test_erasure_of_few_breweries_moves_no_rows(spark, tmp_path, monkeypatch):
+    lake, moved, write = str(tmp_path / "lake"), [], erasure.write_parquet
+    erasure.store_layers(records(spark, (1, "a", "x", None), (2, "a", "x", None), (2, "b", "y", None)), lake)
+
+    def noted(df, uri, *args, **how):
+        if how.get("rebalance", True):
+            moved.append(uri.split("/")[-1])
+        write(df, uri, *args, **how)
+
+    monkeypatch.setattr(erasure, "write_parquet", noted)
+    erasure.erase_breweries(spark.createDataFrame([("a",)], "id string"), lake)
+    assert moved == ["aggregate"]
+    assert [r.id for r in erasure.read_layer(spark, lake, "raw").collect()] == ["b"]
