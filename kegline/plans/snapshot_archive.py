@@ -62,8 +62,12 @@ def archive_days(snapshots: DataFrame, archive: str) -> None:
     Only these days and the one after each are written. What earlier runs archived is
     read only where a day has to be compared with it."""
     spark = snapshots.sparkSession
-    rows = snapshots.where(F.col(DAY).isNotNull()).groupBy(*SOURCE_FIELDS, DAY).agg(F.count(F.lit(1)).alias("copies"))
-    rows = stored(rows, "snapshot_archive")
+    # Most records stay the same for many days, so each is kept once with its days. Equal
+    # records are brought together first, which is the only shuffle of whole snapshots.
+    rows = snapshots.where(F.col(DAY).isNotNull()).select(*SOURCE_FIELDS, DAY).repartition(*SOURCE_FIELDS)
+    rows = rows.groupBy(*SOURCE_FIELDS, DAY).agg(F.count(F.lit(1)).alias("copies"))
+    records = stored(rows.groupBy(*SOURCE_FIELDS).agg(F.collect_list(F.struct("copies", DAY)).alias("days")), "snapshot_archive")
+    rows = records.select(*SOURCE_FIELDS, F.inline("days"))
     given = {r[0] for r in rows.select(DAY).distinct().collect()}  # one row per calendar day
     if not given:
         return
@@ -71,11 +75,14 @@ def archive_days(snapshots: DataFrame, archive: str) -> None:
     before = dict(zip(days[1:], days))
     changed = [d for d in days if d in given or before.get(d) in given]
     compared = {before[d] for d in changed if d in before} | set(changed)
-    contents = rows.unionByName(_counted(spark, archive, sorted(compared - given)))
+    others = _counted(spark, archive, sorted(compared - given))
+    contents = rows.unionByName(others)
 
     # Each day's copies count for the day itself and against the next one.
     links = spark.createDataFrame([(d, d, 1) for d in changed] + [(before[d], d, -1) for d in changed if d in before], "_from date, _to date, sign int")
-    signed = contents.join(F.broadcast(links), F.col(DAY) == F.col("_from"))
+    held = others.select(*SOURCE_FIELDS, F.array(F.struct("copies", DAY)).alias("days"))
+    together = records.unionByName(held).repartition(*SOURCE_FIELDS).select(*SOURCE_FIELDS, F.inline("days"))
+    signed = together.join(F.broadcast(links), F.col(DAY) == F.col("_from"))
     changes = signed.groupBy("_to", *SOURCE_FIELDS).agg(F.sum(F.col("copies") * F.col("sign")).alias("copies")).where("copies != 0")
     run = new_run()
     write_run(changes.select(*SOURCE_FIELDS, "copies", F.col("_to").alias(DAY)), archive, TABLE, run, [DAY])

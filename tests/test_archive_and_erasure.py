@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kegline.plans import erasure
+from kegline.plans import erasure, snapshot_archive
 from kegline.plans.snapshot_archive import ARCHIVE_SNAPSHOTS_AS_CHANGES_SQL, archive_days, archive_report, archive_snapshots_as_changes, restore_day
 from kegline.schema import RECORDS_SCHEMA, SOURCE_FIELDS
 from tests.conftest import assert_same_rows
@@ -47,6 +47,14 @@ def test_days_restore_exactly_after_late_and_corrected_days(spark, tmp_path):
         restore_day(spark, archive, dt.date(2026, 6, 9))
 
 
+def test_records_that_stay_the_same_are_held_once(spark, tmp_path, monkeypatch):
+    sizes, stored = [], snapshot_archive.stored
+    monkeypatch.setattr(snapshot_archive, "stored", lambda rows, job: sizes.append(rows.count()) or stored(rows, job))
+    archive_days(records(spark, *[(day, id_, "x", None) for day in range(1, 8) for id_ in "aab"]), str(tmp_path / "archive"))
+    assert sizes == [2]
+    assert restored(spark, str(tmp_path / "archive"), 5) == Counter({("a", "x"): 2, ("b", "x"): 1})
+
+
 def test_archive_of_the_stored_snapshots(spark, root01, odd_root):
     for root in (root01, odd_root):
         assert_same_rows(archive_snapshots_as_changes(spark, root), ARCHIVE_SNAPSHOTS_AS_CHANGES_SQL, root)
