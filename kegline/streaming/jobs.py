@@ -193,9 +193,14 @@ def versions_from_state(state: DataFrame, all_hours: DataFrame) -> DataFrame:
     return best.select("ingest_date", "id", *[F.col(f"_v.{f}").alias(f) for f in H.VALUE_FIELDS])
 
 
+DAY_FILES = 4  # of the directory's state
+
+
 def _latest_per_hour(rows: DataFrame) -> DataFrame:
-    """Each id's latest row per (day, hour bucket), with its first and last fetch time."""
-    return rows.groupBy("ingest_date", "hour", "id").agg(
+    """Each id's latest row per (day, hour bucket), with its first and last fetch time.
+    A day's rows are dealt to ``DAY_FILES`` tasks, so they can be written as they are."""
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64("id"), F.lit(DAY_FILES))).repartition("ingest_date", "_file")
+    return dealt.groupBy("ingest_date", "hour", "id", "_file").agg(
         F.max(F.struct("fetched_at", *H.VALUE_FIELDS)).alias("_v"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     ).select("ingest_date", "hour", "id", "_v.*", "lo", "hi")
 
@@ -215,7 +220,7 @@ def directory_upsert_stream(records: DataFrame, lake: str) -> None:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = upsert_partitions(_latest_per_hour(batch), f"{lake}/state", ["ingest_date", "hour", "id"], ["ingest_date"],
-                                    VERSION_STATE_SCHEMA, _latest_per_hour)
+                                    VERSION_STATE_SCHEMA, _latest_per_hour, rebalance=False)
         if not touched:
             return
         full = read_parquet(spark, f"{lake}/state", VERSION_STATE_SCHEMA)

@@ -79,14 +79,16 @@ def in_partitions(df: DataFrame, values: Sequence[tuple], columns: Sequence[str]
 
 
 def upsert_partitions(updates: DataFrame, uri: str, keys: Sequence[str], partition_by: Sequence[str],
-                      schema: StructType, combine: Callable[[DataFrame], DataFrame] | None = None) -> list[tuple]:
+                      schema: StructType, combine: Callable[[DataFrame], DataFrame] | None = None,
+                      rebalance: bool = True) -> list[tuple]:
     """Merge ``updates`` into the table at ``uri`` by ``keys``: rows with an
     updated key are replaced, others kept. With ``combine``, old and new rows
     are put through it together instead, and it returns one row per key. Only the partitions the updates
     touch are read and rewritten (a dynamic overwrite), and the merged rows
     are checkpointed first so the rewrite never reads the files it replaces.
-    Replaying the same updates gives the same table. Returns the touched
-    partition values."""
+    Replaying the same updates gives the same table. ``rebalance=False`` spares a
+    shuffle where the merged rows already come partition by partition. Returns the
+    touched partition values."""
     spark = updates.sparkSession
     work_root(spark)
     updates = updates.select(*schema.fieldNames())
@@ -103,5 +105,5 @@ def upsert_partitions(updates: DataFrame, uri: str, keys: Sequence[str], partiti
             merged = existing.join(updates, cond, "left_anti").unionByName(updates)
     else:
         merged = updates
-    write_parquet(merged.checkpoint(), uri, partition_by=partition_by, overwrite="dynamic")
+    write_parquet(merged.checkpoint(), uri, partition_by=partition_by, overwrite="dynamic", rebalance=rebalance)
     return touched

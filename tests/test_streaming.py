@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kegline.plans import feed, history, silver
 from kegline.schema import RECORDS_SCHEMA
 from kegline.sources.lake import latest_version, list_layer_files, new_run_dir, read_parquet
-from kegline.streaming import jobs
+from kegline.streaming import jobs, sinks
 from kegline.streaming.sinks import in_partitions
 
 from tests.conftest import assert_same_rows, data_root
@@ -133,3 +133,17 @@ def test_closed_days_are_written_once(spark):
     first = files()
     jobs.daily_counts_with_lateness_stream(_deliver(spark, src, 1, rows(9, "X"), RECORDS_SCHEMA), lake)
     assert len(first) == 1 and first < files() and len(files()) == 2
+
+
+def test_directory_state_is_written_as_it_was_merged(spark, monkeypatch):
+    moved, write = [], sinks.write_parquet
+    monkeypatch.setattr(sinks, "write_parquet", lambda df, uri, **how: moved.append(how["rebalance"]) or write(df, uri, **how))
+    src, lake = new_run_dir(spark, "test_state_src"), new_run_dir(spark, "test_state")
+    rows = spark.range(100).select(*[
+        (F.lit(dt.date(2026, 6, 1)) if f.name == "ingest_date" else F.lit(dt.datetime(2026, 6, 1, 1)) if f.name == "fetched_at"
+         else F.col("id").cast("string") if f.name == "id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in RECORDS_SCHEMA.fields])
+    rows.write.parquet(src)
+    jobs.directory_upsert_stream(spark.readStream.schema(RECORDS_SCHEMA).parquet(src), lake)
+    assert moved == [False]
+    assert list_layer_files(spark, f"{lake}/state").count() <= jobs.DAY_FILES
+    assert latest_version(spark, f"{lake}/current")[0].count() == 100
