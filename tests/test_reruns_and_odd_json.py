@@ -38,6 +38,17 @@ def test_scan_fetched_again_replaces_all_it_had(spark, tmp_path):
     assert counts([*first, _page(4, 1, "[]", 3)]) == []
 
 
+def test_scans_share_the_folders_of_places(spark, tmp_path):
+    body = '[{"id": "a", "country": "Peru"}, {"id": "b", "country": "Chile", "state": "Maule"}]'
+    pages = [(2 * day + end, "f", dt.date(2026, 6, day), 1 + end, 50, 200, dt.datetime(2026, 6, day, 1), "[]" if end else body) for day in range(1, 7) for end in (0, 1)]
+    found = feed_to_gold_job(spark.createDataFrame(pages, PAGES), str(tmp_path)).collect()
+    assert {(r.feed_day.day, r.country, r.state, r.brewery_count) for r in found} == {
+        (day, *place, 1) for day in range(1, 7) for place in (("Chile", "Maule"), ("Peru", None))}
+    assert len(found) == 12
+    places = {path.parent.relative_to(tmp_path / "silver").parts[1:] for path in (tmp_path / "silver").rglob("*.parquet")}
+    assert places == {("country=Peru", "state=__HIVE_DEFAULT_PARTITION__"), ("country=Chile", "state=Maule")}
+
+
 def test_empty_refetch_leaves_no_records_of_the_earlier_fetch(spark, tmp_path):
     first = [_page(1, 1, '[{"id": "a"}]', 1), _page(2, 2, "[]", 1)]
     store = str(tmp_path / "raw")
