@@ -50,7 +50,8 @@ def compare_tiles(queries: DataFrame, table: DataFrame, compare: Callable, schem
     every = lambda numbers: F.explode(F.sequence(F.lit(0), _lookup(numbers) - 1))
     asked = asked.select("part", "tile", F.floor(F.col("tile") / BAND).cast("int").alias("band"), every(lanes).alias("lane"), F.col("items").alias("queries"))
     held = held.select("part", every(bands).alias("band"), F.pmod("tile", _lookup(lanes)).cast("int").alias("lane"), F.col("items").alias("rows"))
-    return held.join(asked, ["part", "band", "lane"]).select("part", "tile", "queries", "rows").mapInArrow(compare, schema)
+    # Queries are repeated for each lane, which their estimated size leaves out: always shuffled, never broadcast.
+    return held.join(asked.hint("merge"), ["part", "band", "lane"]).select("part", "tile", "queries", "rows").mapInArrow(compare, schema)
 
 
 def pairs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.StructArray, pa.StructArray]]:

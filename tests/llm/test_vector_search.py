@@ -77,3 +77,12 @@ def test_pairs_of_centroids_come_by_descending_sum():
         last = order[np.searchsorted(np.cumsum(entries.ravel()[order]), wanted)]
         assert depth(first, second, entries, wanted) == pytest.approx((first[:, None] + second).ravel()[last])
     assert depth(first, second, entries, int(entries.sum()) + 1) == -math.inf
+
+
+def test_queries_repeated_for_each_lane_are_not_broadcast(spark):
+    rows = spark.createDataFrame(rows_made_up(60, 4), SCHEMA)
+    found = hard_negatives(rows, F.col("vec_id") % 5 == 0)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "lane" in line and "Join" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
