@@ -24,8 +24,10 @@ from tokenizers import Tokenizer
 from kegline.llm.splitting import beyond_latin, splitter
 from kegline.llm.token_counts import text_groups
 
-REMEMBERED = 1 << 20  # words and token pairs that a worker remembers; then it starts afresh
+REMEMBERED = 1 << 18  # words that a worker remembers; beyond that, only those that come again
+REMEMBERED_PAIRS = 1 << 22  # token pairs that it remembers, of 8 bytes each; then it starts afresh
 REMEMBERED_CHARS = 64
+TEXTS_AT_ONCE = 1 << 20  # bytes of texts; their words take many times that room
 MERGED_AT_ONCE = 256  # words; the library slows down on long texts
 
 
@@ -104,7 +106,7 @@ class WordEncoder:
             for pair in fresh.tolist():
                 a, b = pair >> 32, pair & 0xFFFFFFFF
                 tested.append(pair * 2 + (self.merge(self._split(a) + self._split(b)) == [self.names[a], self.names[b]]))
-            if len(self.pairs) > 8 * REMEMBERED:
+            if len(self.pairs) > REMEMBERED_PAIRS:
                 self.pairs = self.pairs[:0]
                 return self._stay_apart(pairs)
             self.pairs = np.sort(np.concatenate((self.pairs, np.array(tested, np.int64))))
@@ -183,11 +185,12 @@ class TextCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, without begin and end marks, as little-endian 32-bit integers."""
         pieces = list(map(self._pieces, texts))
+        words = set(chain.from_iterable(pieces))
+        if len(self.known) > REMEMBERED:
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
         known |= self.special
-        fresh = list(set(chain.from_iterable(pieces)) - known.keys())
+        fresh = list(words - known.keys())
         spelt = [w if w.isascii() and w.isalnum() else w.encode().decode("latin-1").translate(self.table) for w in fresh]
         found = self.words.encode(spelt, lambda failed: self._merge([fresh[k] for k in failed]))
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) * 4
@@ -224,7 +227,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, digests: bool = False) -> Dat
         codec = _codec(definition.value)
         for batch in batches:
             at = 0
-            for texts in text_groups(batch.column(1)):
+            for texts in text_groups(batch.column(1), TEXTS_AT_ONCE):
                 found = codec.encode(texts)
                 columns = [batch.column(0)[at : at + len(texts)], pa.array([len(x) // 4 for x in found], pa.int64())]
                 at += len(texts)

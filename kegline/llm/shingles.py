@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 17  # each byte takes some 40 more while its segment is hashed
 
 _U = np.uint64
 _SPACE = np.zeros(256, bool)

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +15,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kegline.llm import ngram_join
-from kegline.llm.bpe import encode_texts
+from kegline.llm.bpe import TextCodec, encode_texts
 from kegline.llm.mixing import cycled_weights, mix_sources
 from kegline.llm.ngram_join import near_duplicates
 from kegline.llm.quality_votes import judge
+from kegline.llm.shingles import shingle_sets
 from kegline.llm.token_counts import count_tokens
 
 from .conftest import ODD_TEXTS, WORDS
@@ -49,6 +52,14 @@ def test_bpe_equals_the_library_and_decodes(odd_docs, no_docs):
     assert encode_texts(no_docs, path).collect() == []
 
 
+def test_bpe_workers_forget_words_that_do_not_come_again():
+    codec = TextCodec(Path(VOCABULARIES, "word_bpe_49k.json").read_text(encoding="utf-8"))
+    made_up = map("".join, islice(product("abcdefghij", repeat=6), 270_000))
+    first = codec.encode(["often " + " ".join(made_up)])[0]
+    again = codec.encode(["often anew"])[0]
+    assert len(codec.known) < 100 and again[:4] == first[:4] == codec.encode(["often"])[0]
+
+
 def shingles(text, n):
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     words = WORDS.findall((text or "").translate(lower))
@@ -87,6 +98,15 @@ def test_near_duplicates_hold_the_keys_of_few_texts_at_once():
         assert sum(sizes) == 1500 and max(sizes) <= ngram_join.BATCH
 
 
+def test_shingles_of_many_texts_take_little_room_at_once():
+    texts = pa.array([f"made up text {k} " * 200 for k in range(2000)])
+    tracemalloc.start()
+    assert sum(map(len, shingle_sets(texts, 5))) == 2000 * 4
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+
+
 def test_near_duplicates_without_ids_or_with_shared_ones(spark):
     text = [" ".join(f"{kind}{k}" for k in range(100)) for kind in "abc"]
     rows = [(1, text[0]), (None, text[0] + " more"), (2, text[1]), (2, text[2]), (3, text[1] + " more"), (4, text[2] + " more")]
