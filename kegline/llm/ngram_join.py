@@ -32,7 +32,7 @@ from kegline.operators.joins import join_small
 from kegline.sources.lake import stored
 
 JOB = "near-duplicates"
-SKETCH_WORDS = 8  # 64-bit words of the parity sketch of each set
+SKETCH_WORDS = 32  # 64-bit words of the parity sketch of each set; short ones fill up and tell long texts no longer apart
 OVERLAP_FRAGMENTS = 4  # coarse fragments in which overlaps are counted
 HUB_KEYS = 8  # keys of each size class by which near copies are first linked to two members
 BROADCAST_ROWS = 4_000_000  # of at most two numbers each: 64 MB

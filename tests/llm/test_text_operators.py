@@ -98,6 +98,14 @@ def test_near_duplicates_hold_the_keys_of_few_texts_at_once():
         assert sum(sizes) == 1500 and max(sizes) <= ngram_join.BATCH
 
 
+def test_sketches_tell_long_texts_apart():
+    made_up = [" ".join(f"{kind}{k}" for k in range(2000)) for kind in "ab"]
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": made_up})
+    sets = next(ngram_join._features(5, 80)([texts])).to_pylist()
+    apart = sum(((sets[0][f"s{i}"] ^ sets[1][f"s{i}"]) & (1 << 64) - 1).bit_count() for i in range(ngram_join.SKETCH_WORDS))
+    assert apart * 180 > 2 * sets[0]["n_shingles"] * 20
+
+
 def test_shingles_of_many_texts_take_little_room_at_once():
     texts = pa.array([f"made up text {k} " * 200 for k in range(2000)])
     tracemalloc.start()
